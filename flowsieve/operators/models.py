@@ -75,7 +75,7 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
-def scored_columns(scored: DataFrame) -> list:
+def scored_columns() -> list:
     """raw_prediction and probability as arrays of doubles, attack_probability and prediction."""
     return [
         vector_to_array(F.col("rawPrediction")).alias("raw_prediction"),

@@ -7,7 +7,7 @@ and only then is the class name normalised and the binary label added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.functions.labels import attack_label, attack_type, one_vs_rest_label
@@ -56,30 +56,27 @@ def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def clean_flows(
-    ingested: DataFrame,
-    keep_raw_label: bool = False,
-    observations: dict[str, Observation] | None = None,
-) -> DataFrame:
-    """Drop incomplete rows and exact copies, then add ``attack_type`` and ``label``.
+COPIES = "copies"
 
-    With ``observations`` ('loaded', 'complete', 'deduplicated'), the row count at each
-    stage is recorded while the result is computed, without extra passes over the data.
-    """
-    obs = observations or {}
-    df = ingested
-    if "loaded" in obs:
-        df = df.observe(obs["loaded"], F.count(F.lit(1)).alias("n"))
-    df = drop_missing(df)
-    if "complete" in obs:
-        df = df.observe(obs["complete"], F.count(F.lit(1)).alias("n"))
-    df = drop_duplicates(df)
-    if "deduplicated" in obs:
-        df = df.observe(obs["deduplicated"], F.count(F.lit(1)).alias("n"))
-    df = encode_attack_label(normalize_label(df))
+
+def clean_flows(ingested: DataFrame, keep_raw_label: bool = False) -> DataFrame:
+    """Drop incomplete rows and exact copies, then add ``attack_type`` and ``label``."""
+    df = encode_attack_label(normalize_label(drop_duplicates(drop_missing(ingested))))
     return df if keep_raw_label else df.drop(RAW_LABEL)
 
 
+def clean_flows_with_copies(ingested: DataFrame, copies: str = COPIES) -> DataFrame:
+    """Cleaned flows with ``copies``, the number of complete ingested rows each one stands for.
+
+    It is the same single aggregation as deduplication, so the stage counts come for free:
+    the sum of ``copies`` is the number of complete rows and the row count the number of
+    distinct ones. Partial aggregation on the map side collapses copies before the shuffle.
+    """
+    complete = drop_missing(ingested)
+    grouped = complete.groupBy(*complete.columns).agg(F.count(F.lit(1)).alias(copies))
+    return encode_attack_label(normalize_label(grouped)).drop(RAW_LABEL)
+
+
 def finite_flows(cleaned: DataFrame) -> DataFrame:
     """Cleaned flows without ±Infinity in any feature: what scaling and model fitting need."""
     return drop_infinite(cleaned)

@@ -14,10 +14,8 @@ from flowsieve.plans.common import (
     LAYOUT,
     cleaned,
     ingested,
-    observed_counts,
     read_table,
-    stage_observations,
-    table_path,
+    stage_counts,
 )
 from flowsieve.schema import ATTACK_TYPE, LABEL, RAW_LABEL, feature_columns
 from flowsieve.sources import captures as cap
@@ -77,12 +75,13 @@ def validate_capture_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, labelled flows, written as a Parquet table together with the stage counts."""
-    obs = stage_observations()
+    raw = ingested(spark, data_dir)
+    loaded = raw.count()
     folder = run_dir(spark, "clean_flows")
-    table = write_table(cleaned(spark, data_dir, observations=obs), folder + "/flows")
-    counts = observed_counts(obs)
+    stored = write_table(assign_split(prep.clean_flows_with_copies(raw)), folder + "/flows")
+    counts = stage_counts(loaded, stored)
     spark.createDataFrame(list(counts.items()), "stage string, n bigint").write.parquet(folder + "/row_counts")
-    return table
+    return stored.drop(prep.COPIES, SPLIT)
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.scoring import rule_hits, rule_prediction, rule_score
-from flowsieve.operators.prepare import clean_flows, finite_flows
+from flowsieve.functions.numeric import any_infinite
+from flowsieve.operators.prepare import COPIES, clean_flows, clean_flows_with_copies
 from flowsieve.operators.sampling import SPLIT, assign_split
-from flowsieve.schema import feature_columns
+from flowsieve.schema import feature_columns, float_columns
 from flowsieve.sources.captures import ingest_captures, read_capture
 from flowsieve.sources.sinks import write_table
-from flowsieve.workspace import run_dir
+from flowsieve.workspace import run_dir, wide_row_settings
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    wide_row_settings(spark)
     return read_capture(spark, table_path(data_dir, name))
 
 
 def ingested(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, with_source: bool = False) -> DataFrame:
+    wide_row_settings(spark)
     return ingest_captures(spark, data_dir, layout.captures, with_source=with_source)
 
 
-def cleaned(spark: SparkSession, data_dir: str, keep_raw_label: bool = False, observations=None, layout: Layout = LAYOUT) -> DataFrame:
-    return clean_flows(ingested(spark, data_dir, layout), keep_raw_label, observations)
+def cleaned(spark: SparkSession, data_dir: str, keep_raw_label: bool = False, layout: Layout = LAYOUT) -> DataFrame:
+    return clean_flows(ingested(spark, data_dir, layout), keep_raw_label)
 
 
 def with_rule_scores(df: DataFrame) -> DataFrame:
@@ -60,23 +63,40 @@ def rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rule_scores(cleaned(spark, data_dir))
 
 
-def stage_observations() -> dict[str, Observation]:
-    return {k: Observation(k) for k in ("loaded", "complete", "deduplicated")}
+FINITE = "finite"
 
 
-def observed_counts(obs: dict[str, Observation]) -> dict[str, int]:
-    return {k: int(o.get["n"]) for k, o in obs.items()}
+def stage_counts(loaded: int, table: DataFrame) -> dict[str, int]:
+    """Row counts per preparation stage from a written table of cleaned flows with copies.
+
+    ``loaded`` is the ingested row count (a Parquet count reads only file footers); the other
+    counts are one aggregate over the stored table.
+    """
+    c = F.col(COPIES)
+    r = table.agg(
+        F.sum(c).alias("complete"), F.count(F.lit(1)).alias("deduplicated"),
+        F.count_if(F.col(SPLIT) == "train").alias("train"), F.count_if(F.col(SPLIT) == "test").alias("test"),
+    ).first()
+    return {"loaded": int(loaded), **{k: int(r[k] or 0) for k in ("complete", "deduplicated", "train", "test")}}
 
 
 @dataclass
 class Prepared:
-    """Cleaned finite flows with their split, written once as a table and read back."""
+    """Cleaned flows with their split and a finite flag, written once as a table and read back.
+
+    ``table`` holds the finite rows that scaling and fitting use; ``counts`` the row count
+    of every preparation stage.
+    """
 
-    table: DataFrame
+    stored: DataFrame
     features: list[str]
     folder: str
     counts: dict[str, int]
 
+    @property
+    def table(self) -> DataFrame:
+        return self.stored.where(F.col(FINITE)).drop(FINITE, COPIES)
+
     @property
     def train(self) -> DataFrame:
         return self.table.where(F.col(SPLIT) == "train")
@@ -87,17 +107,18 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT) -> Prepared:
-    """Ingest, clean, drop infinite features, assign the split, and write the result.
+    """Ingest, clean, flag infinite features, assign the split, and write the result.
 
     Writing the table cuts the lineage: model fitting, scoring and every metric read the
-    stored rows instead of repeating the ingest and the deduplication shuffle. Row counts
-    per stage are observed during the write.
+    stored rows instead of repeating the ingest and the deduplication shuffle.
     """
-    obs = stage_observations()
-    rows = assign_split(finite_flows(cleaned(spark, data_dir, observations=obs, layout=layout)))
+    raw = ingested(spark, data_dir, layout)
+    loaded = raw.count()
+    rows = clean_flows_with_copies(raw)
+    features = feature_columns(rows.drop(COPIES).schema)
+    finite = ~any_infinite([c for c in float_columns(rows.schema) if c in features])
+    rows = assign_split(rows.withColumn(FINITE, finite))
     folder = run_dir(spark, job)
-    table = write_table(rows, folder + "/prepared")
-    counts = observed_counts(obs)
-    split_counts = {r[SPLIT]: int(r["n"]) for r in table.groupBy(SPLIT).agg(F.count(F.lit(1)).alias("n")).collect()}
-    counts.update({"train": split_counts.get("train", 0), "test": split_counts.get("test", 0)})
-    return Prepared(table, feature_columns(table.schema), folder, counts)
+    stored = write_table(rows, folder + "/prepared")
+    counts = stage_counts(loaded, stored)
+    return Prepared(stored, features, folder, counts)

@@ -1,0 +1,282 @@
+"""DuckDB statements that state what the jobs return, as a check independent of Spark.
+
+Each statement runs over views named after the tables of a data folder (``flows_day1``,
+``flows_day2``, ``syn_training``, ``run_log``). The cleaning steps that most jobs share are
+written once, as common table expressions built from the column roles in
+``flowsieve.schema``, and each statement adds its own final query.
+
+DuckDB differs from Spark in a few places the statements account for: its integer sums are
+HUGEINT (cast to BIGINT), its NaN is not NULL (checked with ``isnan``), and ``trim`` takes
+the characters to remove, so only U+0020 is removed, as in Spark.
+"""
+
+from __future__ import annotations
+
+from flowsieve.schema import FLOW_FIELDS, IDENTIFIER_COLUMNS, RAW_LABEL, TIME_COLUMN, TIDY_LABELS
+
+_NUMERIC = ("int", "float")
+COLUMNS = [name for name, _ in FLOW_FIELDS]
+FEATURES = [name for name, kind in FLOW_FIELDS if kind in _NUMERIC and name not in IDENTIFIER_COLUMNS]
+FLOATS = [name for name, kind in FLOW_FIELDS if kind == "float"]
+
+
+def _q(name: str) -> str:
+    return '"' + name + '"'
+
+
+def _wrap_int32(x: str) -> str:
+    low = f"((({x}) % 4294967296) + 4294967296) % 4294967296"
+    return f"CAST(CASE WHEN {low} >= 2147483648 THEN {low} - 4294967296 ELSE {low} END AS INTEGER)"
+
+
+def _ingest_expr(name: str, kind: str) -> str:
+    c = _q(name)
+    if name == "fwd_header_length":
+        return f"CAST({c} AS BIGINT) AS {c}"
+    if name == "fwd_act_data_packets":
+        return f"{_wrap_int32(f'CAST({c} AS BIGINT)')} AS {c}"
+    if kind == "int":
+        return f"CAST({c} AS BIGINT) AS {c}"
+    if kind == "float":
+        return f"CAST({c} AS DOUBLE) AS {c}"
+    return c
+
+
+def _all(preds: list[str], joiner: str) -> str:
+    return "(" + f" {joiner} ".join(preds) + ")"
+
+
+def _complete(cols: list[str], floats: list[str]) -> str:
+    return _all([f"{_q(c)} IS NOT NULL" for c in cols] + [f"NOT isnan({_q(c)})" for c in floats], "AND")
+
+
+def _u(purpose: str, key: str = "flow_id") -> str:
+    return f"(CAST('0x' || substr(md5('{purpose}:42:' || {key}), 1, 8) AS BIGINT) / 4294967296.0)"
+
+
+_SELECT_INGEST = ", ".join(_ingest_expr(n, k) for n, k in FLOW_FIELDS)
+_NO_LABEL = ", ".join(_q(c) for c in COLUMNS if c != RAW_LABEL)
+_ATTACK_TYPE = f"lower(trim({_q(RAW_LABEL)}, ' '))"
+_LABEL = f"CAST(CASE WHEN {_ATTACK_TYPE} = 'benign' THEN 0 ELSE 1 END AS INTEGER)"
+_FINITE = _all([f"NOT isinf({_q(c)})" for c in FLOATS], "AND")
+_HITS = (
+    "(CAST(syn_flag_count > 0 AS INTEGER) + CAST(total_backward_packets = 0 AS INTEGER)"
+    " + CAST(flow_duration < 1000 AS INTEGER) + CAST(init_bwd_win_bytes <= 0 AS INTEGER))"
+)
+
+# Ingested, complete, deduplicated, cleaned (with and without the raw label) and finite flows,
+# then the rule detector's scores and the split side of every cleaned flow.
+CLEANED_FLOWS = f"""WITH ingested AS (
+  SELECT {_SELECT_INGEST} FROM flows_day1
+  UNION ALL
+  SELECT {_SELECT_INGEST} FROM flows_day2
+),
+complete AS (SELECT * FROM ingested WHERE {_complete(COLUMNS, FLOATS)}),
+deduplicated AS (SELECT DISTINCT * FROM complete),
+cleaned_raw AS (SELECT *, {_ATTACK_TYPE} AS attack_type, {_LABEL} AS label FROM deduplicated),
+cleaned AS (SELECT {_NO_LABEL}, attack_type, label FROM cleaned_raw),
+finite AS (SELECT * FROM cleaned WHERE {_FINITE}),
+scored AS (
+  SELECT *, {_HITS} AS hits, {_HITS} / 4.0 AS score,
+         CAST(CASE WHEN {_HITS} >= 2 THEN 1 ELSE 0 END AS INTEGER) AS prediction
+  FROM cleaned
+),
+with_split AS (
+  SELECT *, CASE WHEN {_u('split')} < 0.8 THEN 'train' ELSE 'test' END AS split FROM cleaned
+)
+"""
+
+# Per-class precision, recall and f1 of the rule detector over all cleaned flows; classes are
+# the union of actual and predicted values.
+_CLASS_STATS = """,
+classes AS (SELECT label AS class FROM scored UNION SELECT prediction FROM scored),
+per_class AS (
+  SELECT c.class,
+         CAST((SELECT count(*) FROM scored WHERE label = c.class AND prediction = c.class) AS BIGINT) AS tp,
+         CAST((SELECT count(*) FROM scored WHERE label = c.class) AS BIGINT) AS support,
+         CAST((SELECT count(*) FROM scored WHERE prediction = c.class) AS BIGINT) AS predicted
+  FROM classes c
+),
+stats AS (
+  SELECT class, tp, support, predicted,
+         CASE WHEN predicted > 0 THEN tp / predicted ELSE 0.0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support ELSE 0.0 END AS recall,
+         CASE WHEN support + predicted > 0 THEN 2.0 * tp / (support + predicted) ELSE 0.0 END AS f1
+  FROM per_class
+),
+headline AS (
+  SELECT sum(tp) / sum(support) AS accuracy,
+         sum(precision * support) / sum(support) AS weighted_precision,
+         sum(recall * support) / sum(support) AS weighted_recall,
+         sum(f1 * support) / sum(support) AS weighted_f1
+  FROM stats
+)
+"""
+
+# Distinct scores with their positives and negatives, inclusive running counts in descending
+# score order, and the counts at the next lower score.
+_ROC = """,
+counts AS (
+  SELECT score, sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos, sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+  FROM scored GROUP BY score
+),
+running AS (
+  SELECT score, pos, neg,
+         sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+         sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         lead(pos) OVER (ORDER BY score DESC) AS next_pos,
+         lead(neg) OVER (ORDER BY score DESC) AS next_neg,
+         row_number() OVER (ORDER BY score DESC) AS i,
+         sum(pos) OVER () AS p_total, sum(neg) OVER () AS n_total
+  FROM counts
+)
+"""
+
+
+def _features_list(table_cols: list[str]) -> str:
+    return ", ".join(_q(c) for c in table_cols)
+
+
+def _stat_rows(source: str) -> str:
+    parts = [
+        f"SELECT {i + 1} AS position, '{c}' AS feature, avg(CAST({_q(c)} AS DOUBLE)) AS mean, "
+        f"coalesce(stddev_samp(CAST({_q(c)} AS DOUBLE)), 0.0) AS std FROM {source}"
+        for i, c in enumerate(FEATURES)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _day1_drop_missing() -> str:
+    return f"SELECT * FROM flows_day1 WHERE {_complete(COLUMNS, FLOATS)}"
+
+
+def _quality(source: str) -> str:
+    untidy = ", ".join(f"'{v}'" for v in TIDY_LABELS)
+    any_null = _all([f"{_q(c)} IS NULL" for c in COLUMNS], "OR")
+    any_nan = _all([f"isnan({_q(c)})" for c in FLOATS], "OR")
+    any_inf = _all([f"isinf({_q(c)})" for c in FLOATS], "OR")
+    return f"""SELECT '{source}' AS source,
+  CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE {any_null}) AS BIGINT) AS null_rows,
+  CAST(count(*) FILTER (WHERE coalesce({any_nan}, false)) AS BIGINT) AS nan_rows,
+  CAST(count(*) FILTER (WHERE coalesce({any_inf}, false)) AS BIGINT) AS infinite_rows,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {source})) AS BIGINT) AS repeated_rows,
+  CAST(count(*) FILTER (WHERE {_q(RAW_LABEL)} IS NOT NULL AND {_q(RAW_LABEL)} NOT IN ({untidy})) AS BIGINT) AS untidy_labels
+FROM {source}"""
+
+
+CLASS_COUNTS_SQL = CLEANED_FLOWS + "SELECT label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY label"
+
+SQL = {
+    "scan_flow_file": "SELECT * FROM flows_day1",
+    "harmonize_types": (
+        "SELECT * REPLACE (CAST(fwd_header_length AS BIGINT) AS fwd_header_length, "
+        f"{_wrap_int32('CAST(fwd_act_data_packets AS BIGINT)')} AS fwd_act_data_packets) FROM flows_day1"
+    ),
+    "union_by_name": "SELECT * FROM flows_day1 UNION ALL BY NAME SELECT * FROM flows_day2",
+    "ingest_flow_captures": CLEANED_FLOWS + "SELECT * FROM ingested",
+    "drop_missing": _day1_drop_missing(),
+    "drop_duplicates": "SELECT DISTINCT * FROM flows_day1",
+    "normalize_label": f"SELECT flow_id, flow_start, class_label, {_ATTACK_TYPE} AS attack_type FROM flows_day1",
+    "encode_attack_label": f"SELECT flow_id, flow_start, {_ATTACK_TYPE} AS attack_type, {_LABEL} AS label FROM flows_day2",
+    "encode_one_vs_rest": (
+        "SELECT class_label AS raw_label, CAST(CASE WHEN class_label = 'Syn' THEN 1 ELSE 0 END AS INTEGER) AS label "
+        "FROM syn_training"
+    ),
+    "clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
+    "select_features": (
+        "SELECT CAST(position AS INTEGER) AS position, feature FROM (VALUES "
+        + ", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(FEATURES))
+        + ") t(position, feature)"
+    ),
+    "project_training_columns": CLEANED_FLOWS + f"SELECT flow_id, label, {_features_list(FEATURES)} FROM cleaned",
+    "row_counts": CLEANED_FLOWS + f"""SELECT 'loaded' AS stage, CAST(count(*) AS BIGINT) AS n FROM ingested
+UNION ALL SELECT 'complete', CAST(count(*) AS BIGINT) FROM complete
+UNION ALL SELECT 'deduplicated', CAST(count(*) AS BIGINT) FROM deduplicated
+UNION ALL SELECT 'train', CAST(count(*) AS BIGINT) FROM deduplicated WHERE {_u('split')} < 0.8
+UNION ALL SELECT 'test', CAST(count(*) AS BIGINT) FROM deduplicated WHERE {_u('split')} >= 0.8""",
+    "distinct_labels": (
+        "SELECT class_label, CAST(count(*) AS BIGINT) AS n FROM "
+        "(SELECT class_label FROM flows_day1 UNION ALL SELECT class_label FROM flows_day2) GROUP BY class_label"
+    ),
+    "class_counts": CLASS_COUNTS_SQL,
+    "class_share": CLEANED_FLOWS + """, c AS (SELECT label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY label)
+SELECT label, CASE label WHEN 0 THEN 'Normal' WHEN 1 THEN 'Attack' END AS class_name, n,
+       round(100.0 * n / sum(n) OVER (), 1) AS pct FROM c""",
+    "attack_type_counts": CLEANED_FLOWS + "SELECT attack_type, label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY attack_type, label",
+    "train_test_split": CLEANED_FLOWS + "SELECT flow_id, flow_start, label, split FROM with_split",
+    "sample_fraction": CLEANED_FLOWS + f"SELECT flow_id, flow_start, label FROM cleaned WHERE {_u('sample')} < 0.3",
+    "cap_split_rows": CLEANED_FLOWS + f""", ranked AS (
+  SELECT flow_id, flow_start, label, split,
+         row_number() OVER (PARTITION BY split ORDER BY CAST('0x' || substr(md5('cap:42:' || flow_id), 1, 8) AS BIGINT),
+                                                       flow_id, flow_start, label) AS r
+  FROM with_split
+)
+SELECT flow_id, flow_start, label, split FROM ranked
+WHERE (split = 'train' AND r <= 15000) OR (split = 'test' AND r <= 5000)""",
+    "class_balance_by_split": CLEANED_FLOWS + """, c AS (SELECT split, label, CAST(count(*) AS BIGINT) AS n FROM with_split GROUP BY split, label)
+SELECT split, label, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c""",
+    "capture_quality_report": _quality("flows_day1") + "\nUNION ALL\n" + _quality("flows_day2"),
+    "label_conflicts": CLEANED_FLOWS + f"""SELECT flow_id, flow_start, CAST(count(*) AS BIGINT) AS n, list_sort(list(DISTINCT class_label)) AS labels
+FROM cleaned_raw GROUP BY {_NO_LABEL}
+HAVING min(label) <> max(label)""",
+    "quarantine_bad_flows": CLEANED_FLOWS + f""", marked AS (
+  SELECT *, CASE WHEN NOT {_all([f"{_q(c)} IS NOT NULL" for c in COLUMNS], "AND")} THEN 'null'
+                 WHEN NOT {_all([f"NOT isnan({_q(c)})" for c in FLOATS], "AND")} THEN 'nan' END AS early
+  FROM ingested
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(_q(c) for c in COLUMNS)}) AS copy
+  FROM marked WHERE early IS NULL
+)
+SELECT flow_id, flow_start, class_label, early AS reason FROM marked WHERE early IS NOT NULL
+UNION ALL
+SELECT flow_id, flow_start, class_label, 'duplicate' FROM numbered WHERE copy > 1
+UNION ALL
+SELECT flow_id, flow_start, class_label, 'infinite' FROM numbered WHERE copy = 1 AND NOT {_FINITE}""",
+    "accuracy": CLEANED_FLOWS + _CLASS_STATS + "SELECT accuracy FROM headline",
+    "weighted_precision": CLEANED_FLOWS + _CLASS_STATS + "SELECT weighted_precision FROM headline",
+    "weighted_recall": CLEANED_FLOWS + _CLASS_STATS + "SELECT weighted_recall FROM headline",
+    "weighted_f1": CLEANED_FLOWS + _CLASS_STATS + "SELECT weighted_f1 FROM headline",
+    "confusion_matrix": CLEANED_FLOWS + _CLASS_STATS + """SELECT a.class AS label, p.class AS prediction,
+       CAST((SELECT count(*) FROM scored s WHERE s.label = a.class AND s.prediction = p.class) AS BIGINT) AS n
+FROM classes a CROSS JOIN classes p""",
+    "classification_report": CLEANED_FLOWS + _CLASS_STATS + """SELECT CAST(class AS VARCHAR) AS row, precision, recall, f1, support FROM stats
+UNION ALL SELECT 'accuracy', NULL, NULL, (SELECT accuracy FROM headline), (SELECT CAST(sum(support) AS BIGINT) FROM stats)
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM stats
+UNION ALL SELECT 'weighted avg', weighted_precision, weighted_recall, weighted_f1, (SELECT CAST(sum(support) AS BIGINT) FROM stats) FROM headline""",
+    "metrics_summary": CLEANED_FLOWS + _CLASS_STATS + """SELECT metric, round(value, 4) AS value FROM (
+  SELECT 'accuracy' AS metric, accuracy AS value FROM headline
+  UNION ALL SELECT 'weighted_precision', weighted_precision FROM headline
+  UNION ALL SELECT 'weighted_recall', weighted_recall FROM headline
+  UNION ALL SELECT 'weighted_f1', weighted_f1 FROM headline)""",
+    "roc_curve": CLEANED_FLOWS + _ROC + """SELECT CAST('Infinity' AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL
+SELECT score AS threshold, fp / n_total AS fpr, tp / p_total AS tpr FROM running
+WHERE i = 1 OR next_pos IS NULL OR pos <> next_pos OR neg <> next_neg""",
+    "roc_auc": CLEANED_FLOWS + _ROC + """SELECT CASE WHEN max(p_total) > 0 AND max(n_total) > 0
+            THEN sum(neg * (2.0 * tp - pos)) / (2.0 * max(p_total) * max(n_total)) END AS auc FROM running""",
+    "recall_by_attack_type": CLEANED_FLOWS + """SELECT attack_type, label, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(prediction) AS BIGINT) AS flagged, sum(prediction) / count(*) AS flagged_share
+FROM scored GROUP BY attack_type, label""",
+    "attack_score": CLEANED_FLOWS + "SELECT flow_id, label, score FROM scored",
+    "probability_string": CLEANED_FLOWS + (
+        "SELECT flow_id, '[' || CAST(1.0 - score AS VARCHAR) || ',' || CAST(score AS VARCHAR) || ']' AS probability_str FROM scored"
+    ),
+    "export_predictions_csv": CLEANED_FLOWS + f"""SELECT label, CAST(prediction AS DOUBLE) AS prediction,
+       '[' || CAST(1.0 - score AS VARCHAR) || ',' || CAST(score AS VARCHAR) || ']' AS probability_str
+FROM scored WHERE {_u('split')} >= 0.8""",
+    "assemble_features": CLEANED_FLOWS + (
+        "SELECT flow_id, label, [" + ", ".join(f"CAST({_q(c)} AS DOUBLE)" for c in FEATURES) + "] AS unscaled_features FROM cleaned"
+    ),
+    "fit_scaler": CLEANED_FLOWS + _stat_rows("finite"),
+    "speedup_efficiency": """WITH runs AS (SELECT DISTINCT * FROM run_log),
+b AS (SELECT *, first_value(seconds) OVER (PARTITION BY experiment ORDER BY fraction, run_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS base FROM runs)
+SELECT run_id, experiment, fraction, cores, seconds, base / seconds AS speedup, base / seconds / cores AS efficiency FROM b""",
+}
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to DuckDB statement, for the jobs whose result SQL can state exactly."""
+    return dict(SQL)

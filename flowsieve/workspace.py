@@ -16,17 +16,27 @@ _ROOT_NAME = "flowsieve"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables and checkpoints.
+
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set; otherwise
+    the session's warehouse folder, which a cluster keeps on shared storage too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/" + _ROOT_NAME + "-work"
     return root.rstrip("/")
 
 
+def wide_row_settings(spark: SparkSession) -> None:
+    """Session settings that flow rows need: they have over fifty columns.
+
+    Catalyst's constraint propagation enumerates constraints per column and per alias; over
+    a union of harmonised captures followed by a wide grouping it grows without bound and
+    can exhaust the driver while planning. Turning it off only skips inferred filters.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: set the context's checkpoint dir from the session setting."""
     if spark.sparkContext.getCheckpointDir() is None:
