@@ -11,7 +11,7 @@ _INF = float("inf")
 
 
 def _any(conds: list[Column]) -> Column:
-    """True when any condition holds.
+    """True when any condition holds; a NULL condition counts as false.
 
     Written as a count of true conditions rather than a chain of ORs: the optimizer's
     constraint propagation expands a negated OR over dozens of columns into one
@@ -19,7 +19,8 @@ def _any(conds: list[Column]) -> Column:
     """
     if not conds:
         return F.lit(False)
-    return reduce(lambda a, b: a + b, [c.cast("int") for c in conds]) > F.lit(0)
+    flags = [F.coalesce(c, F.lit(False)).cast("int") for c in conds]
+    return reduce(lambda a, b: a + b, flags) > F.lit(0)
 
 
 def any_null(columns: list[str]) -> Column:

@@ -270,6 +270,7 @@ FROM scored WHERE {_u('split')} >= 0.8""",
         "SELECT flow_id, label, [" + ", ".join(f"CAST({_q(c)} AS DOUBLE)" for c in FEATURES) + "] AS unscaled_features FROM cleaned"
     ),
     "fit_scaler": CLEANED_FLOWS + _stat_rows("finite"),
+    "incremental_clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
     "speedup_efficiency": """WITH runs AS (SELECT DISTINCT * FROM run_log),
 b AS (SELECT *, first_value(seconds) OVER (PARTITION BY experiment ORDER BY fraction, run_id
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS base FROM runs)

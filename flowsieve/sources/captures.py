@@ -117,6 +117,28 @@ def harmonize_types(df: DataFrame, targets: dict[str, str] = HARMONIZED_TYPES) -
     return df.withColumns(casts) if casts else df
 
 
+def to_ingest_types(df: DataFrame, fields=FLOW_FIELDS) -> DataFrame:
+    """Harmonise, then give every numeric column the type ingest gives it across meter builds:
+    integer counters bigint and rates double, in the canonical column order. Used where one
+    capture is stored on its own but must line up with others."""
+    h = harmonize_types(df)
+    out = []
+    for name, kind in fields:
+        stored = resolve(h.schema, name)
+        if stored is None:
+            raise ValueError(f"capture lacks column {name}")
+        c = F.col(stored)
+        if name in HARMONIZED_TYPES:
+            out.append(c.alias(name))
+        elif kind == "int":
+            out.append(c.cast("bigint").alias(name))
+        elif kind == "float":
+            out.append(c.cast("double").alias(name))
+        else:
+            out.append(c.alias(name))
+    return h.select(*out)
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL matched by column name (case-insensitive), widening numeric types.
 
