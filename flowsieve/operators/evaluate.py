@@ -33,6 +33,8 @@ def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "p
     lt = pred.schema[label].dataType
     pt = pred.schema[prediction].dataType
     counts = pred.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("n"))
+    # The class list comes from the small count table, so the scored rows are read once and
+    # both uses of the counts share one shuffle.
     classes = counts.groupBy(*by).agg(
         F.array_sort(
             F.array_union(

@@ -15,16 +15,17 @@ import time
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.functions.numeric import any_infinite
 from flowsieve.functions.scoring import probability_string
 from flowsieve.operators import evaluate as ev
 from flowsieve.operators import models as mdl
+from flowsieve.operators.experiments import speedup_efficiency as run_speedups
 from flowsieve.operators.features import SCALED, UNSCALED, as_array, assembler, fit_scaler, scaler_stats
 from flowsieve.operators.prepare import clean_flows, drop_missing, encode_one_vs_rest, finite_flows
-from flowsieve.operators.sampling import SPLIT, assign_split, keyless_split, sample_fraction
+from flowsieve.operators.sampling import SPLIT, keyless_split, sample_fraction
 from flowsieve.plans.common import LAYOUT, Prepared, cleaned, prepare, read_table
 from flowsieve.schema import ATTACK_TYPE, LABEL, RAW_LABEL, feature_columns, float_columns
 from flowsieve.sources.captures import harmonize_types
@@ -198,21 +199,8 @@ def training_size_sweep(spark: SparkSession, data_dir: str, fractions=(0.25, 0.5
 
 
 def speedup_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speedup of each logged run against its experiment's smallest-fraction run, and per core.
-
-    speedup = baseline seconds / run seconds and efficiency = speedup / cores, as the
-    original workflow defined them; they compare data sizes on fixed hardware and do not
-    measure parallelism. Rows logged twice under one run_id count once.
-    """
-    runs = read_table(spark, data_dir, LAYOUT.run_log).dropDuplicates(["run_id"])
-    w = Window.partitionBy("experiment").orderBy(F.col("fraction").asc(), F.col("run_id").asc())
-    base = F.first("seconds").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    speedup = F.try_divide(base, F.col("seconds"))
-    return runs.select(
-        "run_id", "experiment", "fraction", "cores", "seconds",
-        speedup.alias("speedup"),
-        F.try_divide(speedup, F.col("cores").cast("double")).alias("efficiency"),
-    )
+    """Speedup and efficiency of every logged training run, from the run log."""
+    return run_speedups(read_table(spark, data_dir, LAYOUT.run_log))
 
 
 # ------------------------------------------------------------ day 1 / day 2 ----
