@@ -33,26 +33,30 @@ def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "p
     lt = pred.schema[label].dataType
     pt = pred.schema[prediction].dataType
     counts = pred.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("n"))
-    # The class list comes from the small count table, so the scored rows are read once and
-    # both uses of the counts share one shuffle.
-    classes = counts.groupBy(*by).agg(
-        F.array_sort(
-            F.array_union(
-                F.collect_set(F.col(label).cast("double")),
-                F.collect_set(F.col(prediction).cast("double")),
-            )
-        ).alias("_classes")
+    # Zero-filling works on the count table alone, which has at most classes^2 rows per
+    # group: one window gathers a group's cells, one row per group expands them over every
+    # (actual, predicted) pair of its classes. The scored rows are read once.
+    whole = Window.partitionBy(*by) if by else Window.partitionBy()
+    first = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(label, prediction)
+    cell = F.struct(F.col(label).cast("double").alias("l"), F.col(prediction).cast("double").alias("p"), F.col("n"))
+    groups = (
+        counts.select(*by, F.collect_list(cell).over(whole).alias("_cells"), F.row_number().over(first).alias("_rn"))
+        .where(F.col("_rn") == 1)
+        .withColumn(
+            "_classes",
+            F.array_sort(F.array_distinct(F.concat(F.transform("_cells", lambda c: c["l"]), F.transform("_cells", lambda c: c["p"])))),
+        )
     )
     grid = (
-        classes.select(*by, "_classes", F.explode("_classes").alias("_l"))
-        .select(*by, "_l", F.explode("_classes").alias("_p"))
-        .select(*by, F.col("_l").cast(lt).alias(label), F.col("_p").cast(pt).alias(prediction))
+        groups.select(*by, "_cells", "_classes", F.explode("_classes").alias("_l"))
+        .select(*by, "_cells", "_l", F.explode("_classes").alias("_p"))
     )
-    # counts holds at most (groups x classes^2) rows, so broadcasting it is bounded.
-    return (
-        grid.join(F.broadcast(counts), on=[*by, label, prediction], how="left")
-        .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
-        .select(*by, label, prediction, "n")
+    hit = F.filter("_cells", lambda c: (c["l"] == F.col("_l")) & (c["p"] == F.col("_p")))
+    return grid.select(
+        *by,
+        F.col("_l").cast(lt).alias(label),
+        F.col("_p").cast(pt).alias(prediction),
+        F.aggregate(hit, F.lit(0).cast("bigint"), lambda acc, c: acc + c["n"]).alias("n"),
     )
 
 
