@@ -144,16 +144,21 @@ def capture_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row that preparation removes, with its reason, written to a table with per-reason counts."""
-    removed, kept = profile.quarantine(ingested(spark, data_dir))
+    """Every row that preparation removes, with its reason, written to a table with per-reason counts.
+
+    The ingested rows are grouped once and the grouping is written; the quarantine, the kept
+    count and the per-reason counts are all read from it.
+    """
     folder = run_dir(spark, "quarantine_bad_flows")
-    table = write_table(removed, folder + "/quarantine", partition_by=["reason"])
-    counts = table.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).unionByName(
-        kept.agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias("reason"), "n")
+    classified = write_table(profile.classify_rows(ingested(spark, data_dir)), folder + "/classified")
+    removed, kept = profile.quarantine(classified)
+    table = write_table(removed, folder + "/quarantine", partition_by=[profile.REASON])
+    counts = table.groupBy(profile.REASON).agg(F.count(F.lit(1)).alias("n")).unionByName(
+        kept.agg(F.count(F.lit(1)).alias("n")).select(F.lit("kept").alias(profile.REASON), "n")
     )
     counts.write.parquet(folder + "/counts")
-    return table.select("flow_id", "flow_start", RAW_LABEL, "reason")
+    return table.select("flow_id", "flow_start", RAW_LABEL, profile.REASON)
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.label_conflicts(cleaned(spark, data_dir, keep_raw_label=True))
+    return profile.label_conflicts(prep.drop_missing(ingested(spark, data_dir)))
