@@ -1,8 +1,9 @@
 """Class-name normalisation and binary labels.
 
 Only the space character U+0020 is trimmed (Spark's ``trim``), so a benign label padded with
-a tab or a no-break space stays distinct from 'benign' and counts as an attack, exactly as the
-original workflow labelled it.
+a tab or a no-break space stays distinct from 'benign' and counts as an attack. Keeping that
+rule makes labels comparable with earlier labelled data; ``label_conflicts`` lists the rows
+it affects.
 """
 
 from __future__ import annotations

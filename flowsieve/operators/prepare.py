@@ -1,6 +1,6 @@
 """Cleaning and labelling of ingested captures.
 
-Order matters and follows the original workflow: incomplete rows go first, then exact
+Order matters: incomplete rows go first, then exact
 copies (raw label text included, so rows that differ only in label spelling both stay),
 and only then is the class name normalised and the binary label added.
 """

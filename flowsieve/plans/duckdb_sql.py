@@ -278,6 +278,6 @@ SELECT run_id, experiment, fraction, cores, seconds, base / seconds AS speedup,
 }
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """Query name to DuckDB statement, for the jobs whose result SQL can state exactly."""
     return dict(SQL)

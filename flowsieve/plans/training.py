@@ -139,34 +139,32 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the fitted scaler-and-forest model, load it back and prove it scores identically.
 
-    The comparison is a join of both scorings on a per-row id; any row whose prediction or
-    probabilities differ raises. The result is the loaded model's (label, prediction, n).
+    Each test row is scored by the original model and then, in the same projection, by the
+    reloaded one, so the comparison is row by row without a join. Any row whose prediction or
+    probabilities differ raises. The result is the reloaded model's (label, prediction, n).
     """
     prepared = prepare(spark, data_dir, "save_load_model")
     model = _fit_forest(prepared, num_trees=20)
     path = prepared.folder + "/model"
     save_model(model, path, overwrite=True)
     loaded = load_model(path)
-    test = prepared.test.withColumn("_row", F.monotonically_increasing_id())
-    test = write_table(test, prepared.folder + "/test_rows")
-
-    def scoring(m: PipelineModel, tag: str) -> DataFrame:
-        return mdl.score(m, test).select(
-            "_row", LABEL,
-            F.col("prediction").alias(f"{tag}_prediction"),
-            vector_to_array(F.col("probability")).alias(f"{tag}_probability"),
-        )
-
-    both = scoring(model, "a").join(scoring(loaded, "b").drop(LABEL), "_row", "full_outer")
+    original = mdl.score(model, prepared.test).select(
+        *prepared.features, LABEL,
+        F.col("prediction").alias("_a_prediction"),
+        vector_to_array(F.col("probability")).alias("_a_probability"),
+    )
+    both = mdl.score(loaded, original).select(
+        LABEL, "_a_prediction", "_a_probability", "prediction",
+        vector_to_array(F.col("probability")).alias("_b_probability"),
+    )
+    both = write_table(both, prepared.folder + "/both_scorings")
     differing = both.where(
-        F.col("a_prediction").isNull() | F.col("b_prediction").isNull()
-        | (F.col("a_prediction") != F.col("b_prediction"))
-        | (F.col("a_probability") != F.col("b_probability"))
+        (F.col("_a_prediction") != F.col("prediction")) | (F.col("_a_probability") != F.col("_b_probability"))
     ).count()
     if differing:
         raise AssertionError(f"reloaded model scores {differing} test rows differently")
     return (
-        both.groupBy(LABEL, F.col("b_prediction").alias("prediction"))
+        both.groupBy(LABEL, "prediction")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(LABEL, F.col("prediction").cast("double").alias("prediction"), "n")
     )
@@ -303,17 +301,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select("model", "accuracy", F.col("weighted_f1").alias("f1"))
 
 
-# ------------------------------------------------------ reference rerun ----
+# ------------------------------------------------------ legacy capped run ----
 
-def reference_capped_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the original caps: a seeded ``randomSplit`` then unordered limits of
-    15,000 training and 5,000 test rows, a 5-tree forest and four headline metrics.
+def capped_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job in its legacy capped form: a seeded ``randomSplit``, then unordered limits
+    of 15,000 training and 5,000 test rows, a 5-tree forest and four headline metrics.
 
-    The caps are the point of this job: it reproduces how the published figures were made,
-    biased sample included (``limit`` after ``randomSplit`` keeps rows in partition order).
-    Also reports the rows each side kept.
+    The caps are the point of this job: it reproduces figures that were produced this way,
+    with their bias (``limit`` after ``randomSplit`` keeps rows in partition order, so low
+    values of the leading columns are favoured). Also reports the rows each side kept.
     """
-    folder = run_dir(spark, "reference_capped_training_run")
+    folder = run_dir(spark, "capped_training_run")
     rows = write_table(finite_flows(cleaned(spark, data_dir)), folder + "/prepared")
     features = feature_columns(rows.schema)
     asm = assembler(features, UNSCALED)
