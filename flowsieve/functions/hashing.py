@@ -23,12 +23,3 @@ def hash_prefix_int(purpose: str, seed: int, key: str | Column) -> Column:
 
 def unit_hash(purpose: str, seed: int, key: str | Column) -> Column:
     return hash_prefix_int(purpose, seed, key) / F.lit(_TWO_32)
-
-
-def keyless_unit_hash(purpose: str, seed: int, columns: list[str]) -> Column:
-    """A [0, 1) draw for tables without a key, from a hash of all given columns.
-
-    Identical rows get the same draw, so copies never straddle a split.
-    """
-    h = F.xxhash64(F.lit(f"{purpose}:{seed}"), *[F.col(c) for c in columns])
-    return F.pmod(h, F.lit(4294967296)).cast("double") / F.lit(_TWO_32)

@@ -51,12 +51,25 @@ def cap_split_rows(df: DataFrame, caps: dict[str, int], split_col: str = SPLIT,
     return out
 
 
-def keyless_split(df: DataFrame, columns: list[str], train_fraction: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Seeded split of a table without a key, by a hash of the given columns.
+ROW_ID = "_row_id"
 
-    Identical rows fall on the same side, so repeated rows cannot leak from training into test.
+
+def with_row_identity(scan: DataFrame, out: str = ROW_ID) -> DataFrame:
+    """Add a stable identity to every stored row of a Parquet scan: its file name and row index.
+
+    It must be taken straight from the scan. It does not depend on partitioning, and copies of
+    a row get different identities, so a table without a key can still be split row by row.
     """
-    from flowsieve.functions.hashing import keyless_unit_hash
+    ident = F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+    return scan.withColumn(out, ident)
 
-    u = keyless_unit_hash("split", seed, columns)
-    return df.where(u < F.lit(train_fraction)), df.where(u >= F.lit(train_fraction))
+
+def stored_row_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 42, row_id: str = ROW_ID) -> tuple[DataFrame, DataFrame]:
+    """Seeded train/test split of a table without a key, by the hash of each stored row's identity.
+
+    Every row is drawn on its own, as in a random split, so a large group of identical rows is
+    split in the same proportion as the rest rather than landing on one side; unlike a random
+    split, the result is the same under any partitioning.
+    """
+    u = unit_hash("split", seed, row_id)
+    return df.where(u < F.lit(train_fraction)).drop(row_id), df.where(u >= F.lit(train_fraction)).drop(row_id)

@@ -25,7 +25,7 @@ from flowsieve.operators import models as mdl
 from flowsieve.operators.experiments import speedup_efficiency as run_speedups
 from flowsieve.operators.features import SCALED, UNSCALED, as_array, assembler, fit_scaler, scaler_stats
 from flowsieve.operators.prepare import clean_flows, drop_missing, encode_one_vs_rest, finite_flows
-from flowsieve.operators.sampling import SPLIT, keyless_split, sample_fraction
+from flowsieve.operators.sampling import SPLIT, sample_fraction, stored_row_split, with_row_identity
 from flowsieve.plans.common import LAYOUT, Prepared, cleaned, prepare, read_table
 from flowsieve.schema import ATTACK_TYPE, LABEL, RAW_LABEL, feature_columns, float_columns
 from flowsieve.sources.captures import harmonize_types
@@ -246,15 +246,16 @@ def train_day1_test_day2(spark: SparkSession, data_dir: str) -> DataFrame:
 def syn_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """The Syn extract without incomplete or infinite rows, labelled Syn-versus-rest and split 80/20.
 
-    The extract has no key, so the seeded split hashes the feature values and the raw label:
-    identical rows always fall on the same side.
+    The extract has no key and many identical rows, so the seeded split draws each stored row
+    by the hash of its file name and row index: identical rows are split like all others, and
+    the split is the same under any partitioning.
     """
     syn = read_table(spark, data_dir, LAYOUT.syn_extract)
     features = feature_columns(syn.schema)
-    syn = drop_missing(syn)
+    syn = drop_missing(with_row_identity(syn))
     syn = syn.where(~any_infinite([c for c in float_columns(syn.schema) if c in features]))
     syn = encode_one_vs_rest(syn)
-    train, test = keyless_split(syn, [*features, RAW_LABEL], 0.8, 42)
+    train, test = stored_row_split(syn, 0.8, 42)
     return train, test, features
 
 

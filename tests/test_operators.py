@@ -193,3 +193,16 @@ def test_speedup_and_efficiency_reproduce_published_figures(spark):
     assert [round(out[i].speedup, 2) for i in (1, 2, 3, 4)] == [1.00, 0.99, 1.07, 1.01]
     assert [round(out[i].efficiency, 2) for i in (1, 2, 3, 4)] == [0.25, 0.25, 0.27, 0.25]
     assert out[5].speedup is None and out[6].speedup == 1.0
+
+
+def test_stored_row_split_splits_identical_rows_and_ignores_partitioning(spark):
+    from flowsieve.operators.sampling import stored_row_split, with_row_identity
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({"x": [1.0] * 2000, "class_label": ["Syn"] * 2000}), f"{folder}/same.parquet")
+    scan = with_row_identity(spark.read.parquet(f"{folder}/same.parquet"))
+    train, test = stored_row_split(scan)
+    assert train.count() + test.count() == 2000
+    assert 0.75 < train.count() / 2000 < 0.85
+    again, _ = stored_row_split(with_row_identity(spark.read.parquet(f"{folder}/same.parquet")).repartition(7))
+    assert again.count() == train.count()
