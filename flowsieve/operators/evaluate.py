@@ -174,7 +174,7 @@ def score_counts(scored: DataFrame, label: str = "label", score: str = "score",
     )
 
 
-def running_totals(counts: DataFrame, by: tuple[str, ...] = (), rows_per_bucket: int = 200_000) -> DataFrame:
+def running_totals(counts: DataFrame, by: tuple[str, ...] = (), rows_per_bucket: int = 200_000, max_buckets: int = 100_000) -> DataFrame:
     """Add inclusive running sums over descending score, and the next lower score's counts.
 
     Adds tp and fp (positives and negatives scoring >= this score), next_pos and next_neg
@@ -183,14 +183,15 @@ def running_totals(counts: DataFrame, by: tuple[str, ...] = (), rows_per_bucket:
     The distinct scores are cut into score ranges of about ``rows_per_bucket`` rows each (by
     approximate quantiles); running sums are windowed inside each range and shifted by the
     totals of the higher ranges, so no single task sorts all distinct scores. The per-range
-    table that is broadcast has one row per range.
+    table that is broadcast has one row per range, and there are at most ``max_buckets``
+    ranges, so it stays a few megabytes; beyond that, ranges simply hold more scores.
     """
     by = tuple(by)
     spark = counts.sparkSession
     ensure_checkpoint_dir(spark)
     counts = counts.checkpoint(eager=True)
     distinct = counts.count()
-    n_buckets = max(1, -(-distinct // rows_per_bucket))
+    n_buckets = min(max_buckets, max(1, -(-distinct // rows_per_bucket)))
     if n_buckets == 1:
         b = counts.withColumn("_bucket", F.lit(0.0))
     else:

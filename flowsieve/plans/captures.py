@@ -14,8 +14,8 @@ from flowsieve.plans.common import (
     LAYOUT,
     cleaned,
     ingested,
+    prepare,
     read_table,
-    stage_counts,
 )
 from flowsieve.schema import ATTACK_TYPE, LABEL, RAW_LABEL, feature_columns
 from flowsieve.sources import captures as cap
@@ -74,14 +74,13 @@ def validate_capture_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, labelled flows, written as a Parquet table together with the stage counts."""
-    raw = ingested(spark, data_dir)
-    loaded = raw.count()
-    folder = run_dir(spark, "clean_flows")
-    stored = write_table(assign_split(prep.clean_flows_with_copies(raw)), folder + "/flows")
-    counts = stage_counts(loaded, stored)
-    spark.createDataFrame(list(counts.items()), "stage string, n bigint").write.parquet(folder + "/row_counts")
-    return stored.drop(prep.COPIES, SPLIT)
+    """Cleaned, labelled flows, read from the stored prepared table, with the stage counts
+    (as loaded, complete, deduplicated) written next to this run's output."""
+    prepared = prepare(spark, data_dir, "clean_flows")
+    spark.createDataFrame(list(prepared.counts.items()), "stage string, n bigint").write.parquet(
+        prepared.folder + "/row_counts"
+    )
+    return prepared.cleaned
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,14 @@ def project_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.row_counts(ingested(spark, data_dir))
+    """(stage, n) for loaded, complete, deduplicated, train and test rows.
+
+    The counts are recorded when the prepared table is written, so this reads them back;
+    ``operators.profile.row_counts`` computes the same from raw rows in one aggregation.
+    """
+    counts = prepare(spark, data_dir, "row_counts").counts
+    stages = ["loaded", "complete", "deduplicated", "train", "test"]
+    return spark.createDataFrame([(s, counts[s]) for s in stages], "stage string, n bigint")
 
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:

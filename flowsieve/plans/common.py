@@ -3,8 +3,11 @@ prepared split that every model job reads."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,9 @@ from flowsieve.functions.numeric import any_infinite
 from flowsieve.operators.prepare import COPIES, clean_flows, clean_flows_with_copies
 from flowsieve.operators.sampling import SPLIT, assign_split
 from flowsieve.schema import feature_columns, float_columns
-from flowsieve.sources.captures import ingest_captures, read_capture
+from flowsieve.sources.captures import capture_files, files_signature, ingest_captures, read_capture
 from flowsieve.sources.sinks import write_table
-from flowsieve.workspace import run_dir, wide_row_settings
+from flowsieve.workspace import run_dir, stable_dir, wide_row_settings
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,12 @@ def ingested(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, with_s
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep_raw_label: bool = False, layout: Layout = LAYOUT) -> DataFrame:
-    return clean_flows(ingested(spark, data_dir, layout), keep_raw_label)
+    """Cleaned, labelled flows. Without the raw label they are read from the prepared table,
+    which is computed once per set of capture files and then shared by every job."""
+    if keep_raw_label:
+        wide_row_settings(spark)
+        return clean_flows(ingested(spark, data_dir, layout), keep_raw_label=True)
+    return prepare(spark, data_dir, "cleaned", layout).cleaned
 
 
 def with_rule_scores(df: DataFrame) -> DataFrame:
@@ -80,12 +88,17 @@ def stage_counts(loaded: int, table: DataFrame) -> dict[str, int]:
     return {"loaded": int(loaded), **{k: int(r[k] or 0) for k in ("complete", "deduplicated", "train", "test")}}
 
 
+# Bumped whenever the layout or meaning of the prepared table changes, so tables written by
+# an older version are never reused.
+PREPARED_VERSION = "1"
+
+
 @dataclass
 class Prepared:
     """Cleaned flows with their split and a finite flag, written once as a table and read back.
 
     ``table`` holds the finite rows that scaling and fitting use; ``counts`` the row count
-    of every preparation stage.
+    of every preparation stage; ``folder`` is the calling run's own output folder.
     """
 
     stored: DataFrame
@@ -97,6 +110,11 @@ class Prepared:
     def table(self) -> DataFrame:
         return self.stored.where(F.col(FINITE)).drop(FINITE, COPIES)
 
+    @property
+    def cleaned(self) -> DataFrame:
+        """Every cleaned flow (finite or not), without the preparation columns."""
+        return self.stored.drop(COPIES, FINITE, SPLIT)
+
     @property
     def train(self) -> DataFrame:
         return self.table.where(F.col(SPLIT) == "train")
@@ -106,19 +124,48 @@ class Prepared:
         return self.table.where(F.col(SPLIT) == "test")
 
 
-def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT) -> Prepared:
+_STAGES = ("loaded", "complete", "deduplicated", "train", "test")
+
+
+def _completed(spark: SparkSession, base: str):
+    """The first completed prepared table under ``base``, from its manifests, or None."""
+    try:
+        manifests = spark.read.parquet(base + "/manifests")
+    except AnalysisException:
+        return None
+    first = manifests.orderBy("written_at", "table").first()
+    return None if first is None else first
+
+
+def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT, reuse: bool = True) -> Prepared:
     """Ingest, clean, flag infinite features, assign the split, and write the result.
 
     Writing the table cuts the lineage: model fitting, scoring and every metric read the
-    stored rows instead of repeating the ingest and the deduplication shuffle.
+    stored rows instead of repeating the ingest and the deduplication shuffle. The table is
+    kept under a folder named by a digest of the capture files, and a manifest row is written
+    once it is complete; with ``reuse``, any later job over the same unchanged files reads
+    that table instead of preparing again.
     """
-    raw = ingested(spark, data_dir, layout)
+    files = capture_files(spark, data_dir, layout.captures)
+    base = stable_dir(spark, "prepared", PREPARED_VERSION + ":" + files_signature(files))
+    folder = run_dir(spark, job)
+    done = _completed(spark, base) if reuse else None
+    if done is not None:
+        stored = spark.read.parquet(done["table"])
+        counts = {k: int(done[k]) for k in _STAGES}
+        return Prepared(stored, feature_columns(stored.drop(COPIES).schema), folder, counts)
+    wide_row_settings(spark)
+    raw = ingest_captures(spark, data_dir, layout.captures, files=files)
     loaded = raw.count()
     rows = clean_flows_with_copies(raw)
     features = feature_columns(rows.drop(COPIES).schema)
     finite = ~any_infinite([c for c in float_columns(rows.schema) if c in features])
     rows = assign_split(rows.withColumn(FINITE, finite))
-    folder = run_dir(spark, job)
-    stored = write_table(rows, folder + "/prepared")
+    table = f"{base}/run-{uuid.uuid4().hex[:12]}"
+    stored = write_table(rows, table)
     counts = stage_counts(loaded, stored)
+    manifest = [(table, datetime.now(timezone.utc).replace(tzinfo=None), *[counts[k] for k in _STAGES])]
+    spark.createDataFrame(
+        manifest, "table string, written_at timestamp_ntz, " + ", ".join(f"{k} bigint" for k in _STAGES)
+    ).write.mode("append").parquet(base + "/manifests")
     return Prepared(stored, features, folder, counts)

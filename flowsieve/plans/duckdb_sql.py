@@ -12,7 +12,7 @@ the characters to remove, so only U+0020 is removed, as in Spark.
 
 from __future__ import annotations
 
-from flowsieve.schema import FLOW_FIELDS, IDENTIFIER_COLUMNS, RAW_LABEL, TIME_COLUMN, TIDY_LABELS
+from flowsieve.schema import FLOW_FIELDS, IDENTIFIER_COLUMNS, RAW_LABEL, TIDY_LABELS
 
 _NUMERIC = ("int", "float")
 COLUMNS = [name for name, _ in FLOW_FIELDS]

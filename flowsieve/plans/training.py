@@ -27,7 +27,7 @@ from flowsieve.operators.features import SCALED, UNSCALED, as_array, assembler,
 from flowsieve.operators.prepare import clean_flows, drop_missing, encode_one_vs_rest, finite_flows
 from flowsieve.operators.sampling import SPLIT, sample_fraction, stored_row_split, with_row_identity
 from flowsieve.plans.common import LAYOUT, Prepared, cleaned, prepare, read_table
-from flowsieve.schema import ATTACK_TYPE, LABEL, RAW_LABEL, feature_columns, float_columns
+from flowsieve.schema import ATTACK_TYPE, LABEL, feature_columns, float_columns
 from flowsieve.sources.captures import harmonize_types
 from flowsieve.sources.sinks import load_model, save_model, write_csv, write_table
 from flowsieve.workspace import run_dir

@@ -9,6 +9,7 @@ stacked by column name with Spark's numeric widening.
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -28,6 +29,8 @@ class CaptureFile:
     path: str
     source: str  # file name without '.parquet'
     schema: T.StructType
+    length: int = 0
+    modified: str = ""
 
 
 def _file_name(path: str) -> str:
@@ -39,32 +42,44 @@ def _source_name(path: str) -> str:
     return name[: -len(".parquet")] if name.endswith(".parquet") else name
 
 
-def list_capture_paths(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
-    """Paths of the files directly in ``folder`` whose names match ``pattern``, sorted.
+def list_capture_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[tuple[str, int, str]]:
+    """(path, length, modification time) of the files directly in ``folder`` matching ``pattern``, sorted.
 
-    The listing is a ``binaryFile`` scan that selects only the path, so no file content is
-    read; only file names reach the driver.
+    The listing is a ``binaryFile`` scan that selects only file metadata, so no file content
+    is read; only one row per file reaches the driver.
     """
     rows = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select("path")
+        .select("path", "length", F.col("modificationTime").cast("string").alias("modified"))
         .collect()
     )
-    return sorted(r.path for r in rows)
+    return sorted((r.path, int(r.length), r.modified) for r in rows)
+
+
+def list_capture_paths(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[str]:
+    """Paths of the files directly in ``folder`` whose names match ``pattern``, sorted."""
+    return [p for p, _, _ in list_capture_files(spark, folder, pattern)]
 
 
 def capture_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> list[CaptureFile]:
     """Every capture file of the folder with its own stored schema, in sorted path order."""
-    paths = list_capture_paths(spark, folder, pattern)
-    if not paths:
+    listed = list_capture_files(spark, folder, pattern)
+    if not listed:
         raise FileNotFoundError(f"no capture file matching {pattern!r} in {folder}")
     # Footers are read concurrently; each read touches only one file's metadata.
-    with ThreadPoolExecutor(max_workers=min(16, len(paths))) as pool:
-        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
-    return [CaptureFile(p, _source_name(p), s) for p, s in zip(paths, schemas)]
+    with ThreadPoolExecutor(max_workers=min(16, len(listed))) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f[0]).schema, listed))
+    return [CaptureFile(p, _source_name(p), s, n, m) for (p, n, m), s in zip(listed, schemas)]
+
+
+def files_signature(files: list[CaptureFile]) -> str:
+    """A digest of the files' paths, sizes, modification times and schemas: it changes
+    whenever a file is added, removed, rewritten or stored differently."""
+    text = "\n".join(f"{f.path}|{f.length}|{f.modified}|{f.schema.json()}" for f in files)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()
 
 
 def read_capture(spark: SparkSession, path: str) -> DataFrame:
@@ -230,13 +245,15 @@ def ingest_captures(
     pattern: str = "*.parquet",
     with_source: bool = False,
     expected=FLOW_FIELDS,
+    files: list[CaptureFile] | None = None,
 ) -> DataFrame:
     """Every capture file of ``folder``, each read with its own schema, harmonised and stacked.
 
     Columns are matched by name and output in the first file's order; the other numeric
-    columns widen to the wider type across files. Nothing is dropped or fixed.
+    columns widen to the wider type across files. Nothing is dropped or fixed. ``files``
+    takes a listing already made, so a caller that lists once reads exactly those files.
     """
-    files = capture_files(spark, folder, pattern)
+    files = files if files is not None else capture_files(spark, folder, pattern)
     check_schemas(files, expected)
     frames = [harmonize_types(df) for df in read_capture_groups(spark, files, with_source)]
     first = frames[0].columns
