@@ -32,6 +32,11 @@ def fit_scaler(assembled: DataFrame, input_col: str = UNSCALED, output_col: str
     return StandardScaler(inputCol=input_col, outputCol=output_col, withMean=False, withStd=True).fit(assembled)
 
 
+def scale_features(model: StandardScalerModel, assembled: DataFrame) -> DataFrame:
+    """Append the scaled vector: each feature divided by its fitted deviation, not centred."""
+    return model.transform(assembled)
+
+
 def scaler_stats(spark: SparkSession, model: StandardScalerModel, columns: list[str]) -> DataFrame:
     """(position, feature, mean, std): the statistics a fitted scaler stores, in feature order.
 

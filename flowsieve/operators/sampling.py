@@ -35,8 +35,9 @@ def sample_fraction(df: DataFrame, fraction: float = 0.3, key: str = "flow_id",
 def limit_rows(df: DataFrame, n: int, key: str = "flow_id", order: tuple[str, ...] = (), seed: int = 42) -> DataFrame:
     """The first ``n`` rows by a seeded hash of ``key``, then ``order`` columns.
 
-    A global order-then-limit runs as a per-partition top-n followed by one merge of at most
-    n rows per partition, so no task ever holds more than that.
+    A global order-then-limit runs as a top-n inside every partition followed by one merge
+    that sees at most n rows per partition, so the cost is bounded by the cap, not by the
+    table; nothing is sorted globally.
     """
     c = hash_prefix_int("cap", seed, key)
     return df.orderBy(c, *[F.col(o) for o in (key, *order)]).limit(n)

@@ -3,6 +3,9 @@ prepared split that every model job reads."""
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+import sys
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -88,11 +91,26 @@ def stage_counts(loaded: int, table: DataFrame) -> dict[str, int]:
     return {"loaded": int(loaded), **{k: int(r[k] or 0) for k in ("complete", "deduplicated", "train", "test")}}
 
 
-# Bumped whenever the layout or meaning of the prepared table changes, so tables written by
-# an older version are never reused.
+# Bumped whenever the layout of the prepared table changes.
 PREPARED_VERSION = "1"
 
 
+def preparation_digest() -> str:
+    """A digest of the code that defines prepared rows: the layout version and the source of
+    the modules that read, clean, label and split flows. Any change to them yields a new
+    digest, so a table written by other code is never reused."""
+    from flowsieve import schema
+    from flowsieve.functions import hashing, labels, numeric
+    from flowsieve.operators import prepare as prepare_ops
+    from flowsieve.operators import sampling
+    from flowsieve.sources import captures
+
+    h = hashlib.sha1(PREPARED_VERSION.encode("utf-8"))
+    for module in (schema, hashing, labels, numeric, prepare_ops, sampling, captures, sys.modules[__name__]):
+        h.update(inspect.getsource(module).encode("utf-8"))
+    return h.hexdigest()
+
+
 @dataclass
 class Prepared:
     """Cleaned flows with their split and a finite flag, written once as a table and read back.
@@ -147,7 +165,7 @@ def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOU
     that table instead of preparing again.
     """
     files = capture_files(spark, data_dir, layout.captures)
-    base = stable_dir(spark, "prepared", PREPARED_VERSION + ":" + files_signature(files))
+    base = stable_dir(spark, "prepared", preparation_digest() + ":" + files_signature(files))
     folder = run_dir(spark, job)
     done = _completed(spark, base) if reuse else None
     if done is not None:

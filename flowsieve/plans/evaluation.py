@@ -15,6 +15,7 @@ from flowsieve.functions.scoring import probability_vector
 from flowsieve.operators import evaluate as ev
 from flowsieve.operators.features import UNSCALED, as_array, assemble_features as assemble, fit_scaler, scaler_stats
 from flowsieve.operators.features import approx_feature_quantiles as quantiles
+from flowsieve.operators.features import scale_features as scale
 from flowsieve.operators.prepare import finite_flows
 from flowsieve.operators.sampling import SPLIT, assign_split
 from flowsieve.plans.common import cleaned, rule_scored
@@ -119,7 +120,7 @@ def fit_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     assembled, _, model = _fitted_scaler(spark, data_dir)
-    return model.transform(assembled).select("flow_id", LABEL, as_array("features"))
+    return scale(model, assembled).select("flow_id", LABEL, as_array("features"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
