@@ -1,7 +1,7 @@
 """Evaluation of scored flows, entirely as Spark aggregates.
 
-Everything derives from one grouped count per (actual, predicted) class, so the scored
-rows are scanned once however many metrics are asked for; the small per-class table that
+Everything derives from one grouped count per (actual, predicted) class, checkpointed, so
+the scored rows are scanned once however many metrics are asked for; the small per-class table that
 follows never grows with the data. ``by`` columns (e.g. a model name) evaluate several
 prediction sets in one pass.
 
@@ -60,6 +60,16 @@ def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
+def stored_confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """The confusion matrix, computed now and checkpointed to the shared checkpoint folder.
+
+    Every report reads the matrix several times (per class, per summary row); checkpointing
+    its few rows (at most classes^2 per group) means the scored rows are read once.
+    """
+    ensure_checkpoint_dir(pred.sparkSession)
+    return confusion_matrix(pred, label, prediction, by).checkpoint(eager=True)
+
+
 def class_stats(matrix: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
     """(by..., class, tp, support, predicted, precision, recall, f1) from a confusion matrix."""
     by = tuple(by)
@@ -103,7 +113,7 @@ def headline_metrics(stats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 def evaluate(pred: DataFrame, label: str = "label", prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
     """Headline metrics of scored rows (one scan of the predictions)."""
-    return headline_metrics(class_stats(confusion_matrix(pred, label, prediction, by), label, prediction, by), by)
+    return headline_metrics(class_stats(stored_confusion_matrix(pred, label, prediction, by), label, prediction, by), by)
 
 
 _METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -121,7 +131,7 @@ def classification_report(pred: DataFrame, label: str = "label", prediction: str
     """Per-class precision, recall, f1 and support, then 'accuracy', 'macro avg' and 'weighted avg'."""
     by = tuple(by)
     lt = pred.schema[label].dataType
-    stats = class_stats(confusion_matrix(pred, label, prediction, by), label, prediction, by)
+    stats = class_stats(stored_confusion_matrix(pred, label, prediction, by), label, prediction, by)
     per_class = stats.select(
         *by, F.col("class").cast(lt).cast("string").alias("row"),
         "precision", "recall", "f1", F.col("support").cast("bigint").alias("support"),
