@@ -82,7 +82,9 @@ def test_incremental_merge_equals_cleaning_and_survives_reruns_and_a_stop(spark,
     # A stop half way through the second file: part of its rows written, nothing logged.
     partial = cap.to_ingest_types(spark.read.parquet(files[1].path)).limit(5)
     partial = prepare.clean_flows(partial).withColumn(incremental.FLOW_DATE, F.to_date("flow_start"))
-    partial.write.partitionBy(incremental.FLOW_DATE).parquet(f"{table}/{incremental.SOURCE}={files[1].source}")
+    partial.write.partitionBy(incremental.FLOW_DATE).parquet(
+        f"{table}/{incremental.SOURCE}={files[1].source}/{incremental.ATTEMPT}=cut-short"
+    )
     first = incremental.incremental_clean_flows(spark, small_dir, table_dir=folder)
     assert _rows(first) == expected
     again = incremental.incremental_clean_flows(spark, small_dir, table_dir=folder)
