@@ -69,7 +69,7 @@ def test_drop_duplicates_equates_nan_and_signed_zero(spark):
 
 
 def test_labels_trim_only_spaces_and_the_two_encodings_differ(spark):
-    # Label spellings as untidy meters write them.
+    # Label spellings made up for the test, untidy in the ways meters write them.
     raw = ["BENIGN", "  benign  ", "\tbenign\t", "Syn", "syn", None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(raw)], "i int, class_label string")
     out = prepare.encode_one_vs_rest(
@@ -183,6 +183,8 @@ def test_samples_nest(spark):
 
 
 def test_speedup_and_efficiency_reproduce_published_figures(spark):
+    # Four published sweep timings, plus made-up rows: a logged copy, a failed run and a
+    # second experiment whose runs are out of fraction order.
     runs = spark.createDataFrame(
         [(1, "sweep", 0.25, 4, 30.08), (2, "sweep", 0.5, 4, 30.44), (3, "sweep", 0.75, 4, 28.11),
          (4, "sweep", 1.0, 4, 29.79), (4, "sweep", 1.0, 4, 29.79), (5, "other", 0.5, 4, None), (6, "other", 0.25, 4, 10.0)],

@@ -35,6 +35,8 @@ def test_schema_report_flags_casts_and_nothing_missing(spark, small_dir):
 
 def test_schema_report_names_missing_unexpected_and_incompatible_columns(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Two small files made up for the test: one stores a string where a number belongs, the
+    # other lacks two columns and has an extra one.
     pq.write_table(pa.table({"a": [1], "b": ["x"], "c": [1.0]}), f"{folder}/one.parquet")
     pq.write_table(pa.table({"a": [2], "z": [3]}), f"{folder}/two.parquet")
     files = cap.capture_files(spark, folder)
