@@ -92,7 +92,7 @@ def stage_counts(loaded: int, table: DataFrame) -> dict[str, int]:
 
 
 # Bumped whenever the layout of the prepared table changes.
-PREPARED_VERSION = "1"
+PREPARED_VERSION = "2"
 
 
 def preparation_digest() -> str:
@@ -180,7 +180,8 @@ def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOU
     finite = ~any_infinite([c for c in float_columns(rows.schema) if c in features])
     rows = assign_split(rows.withColumn(FINITE, finite))
     table = f"{base}/run-{uuid.uuid4().hex[:12]}"
-    stored = write_table(rows, table)
+    # Partitioned by side, so jobs that read only the training or test rows skip the others' files.
+    stored = write_table(rows, table, partition_by=[SPLIT])
     counts = stage_counts(loaded, stored)
     manifest = [(table, datetime.now(timezone.utc).replace(tzinfo=None), *[counts[k] for k in _STAGES])]
     spark.createDataFrame(
