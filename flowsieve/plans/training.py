@@ -11,6 +11,7 @@ carries its ordered feature list when saved.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -277,11 +278,13 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_vs_rest(spark, data_dir, mdl.gradient_boosted_trees(features=UNSCALED))
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Accuracy and weighted F1 of four classifiers on one shared split of the Syn extract.
 
     The split is written once, so all four models train and test on the same stored rows;
-    their predictions are tagged and evaluated together in one grouped pass.
+    their predictions are tagged and evaluated together in one grouped pass. The fits are
+    independent, so up to ``parallelism`` of them are submitted at once from driver threads,
+    as MLlib's own model selection does; each fit is still an ordinary distributed job.
     """
     train, test, features = syn_split(spark, data_dir)
     folder = run_dir(spark, "compare_models")
@@ -293,9 +296,15 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "Random Forest": mdl.random_forest(num_trees=20, features=UNSCALED),
         "Gradient Boosted Trees": mdl.gradient_boosted_trees(features=UNSCALED),
     }
+
+    def fit(item):
+        name, est = item
+        return name, mdl.fit_flow_model(train, train, features, est, scale=False)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(fit, estimators.items()))
     scored = None
-    for name, est in estimators.items():
-        model = mdl.fit_flow_model(train, train, features, est, scale=False)
+    for name, model in models:
         part = mdl.score(model, test).select(F.lit(name).alias("model"), LABEL, "prediction")
         scored = part if scored is None else scored.unionByName(part)
     metrics = ev.evaluate(scored, by=("model",))

@@ -90,3 +90,12 @@ def test_a_fixed_seed_and_layout_give_the_same_forest(spark, small_dir):
     a = training.feature_importance(spark, small_dir).orderBy("position").collect()
     b = training.feature_importance(spark, small_dir).orderBy("position").collect()
     assert [r.importance for r in a] == [r.importance for r in b]
+
+
+def test_compared_models_all_beat_the_majority_class(spark, data_root):
+    d = str(data_root / "sf0.01")
+    _, test, _ = training.syn_split(spark, d)
+    majority = _majority_share(test)
+    rows = training.compare_models(spark, d).collect()
+    assert sorted(r.model for r in rows) == ["Decision Tree", "Gradient Boosted Trees", "Logistic Regression", "Random Forest"]
+    assert all(r.accuracy > majority and 0 <= r.f1 <= 1 for r in rows)
