@@ -27,7 +27,7 @@ from flowsieve.operators.experiments import speedup_efficiency as run_speedups
 from flowsieve.operators.features import SCALED, UNSCALED, as_array, assembler, fit_scaler, scaler_stats
 from flowsieve.operators.prepare import clean_flows, drop_missing, encode_one_vs_rest, finite_flows
 from flowsieve.operators.sampling import SPLIT, sample_fraction, stored_row_split, with_row_identity
-from flowsieve.plans.common import LAYOUT, Prepared, cleaned, prepare, read_table
+from flowsieve.plans.common import LAYOUT, Prepared, prepare, read_table
 from flowsieve.schema import ATTACK_TYPE, LABEL, feature_columns, float_columns
 from flowsieve.sources.captures import harmonize_types
 from flowsieve.sources.sinks import load_model, save_model, write_csv, write_table
@@ -321,9 +321,10 @@ def capped_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     with their bias (``limit`` after ``randomSplit`` keeps rows in partition order, so low
     values of the leading columns are favoured). Also reports the rows each side kept.
     """
-    folder = run_dir(spark, "capped_training_run")
-    rows = write_table(finite_flows(cleaned(spark, data_dir)), folder + "/prepared")
-    features = feature_columns(rows.schema)
+    prepared = prepare(spark, data_dir, "capped_training_run")
+    folder = prepared.folder
+    rows = prepared.table.drop(SPLIT)
+    features = prepared.features
     asm = assembler(features, UNSCALED)
     assembled = asm.transform(rows)
     scaler = fit_scaler(assembled)
