@@ -176,16 +176,17 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_size_sweep(spark: SparkSession, data_dir: str, fractions=(0.25, 0.5, 0.75, 1.0)) -> DataFrame:
     """Wall time of a 5-tree forest fit on nested samples of the prepared flows.
 
-    Each sample's training rows are assembled, scaled and persisted before the clock
-    starts, so the time is the fit alone and not a rescan of the captures.
+    Features are scaled as in the main job, by deviations over all prepared rows. Each
+    sample's training rows are assembled, scaled and persisted before the clock starts, so
+    the time is the fit alone and not a rescan of the captures.
     """
     prepared = prepare(spark, data_dir, "training_size_sweep")
+    asm = assembler(prepared.features, UNSCALED)
+    scaler = fit_scaler(asm.transform(prepared.table))
     results = []
     for f in fractions:
-        sample = sample_fraction(prepared.table, f)
-        asm = assembler(prepared.features, UNSCALED)
-        scaler = fit_scaler(asm.transform(sample))
-        train = scaler.transform(asm.transform(sample.where(F.col(SPLIT) == "train"))).select(LABEL, SCALED)
+        sample = sample_fraction(prepared.train, f)
+        train = scaler.transform(asm.transform(sample)).select(LABEL, SCALED)
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         rows = train.count()
         forest = mdl.random_forest(num_trees=5, max_depth=5, seed=42)
@@ -209,18 +210,22 @@ def _clean_capture(df: DataFrame) -> DataFrame:
     return finite_flows(clean_flows(harmonize_types(df)))
 
 
-def fit_day_model(spark: SparkSession, data_dir: str, job: str, num_trees: int = 20) -> tuple[PipelineModel, list[str], str]:
+def fit_day_model(
+    spark: SparkSession, data_dir: str, job: str, num_trees: int = 20, save: bool = True
+) -> tuple[PipelineModel, list[str], str]:
     """A forest fitted on every cleaned training-day row with training-day scaling.
 
     The cleaned day is written once and read back, so the scaler and the forest read stored
-    rows. Returns the model, its feature order and the run folder.
+    rows. With ``save`` the model is saved under the run folder as ``model``. Returns the
+    model, its feature order and the run folder.
     """
     folder = run_dir(spark, job)
     day1 = write_table(_clean_capture(read_table(spark, data_dir, LAYOUT.training_day)), folder + "/day1")
     features = feature_columns(day1.schema)
     forest = mdl.random_forest(num_trees=num_trees, max_depth=5, seed=42)
     model = mdl.fit_flow_model(day1, day1, features, forest)
-    save_model(model, folder + "/model")
+    if save:
+        save_model(model, folder + "/model")
     return model, features, folder
 
 
@@ -237,7 +242,7 @@ def train_day1_test_day2(spark: SparkSession, data_dir: str) -> DataFrame:
     Portmap never occurs on the training day, so its row shows how the forest handles an
     unseen flood.
     """
-    model, features, _ = fit_day_model(spark, data_dir, "train_day1_test_day2")
+    model, features, _ = fit_day_model(spark, data_dir, "train_day1_test_day2", save=False)
     scored = mdl.score(model, cleaned_test_day(spark, data_dir, features))
     return ev.flag_rates(scored.select(ATTACK_TYPE, LABEL, "prediction"))
 
