@@ -151,8 +151,7 @@ def _completed(spark: SparkSession, base: str):
         manifests = spark.read.parquet(base + "/manifests")
     except AnalysisException:
         return None
-    first = manifests.orderBy("written_at", "table").first()
-    return None if first is None else first
+    return manifests.orderBy("written_at", "table").first()
 
 
 def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT, reuse: bool = True) -> Prepared:
@@ -169,9 +168,13 @@ def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOU
     folder = run_dir(spark, job)
     done = _completed(spark, base) if reuse else None
     if done is not None:
-        stored = spark.read.parquet(done["table"])
-        counts = {k: int(done[k]) for k in _STAGES}
-        return Prepared(stored, feature_columns(stored.drop(COPIES).schema), folder, counts)
+        try:
+            stored = spark.read.parquet(done["table"])
+        except AnalysisException:
+            stored = None  # the table was removed from shared storage; prepare it again
+        if stored is not None:
+            counts = {k: int(done[k]) for k in _STAGES}
+            return Prepared(stored, feature_columns(stored.drop(COPIES).schema), folder, counts)
     wide_row_settings(spark)
     raw = ingest_captures(spark, data_dir, layout.captures, files=files)
     loaded = raw.count()

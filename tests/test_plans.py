@@ -92,3 +92,16 @@ def test_incremental_merge_equals_cleaning_and_survives_reruns_and_a_stop(spark,
     again = incremental.incremental_clean_flows(spark, small_dir, table_dir=folder)
     assert _rows(again) == expected
     assert incremental.merge_capture(spark, files[0].path, files[0].source, table, log) is None
+
+
+def test_prepared_table_is_written_once_and_reused(spark, small_dir):
+    from flowsieve.plans.common import prepare
+
+    first = prepare(spark, small_dir, "reuse_check")
+    again = prepare(spark, small_dir, "reuse_check")
+    fresh = prepare(spark, small_dir, "reuse_check", reuse=False)
+    assert again.stored.inputFiles() == first.stored.inputFiles()
+    assert set(fresh.stored.inputFiles()).isdisjoint(first.stored.inputFiles())
+    assert again.counts == first.counts == fresh.counts
+    assert _rows(fresh.cleaned) == _rows(first.cleaned)
+    assert first.folder != again.folder
