@@ -105,3 +105,11 @@ def test_prepared_table_is_written_once_and_reused(spark, small_dir):
     assert again.counts == first.counts == fresh.counts
     assert _rows(fresh.cleaned) == _rows(first.cleaned)
     assert first.folder != again.folder
+
+
+def test_row_count_operator_agrees_with_the_stored_stage_counts(spark, small_dir):
+    from flowsieve.operators import profile
+
+    direct = {r.stage: r.n for r in profile.row_counts(ingested(spark, small_dir)).collect()}
+    stored = {r.stage: r.n for r in captures.row_counts(spark, small_dir).collect()}
+    assert direct == stored
