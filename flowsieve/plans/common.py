@@ -1,5 +1,6 @@
-"""Steps shared by the jobs: where the tables are, ingest, cleaning, rule scoring and the
-prepared split that every model job reads."""
+"""Steps shared by the jobs: where the tables are, ingest, cleaning, rule scoring, and the
+prepared table (cleaned flows with copy counts, split and finite flag) that every
+cleaned-flow, evaluation and model job reads."""
 
 from __future__ import annotations
 
