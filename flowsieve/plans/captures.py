@@ -68,9 +68,7 @@ def ingest_flow_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_capture_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """(source, column, stored_type, target_type, status) for every capture file and column."""
-    files = cap.capture_files(spark, data_dir, LAYOUT.captures)
-    rows = cap.schema_report(files)
-    return spark.createDataFrame(rows, "source string, column string, stored_type string, target_type string, status string")
+    return cap.schema_report_table(spark, cap.capture_files(spark, data_dir, LAYOUT.captures))
 
 
 def clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:

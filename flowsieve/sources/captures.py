@@ -77,9 +77,19 @@ def capture_files(spark: SparkSession, folder: str, pattern: str = "*.parquet")
 
 def files_signature(files: list[CaptureFile]) -> str:
     """A digest of the files' paths, sizes, modification times and schemas: it changes
-    whenever a file is added, removed, rewritten or stored differently."""
-    text = "\n".join(f"{f.path}|{f.length}|{f.modified}|{f.schema.json()}" for f in files)
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()
+    whenever a file is added, removed, rewritten or stored differently.
+
+    Each distinct schema is digested once, and the digest is built incrementally, so its
+    cost per file is a short line, however many files there are.
+    """
+    schema_digests: dict[str, str] = {}
+    h = hashlib.sha1()
+    for f in files:
+        text = f.schema.json()
+        if text not in schema_digests:
+            schema_digests[text] = hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
+        h.update(f"{f.path}|{f.length}|{f.modified}|{schema_digests[text]}\n".encode("utf-8"))
+    return h.hexdigest()
 
 
 def read_capture(spark: SparkSession, path: str) -> DataFrame:
@@ -179,16 +189,20 @@ def _kind_accepts(kind: str, dtype: T.DataType) -> bool:
 
 
 def schema_report(
-    files: list[CaptureFile], expected: tuple[tuple[str, str], ...] = FLOW_FIELDS
+    files: list[CaptureFile],
+    expected: tuple[tuple[str, str], ...] = FLOW_FIELDS,
+    targets_from: list[CaptureFile] | None = None,
 ) -> list[tuple[str, str, str | None, str | None, str]]:
     """(source, column, stored_type, target_type, status) for every file and column.
 
     status is 'ok', 'cast' (numeric, stored type differs from the ingest type), 'missing',
-    'unexpected', or 'incompatible' (wrong kind of type).
+    'unexpected', or 'incompatible' (wrong kind of type). Target types come from
+    ``targets_from`` (default: ``files``).
     """
     expected_kind = {name.lower(): kind for name, kind in expected}
     # Target type: fixed for the harmonised counters, else the widest stored type across files.
     targets: dict[str, str] = {}
+    pool = targets_from if targets_from is not None else files
     for name, kind in expected:
         key = name.lower()
         if key in HARMONIZED_TYPES:
@@ -196,7 +210,7 @@ def schema_report(
             continue
         stored = [
             _type_name(f.schema[resolve(f.schema, name)].dataType)
-            for f in files
+            for f in pool
             if resolve(f.schema, name) is not None
         ]
         if not stored:
@@ -231,6 +245,33 @@ def schema_report(
     return rows
 
 
+def schema_report_table(spark: SparkSession, files: list[CaptureFile], expected=FLOW_FIELDS) -> DataFrame:
+    """``schema_report`` as a DataFrame, built without a row per file and column on the driver.
+
+    A file's statuses depend only on its own schema and the targets across all files, so the
+    report is computed once per distinct schema, and Spark joins it to the list of files (one
+    row per file). The per-schema table is small: distinct schemas times columns.
+    """
+    by_schema: dict[str, CaptureFile] = {}
+    file_rows = []
+    for f in files:
+        key = hashlib.sha1(f.schema.json().encode("utf-8")).hexdigest()[:16]
+        by_schema.setdefault(key, f)
+        file_rows.append((f.source, key))
+    # Files with one schema contribute the same types, so one file per schema gives the targets.
+    representatives = list(by_schema.values())
+    report_rows = [
+        (key, column, stored, target, status)
+        for key, f in by_schema.items()
+        for _, column, stored, target, status in schema_report([f], expected, targets_from=representatives)
+    ]
+    listing = spark.createDataFrame(file_rows, "source string, _schema string")
+    report = spark.createDataFrame(
+        report_rows, "_schema string, column string, stored_type string, target_type string, status string"
+    )
+    return listing.join(report, "_schema").select("source", "column", "stored_type", "target_type", "status")
+
+
 def check_schemas(files: list[CaptureFile], expected=FLOW_FIELDS) -> None:
     """Stop before ingest when a file lacks a column or stores one with the wrong kind of type."""
     problems = [r for r in schema_report(files, expected) if r[4] in ("missing", "incompatible")]

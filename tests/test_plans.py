@@ -113,3 +113,16 @@ def test_row_count_operator_agrees_with_the_stored_stage_counts(spark, small_dir
     direct = {r.stage: r.n for r in profile.row_counts(ingested(spark, small_dir)).collect()}
     stored = {r.stage: r.n for r in captures.row_counts(spark, small_dir).collect()}
     assert direct == stored
+
+
+def test_schema_table_equals_the_per_file_report_when_files_share_schemas(spark, small_dir):
+    import os
+    import shutil
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("flows_day1", "flows_day2"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    shutil.copy(os.path.join(small_dir, "flows_day1.parquet"), os.path.join(folder, "flows_day3.parquet"))
+    files = cap.capture_files(spark, folder)
+    table = {tuple(r) for r in cap.schema_report_table(spark, files).collect()}
+    assert table == set(cap.schema_report(files)) and len(table) == 3 * 52
