@@ -273,11 +273,22 @@ def schema_report_table(spark: SparkSession, files: list[CaptureFile], expected=
 
 
 def check_schemas(files: list[CaptureFile], expected=FLOW_FIELDS) -> None:
-    """Stop before ingest when a file lacks a column or stores one with the wrong kind of type."""
-    problems = [r for r in schema_report(files, expected) if r[4] in ("missing", "incompatible")]
+    """Stop before ingest when a file lacks a column or stores one with the wrong kind of type.
+
+    Each distinct schema is checked once; a problem names the files stored with that schema.
+    """
+    groups: dict[str, list[CaptureFile]] = {}
+    for f in files:
+        groups.setdefault(f.schema.json(), []).append(f)
+    representatives = [members[0] for members in groups.values()]
+    problems = []
+    for members in groups.values():
+        for _, column, stored, _, status in schema_report([members[0]], expected, targets_from=representatives):
+            if status in ("missing", "incompatible"):
+                names = ", ".join(m.source for m in members[:5]) + (" and others" if len(members) > 5 else "")
+                problems.append(f"{column}: {status} (stored {stored}) in {names}")
     if problems:
-        detail = "; ".join(f"{s}.{c}: {st} (stored {t})" for s, c, t, _, st in problems)
-        raise ValueError(f"capture schemas cannot be ingested: {detail}")
+        raise ValueError("capture schemas cannot be ingested: " + "; ".join(problems))
 
 
 def ingest_captures(
