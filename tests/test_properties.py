@@ -42,3 +42,21 @@ def test_matrix_sums_to_rows_and_weighted_recall_is_accuracy(spark, rows):
     assert m.accuracy == pytest.approx(sum(a == p for a, p in rows) / len(rows))
     assert m.weighted_recall == pytest.approx(m.accuracy)
     assert 0.0 <= m.weighted_precision <= 1.0 and 0.0 <= m.weighted_f1 <= 1.0
+
+
+labels = st.lists(st.text(alphabet=st.sampled_from(list("BeNiGnSyUDP \t\u00a0")), max_size=12), min_size=1, max_size=30)
+
+
+@fast
+@given(texts=labels)
+def test_label_normalisation_ignores_case_and_is_idempotent(spark, texts):
+    from flowsieve.functions.labels import attack_label, attack_type
+
+    df = spark.createDataFrame([(t, t.upper(), t.lower()) for t in texts], "raw string, up string, low string")
+    rows = df.select(
+        attack_type("raw").alias("a"), attack_type("up").alias("b"), attack_type("low").alias("c"),
+        attack_type(attack_type("raw")).alias("twice"), attack_label(attack_type("raw")).alias("label"),
+    ).collect()
+    for t, r in zip(texts, rows):
+        assert r.a == r.b == r.c == r.twice == t.strip(" ").lower()
+        assert r.label == (0 if t.strip(" ").lower() == "benign" else 1)
