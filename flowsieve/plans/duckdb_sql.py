@@ -165,6 +165,60 @@ def _quality(source: str) -> str:
 FROM {source}"""
 
 
+_TYPE_NAMES = (
+    ("TINYINT", "tinyint", 1), ("SMALLINT", "smallint", 2), ("INTEGER", "int", 3), ("BIGINT", "bigint", 4),
+    ("FLOAT", "float", 5), ("DOUBLE", "double", 6), ("VARCHAR", "string", None),
+    ("TIMESTAMP", "timestamp_ntz", None), ("TIMESTAMP WITH TIME ZONE", "timestamp", None),
+)
+
+
+def _schema_report() -> str:
+    """Stored and target types and a status per capture file and column, from DuckDB's
+    DESCRIBE, with DuckDB type names mapped to Spark's."""
+    names = " ".join(f"WHEN '{d}' THEN '{sp}'" for d, sp, _ in _TYPE_NAMES)
+    ranks = " ".join(f"WHEN '{d}' THEN {r}" for d, _, r in _TYPE_NAMES if r is not None)
+    by_rank = " ".join(f"WHEN {r} THEN '{sp}'" for _, sp, r in _TYPE_NAMES if r is not None)
+    expected = ", ".join(f"({i}, '{n}', '{k}')" for i, (n, k) in enumerate(FLOW_FIELDS))
+    return f"""WITH described AS (
+  SELECT 'flows_day1' AS source, 1 AS file_order, column_name AS col, column_type AS t FROM (DESCRIBE flows_day1)
+  UNION ALL
+  SELECT 'flows_day2', 2, column_name, column_type FROM (DESCRIBE flows_day2)
+),
+typed AS (
+  SELECT source, file_order, col, lower(col) AS k, CASE t {names} ELSE lower(t) END AS stored,
+         CASE t {ranks} END AS rank
+  FROM described
+),
+expected AS (SELECT * FROM (VALUES {expected}) e(i, name, kind)),
+targets AS (
+  SELECT e.name, e.kind,
+         CASE WHEN e.name = 'fwd_header_length' THEN 'bigint'
+              WHEN e.name = 'fwd_act_data_packets' THEN 'int'
+              WHEN e.kind IN ('int', 'float') AND count(t.stored) > 0 AND count(t.stored) = count(t.rank)
+                THEN CASE max(t.rank) {by_rank} END
+              ELSE arg_min(t.stored, t.file_order) END AS target
+  FROM expected e LEFT JOIN typed t ON t.k = lower(e.name)
+  GROUP BY e.name, e.kind
+),
+present AS (
+  SELECT t.source, t.col AS "column", t.stored AS stored_type, g.target AS target_type,
+         CASE WHEN g.name IS NULL THEN 'unexpected'
+              WHEN (g.kind IN ('int', 'float') AND t.rank IS NULL)
+                OR (g.kind = 'string' AND t.stored <> 'string')
+                OR (g.kind = 'time' AND t.stored NOT IN ('timestamp_ntz', 'timestamp')) THEN 'incompatible'
+              WHEN t.stored = g.target THEN 'ok'
+              WHEN g.kind IN ('int', 'float') THEN 'cast'
+              ELSE 'incompatible' END AS status
+  FROM typed t LEFT JOIN targets g ON lower(g.name) = t.k
+),
+missing AS (
+  SELECT s.source, g.name AS "column", CAST(NULL AS VARCHAR) AS stored_type, g.target AS target_type, 'missing' AS status
+  FROM (SELECT DISTINCT source FROM typed) s CROSS JOIN targets g
+  WHERE NOT EXISTS (SELECT 1 FROM typed t WHERE t.source = s.source AND t.k = lower(g.name))
+)
+SELECT * FROM present UNION ALL SELECT * FROM missing"""
+
+
 CLASS_COUNTS_SQL = CLEANED_FLOWS + "SELECT label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY label"
 
 SQL = {
@@ -270,6 +324,7 @@ FROM scored WHERE {_u('split')} >= 0.8""",
         "SELECT flow_id, label, [" + ", ".join(f"CAST({_q(c)} AS DOUBLE)" for c in FEATURES) + "] AS unscaled_features FROM cleaned"
     ),
     "fit_scaler": CLEANED_FLOWS + _stat_rows("finite"),
+    "validate_capture_schemas": _schema_report(),
     "incremental_clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
     "speedup_efficiency": """WITH runs AS (SELECT DISTINCT * FROM run_log),
 b AS (SELECT *, first_value(seconds) OVER (PARTITION BY experiment ORDER BY fraction, run_id
