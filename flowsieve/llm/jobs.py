@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flowsieve.llm import language_model, simhash
+from flowsieve.llm import language_model, repeated_passages, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +20,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model learnt from nine tenths of them."""
     return language_model.score_corpus(_table(spark, folder, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 50 words or more of an earlier one, and a digest of the rest."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), min_words=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def save_array(folder: str, values: np.ndarray) -> str:
@@ -58,3 +61,28 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def save_sorted(keys: DataFrame, folder: str) -> list[tuple[int, int, str]]:
+    """Save the one bigint column of ``keys`` as sorted files: smallest key, largest key, location."""
+    (name,) = keys.columns
+
+    def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [batch[name].to_numpy() for batch in batches]
+        if parts and len(values := np.concatenate(parts)):
+            yield pd.DataFrame([(values[0], values[-1], save_array(folder, values))])
+
+    ranged = keys.repartitionByRange(name).sortWithinPartitions(name)
+    return [tuple(r) for r in ranged.mapInPandas(save, "low long, high long, file string").collect()]
+
+
+def contained(keys: np.ndarray, files: list[tuple[int, int, str]]) -> np.ndarray:
+    """Which of ``keys`` (int64) the files of ``save_sorted`` hold."""
+    distinct, back = np.unique(keys, return_inverse=True)
+    found = np.zeros(len(distinct), bool)
+    for low, high, file in files:
+        a, b = np.searchsorted(distinct, low), np.searchsorted(distinct, high, "right")
+        if a < b:
+            known = map_array(file, "i8")
+            found[a:b] |= known[np.searchsorted(known, distinct[a:b])] == distinct[a:b]
+    return found[back]
