@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import language_model, repeated_passages, simhash
+from flowsieve.llm import language_model, packing, repeated_passages, simhash, token_rollup
+from flowsieve.llm.tokens import WordTokenizer
+from flowsieve.workspace import run_dir
+
+#: Lower-casing vocabulary of 49 thousand pieces, and the id that ends a document.
+VOCABULARY = "word_bpe_49k"
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +34,22 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats 50 words or more of an earlier one, and a digest of the rest."""
     cleaned = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), min_words=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def _tokenizer(spark: SparkSession, folder: str | None = None) -> WordTokenizer:
+    """The job's tokenizer, from ``folder`` or else the one that TOKENIZER_DIR names."""
+    return WordTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY + ".json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(spark), END_OF_DOCUMENT, longest=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, loaded as one batch of inserts."""
+    counts = token_rollup.count_tokens(_table(spark, folder, "documents"), _tokenizer(spark), VOCABULARY)
+    rollup = token_rollup.TokenRollup(spark, run_dir(spark, "token_rollup"))
+    rollup.commit("documents", token_rollup.inserted(counts))
+    return rollup.totals()
