@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import language_model, packing, repeated_passages, simhash, token_rollup
+from flowsieve.llm import decontamination, language_model, packing, repeated_passages, simhash, token_rollup
 from flowsieve.llm.tokens import WordTokenizer
 from flowsieve.workspace import run_dir
 
@@ -53,3 +53,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     rollup = token_rollup.TokenRollup(spark, run_dir(spark, "token_rollup"))
     rollup.commit("documents", token_rollup.inserted(counts))
     return rollup.totals()
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, exact or edited, with how well and where they match."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
