@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import decontamination, language_model, packing, repeated_passages, simhash, token_rollup
+from flowsieve.llm import decontamination, language_model, line_dedup, line_rules, packing, repeated_passages, simhash, token_rollup
 from flowsieve.llm.tokens import WordTokenizer
 from flowsieve.workspace import run_dir
 
@@ -58,3 +58,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in documents, exact or edited, with how well and where they match."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without runs of three lines or more that occurred before."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), min_lines=3).select("doc_id", "lines_removed", "text")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the line-first quality rules for every document."""
+    return line_rules.judge_documents(_table(spark, folder, "documents")).drop("text")
