@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsieve.llm import decontamination, language_model, line_dedup, line_rules, packing, repeated_passages, simhash, token_rollup
+from flowsieve.llm import (
+    co_training, decontamination, host_trust, language_model, line_dedup, line_rules, packing, repeated_passages, simhash, token_rollup,
+)
 from flowsieve.llm.tokens import WordTokenizer
 from flowsieve.workspace import run_dir
 
@@ -36,20 +38,20 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
-def _tokenizer(spark: SparkSession, folder: str | None = None) -> WordTokenizer:
+def default_tokenizer(spark: SparkSession, folder: str | None = None) -> WordTokenizer:
     """The job's tokenizer, from ``folder`` or else the one that TOKENIZER_DIR names."""
     return WordTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY + ".json"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer(spark), END_OF_DOCUMENT, longest=2048)
+    packed = packing.pack_documents(_table(spark, folder, "documents"), default_tokenizer(spark), END_OF_DOCUMENT, longest=2048)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer version, loaded as one batch of inserts."""
-    counts = token_rollup.count_tokens(_table(spark, folder, "documents"), _tokenizer(spark), VOCABULARY)
+    counts = token_rollup.count_tokens(_table(spark, folder, "documents"), default_tokenizer(spark), VOCABULARY)
     rollup = token_rollup.TokenRollup(spark, run_dir(spark, "token_rollup"))
     rollup.commit("documents", token_rollup.inserted(counts))
     return rollup.totals()
@@ -68,3 +70,17 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the line-first quality rules for every document."""
     return line_rules.judge_documents(_table(spark, folder, "documents")).drop("text")
+
+
+#: The crawl's standing rules on hosts and paths.
+URL_RULES = ["allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/"]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl every page's url: by rule, or by the trust that reaches its host."""
+    return host_trust.judge_urls(_table(spark, folder, "pages"), [host_trust.Rule.parse(r) for r in URL_RULES])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, from its text and its metadata."""
+    return co_training.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -8,6 +8,9 @@ its characters is rejected. All of it is DataFrame functions on single rows: no
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +21,14 @@ MAX_REPEATED_PERCENT = 30
 MIN_KEPT_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 _SPACES = "\t\n\x0b\f\r"
-#: Standard notices, in lower case.
+#: What may end a line of prose.
+LINE_ENDS = ".!?:;…\"'”»)]"
+#: Phrases of standard notices, in lower case, looked for in lines of up to so many characters.
 NOTICES = (
-    "all rights reserved|privacy policy|terms of (use|service)|cookies|javascript|lorem ipsum|sign in|log in|subscribe"
-    "|licensed under|permission is hereby granted|click here"
+    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookies", "javascript", "lorem ipsum",
+    "sign in", "log in", "subscribe", "licensed under", "permission is hereby granted", "click here",
 )
+NOTICE_LENGTH = 200
 
 
 def _words(text: Column) -> Column:
@@ -34,15 +40,14 @@ def _symbols(text: Column) -> Column:
     return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line is prose; blank lines pass."""
-    bare = F.rtrim(line)
-    return (F.trim(line) == "") | (
-        bare.rlike("[.!?:;…\"'”»)]$")
+def line_passes(bare: Column) -> Column:
+    """Whether a line without spaces at its end is prose; blank lines pass."""
+    return (bare == "") | (
+        F.substring(bare, -1, 1).isin(*LINE_ENDS)
         & (F.length(bare) - F.length(F.translate(bare, "|", "")) < 3)
         & (_symbols(bare) * 20 <= F.length(bare))
         & ((bare != F.upper(bare)) | (F.length(bare) < 20))
-        & ~F.lower(bare).rlike(NOTICES)
+        & ((F.length(bare) > NOTICE_LENGTH) | ~reduce(or_, [F.contains(F.lower(bare), F.lit(n)) for n in NOTICES]))
     )
 
 
@@ -54,7 +59,10 @@ def _repeated_words(counted: DataFrame) -> DataFrame:
     """
     hashes = F.when(
         F.col("n_words") >= WINDOW,
-        F.transform(F.sequence(F.lit(1), F.size("word_hashes") - WINDOW + 1), lambda i: F.xxhash64(F.slice("word_hashes", i, WINDOW))),
+        F.transform(
+            F.slice("word_hashes", F.lit(1), F.size("word_hashes") - WINDOW + 1),
+            lambda _, i: F.xxhash64(*[F.get("word_hashes", i + k) for k in range(WINDOW)]),
+        ),
     )
     windows = counted.withColumn("word_hashes", F.transform("words", lambda w: F.xxhash64(w))).withColumn("windows", hashes)
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
@@ -84,7 +92,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "text", "words", "lines", with_words.alias("full_lines"), F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", " " + _SPACES, "")).cast("long").alias("word_chars"), _symbols(F.col("text")).cast("long").alias("n_symbols"),
     ).withColumn("n_dup_lines", (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"))
-    judged = _repeated_words(counted).withColumn("passed", F.array_join(F.filter("lines", line_passes), "\n"))
+    judged = _repeated_words(counted).withColumn("passed", F.array_join(F.filter(F.transform("lines", F.rtrim), line_passes), "\n"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     share = F.when(F.length("text") > 0, F.length("passed") / F.length("text")).otherwise(0.0)
     return judged.withColumns({"base_failed": failed, "kept_share": share}).select(
