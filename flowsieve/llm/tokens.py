@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from string import punctuation
+from struct import pack
 
-import numpy as np
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,6 +20,7 @@ CACHED_WORDS = 1_000_000
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Letters of Western Europe, then ASCII punctuation: the vocabulary splits such words just there.
 _PLAIN_WORD = re.compile(rf"([{_LETTERS}]*)([!-/:-@\[-`{{-~]*)")
+_PUNCTUATION = punctuation.encode()
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
 
@@ -29,32 +31,46 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+class _Parts(dict):
+    """Ids of letters or punctuation that the vocabulary doesn't split further, lower-case UTF-8."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+
+    def __missing__(self, part: bytes) -> bytes:
+        letters = part.decode("latin-1").translate(_byte_letters())
+        ids = self[part] = _as_bytes([t.id for t in self.tokenize(letters)]) if part else b""
+        return ids
+
+
 class _Words(dict):
     """Ids of words as little-endian unsigned 32-bit numbers, worked out on first use."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.parts: dict[str, bytes] = {}
+        self.parts = _Parts(self.tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
+        if len(self.parts) >= CACHED_WORDS:
             self.parts.clear()
-        text = word.decode("utf-8", "replace")
-        plain = _PLAIN_WORD.fullmatch(text)
-        if plain:
-            ids = b"".join(self._part(part.lower()) for part in plain.groups() if part)
+        letters = word.rstrip(_PUNCTUATION)
+        if letters.isalpha():
+            ids = self.parts[letters.lower()] + self.parts[word[len(letters) :]]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            text = word.decode("utf-8", "replace")
+            if plain := _PLAIN_WORD.fullmatch(text):
+                ids = self.parts[plain[1].lower().encode()] + self.parts[plain[2].encode()]
+            else:
+                ids = _as_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[word] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        if part not in self.parts:
-            letters = part.encode().decode("latin-1").translate(_byte_letters())
-            self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-        return self.parts[part]
-
 
 @lru_cache(maxsize=2)
 def _words(definition: str) -> _Words:
