@@ -91,10 +91,12 @@ def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _lengthen_hot_prefixes(stretches: DataFrame, min_words: int, group_size: int) -> DataFrame:
     """Where a prefix has more than ``group_size`` different stretches, cut them into single windows."""
-    hot = (
-        stretches.select("prefix", F.xxhash64("stretch").alias("h")).distinct().groupBy("prefix").count()
+    hot = checkpointed(
+        stretches.select("prefix", "stretch_hash").distinct().groupBy("prefix").count()
         .where(F.col("count") > group_size).select("prefix")
     )
+    if hot.isEmpty():
+        return stretches
     words = F.split(F.col("stretch").cast("string"), " ")
     single = F.posexplode(
         F.transform(F.sequence(F.lit(1), F.size("words") - min_words + 1), lambda i: F.array_join(F.slice("words", i, min_words), " "))
@@ -102,6 +104,7 @@ def _lengthen_hot_prefixes(stretches: DataFrame, min_words: int, group_size: int
     windows = (
         stretches.join(hot, "prefix", "left_semi").withColumn("words", words).select("doc_id", "text_hash", "start", single)
         .select("doc_id", "text_hash", F.expr("start + pos").alias("start"), F.xxhash64("col").alias("prefix"), F.encode("col", "utf-8").alias("stretch"))
+        .withColumn("stretch_hash", F.xxhash64("stretch"))
     )
     return stretches.join(hot, "prefix", "left_anti").select(windows.columns).unionByName(windows)
 
@@ -140,8 +143,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, group_size: i
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     whole = rows.where("doc_id is not null and text is not null")
-    found = stored(_stretches(whole, min_words), "stretches")
-    found = _lengthen_hot_prefixes(found, min_words, group_size).withColumn("stretch_hash", F.xxhash64("stretch"))
+    found = stored(_stretches(whole, min_words).withColumn("stretch_hash", F.xxhash64("stretch")), "stretches")
+    found = _lengthen_hot_prefixes(found, min_words, group_size)
     distinct = found.groupBy("prefix", "stretch_hash", "stretch").agg(F.min("doc_id").alias("holder"))
     groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), found.count() // group_size + 1)
 
