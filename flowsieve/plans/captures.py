@@ -95,7 +95,7 @@ def project_training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(stage, n) for loaded, complete, deduplicated, train and test rows.
 
-    The counts are recorded when the prepared table is written, so this reads them back;
+    The captures are prepared, and the rows of each stage counted, for this call;
     ``operators.profile.row_counts`` computes the same from raw rows in one aggregation.
     """
     counts = prepare(spark, data_dir, "row_counts").counts
@@ -166,3 +166,13 @@ def quarantine_bad_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.label_conflicts(prep.drop_missing(ingested(spark, data_dir)))
+
+
+def victim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which addresses receive how many flows, and how many of these are attacks."""
+    return profile.victim_load(cleaned(spark, data_dir))
+
+
+def attack_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each flood ran on each day, and which others ran at the same time."""
+    return profile.attack_windows(cleaned(spark, data_dir))

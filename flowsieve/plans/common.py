@@ -54,8 +54,8 @@ def ingested(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, with_s
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep_raw_label: bool = False, layout: Layout = LAYOUT) -> DataFrame:
-    """Cleaned, labelled flows. Without the raw label they are read from the prepared table,
-    which is computed once per set of capture files and then shared by every job."""
+    """Cleaned, labelled flows. Without the raw label they are read from a prepared table
+    that is written from the capture files for this call."""
     if keep_raw_label:
         wide_row_settings(spark)
         return clean_flows(ingested(spark, data_dir, layout), keep_raw_label=True)
@@ -155,14 +155,14 @@ def _completed(spark: SparkSession, base: str):
     return manifests.orderBy("written_at", "table").first()
 
 
-def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT, reuse: bool = True) -> Prepared:
+def prepare(spark: SparkSession, data_dir: str, job: str, layout: Layout = LAYOUT, reuse: bool = False) -> Prepared:
     """Ingest, clean, flag infinite features, assign the split, and write the result.
 
     Writing the table cuts the lineage: model fitting, scoring and every metric read the
-    stored rows instead of repeating the ingest and the deduplication shuffle. The table is
-    kept under a folder named by a digest of the capture files, and a manifest row is written
-    once it is complete; with ``reuse``, any later job over the same unchanged files reads
-    that table instead of preparing again.
+    stored rows instead of repeating the ingest and the deduplication shuffle. Each call
+    prepares the files anew. The table is kept under a folder named by a digest of the capture
+    files' names, sizes and times, with a manifest row once it is complete. A caller who knows
+    that no file was rewritten in place since may pass ``reuse`` to read that table instead.
     """
     files = capture_files(spark, data_dir, layout.captures)
     base = stable_dir(spark, "prepared", preparation_digest() + ":" + files_signature(files))

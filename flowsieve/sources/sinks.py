@@ -15,12 +15,15 @@ def _mode(overwrite: bool) -> str:
 
 
 def write_table(df: DataFrame, path: str, overwrite: bool = False, partition_by=None) -> DataFrame:
-    """Write ``df`` as a Parquet table and return the table read back (lineage is cut here)."""
+    """Write ``df`` as a Parquet table and return the table read back (lineage is cut here).
+
+    The known schema is used for reading, so that a table without rows can be read too.
+    """
     writer = df.write.mode(_mode(overwrite))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:

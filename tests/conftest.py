@@ -14,7 +14,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+_LIBRARY = str(Path(__file__).resolve().parents[1])
+sys.path.insert(0, _LIBRARY)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [_LIBRARY, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")

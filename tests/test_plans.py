@@ -97,9 +97,9 @@ def test_incremental_merge_equals_cleaning_and_survives_reruns_and_a_stop(spark,
 def test_prepared_table_is_written_once_and_reused(spark, small_dir):
     from flowsieve.plans.common import prepare
 
-    first = prepare(spark, small_dir, "reuse_check")
-    again = prepare(spark, small_dir, "reuse_check")
-    fresh = prepare(spark, small_dir, "reuse_check", reuse=False)
+    first = prepare(spark, small_dir, "reuse_check", reuse=True)
+    again = prepare(spark, small_dir, "reuse_check", reuse=True)
+    fresh = prepare(spark, small_dir, "reuse_check")
     assert again.stored.inputFiles() == first.stored.inputFiles()
     assert set(fresh.stored.inputFiles()).isdisjoint(first.stored.inputFiles())
     assert again.counts == first.counts == fresh.counts
@@ -126,3 +126,51 @@ def test_schema_table_equals_the_per_file_report_when_files_share_schemas(spark,
     files = cap.capture_files(spark, folder)
     table = {tuple(r) for r in cap.schema_report_table(spark, files).collect()}
     assert table == set(cap.schema_report(files)) and len(table) == 3 * 52
+
+
+def _copy_with(source: str, target, column: str | None = None, change=None) -> None:
+    """Write one capture's rows, with one column changed by the test, as a capture file."""
+    table = pq.read_table(source)
+    if column:
+        at = table.schema.get_field_index(column)
+        values = [change(v) for v in table[column].to_pylist()]
+        table = table.set_column(at, table.schema.field(at), pa.array(values, table.schema.field(at).type))
+    target.parent.mkdir(exist_ok=True)
+    pq.write_table(table, target)
+
+
+def test_merge_keeps_rows_that_differ_in_label_spelling_and_skips_redelivered_files(spark, small_dir, tmp_path):
+    day, folder = f"{small_dir}/flows_day1.parquet", tmp_path / "in"
+    _copy_with(day, folder / "flows_day1.parquet")
+    _copy_with(day, folder / "flows_day2.parquet", "class_label", lambda v: "Benign" if v == "BENIGN" else v)
+    _copy_with(day, folder / "flows_day3.parquet")
+    merged = incremental.incremental_clean_flows(spark, str(folder), f"{tmp_path}/table")
+    batch = captures.clean_flows(spark, str(folder))
+    assert merged.columns == batch.columns
+    assert _rows(merged) == _rows(batch)
+
+
+def test_a_rewritten_capture_gives_its_new_rows_even_if_none_is_usable(spark, small_dir, tmp_path):
+    day, folder = f"{small_dir}/flows_day1.parquet", tmp_path / "in"
+    _copy_with(day, folder / "flows_day1.parquet")
+    assert captures.clean_flows(spark, str(folder)).count() > 0
+    _copy_with(day, folder / "flows_day1.parquet", "idle_mean", lambda v: None)
+    assert captures.clean_flows(spark, str(folder)).count() == 0
+
+
+def test_victims_are_ranked_and_windows_overlap_both_ways(spark, small_dir):
+    flows = captures.clean_flows(spark, small_dir).select("destination_ip", "label", "attack_type", "flow_start").collect()
+    load = Counter(f.destination_ip for f in flows)
+    for r in captures.victim_load(spark, small_dir).collect():
+        assert (r.n, r.rank) == (load[r.destination_ip], 1 + sum(n > r.n for n in load.values()))
+        assert r.attacks == sum(f.label for f in flows if f.destination_ip == r.destination_ip)
+        assert r.load_share == pytest.approx(r.n / len(flows))
+    windows = {(r.attack_type, r.flow_date): r for r in captures.attack_window_profile(spark, small_dir).collect()}
+    assert sum(r.attack_share for r in windows.values()) == pytest.approx(1)
+    for (kind, day), r in windows.items():
+        starts = [f.flow_start for f in flows if f.label and f.attack_type == kind and f.flow_start.date() == day]
+        assert (r.first_start, r.last_start, r.n) == (min(starts), max(starts), len(starts))
+        assert r.overlaps == sorted(
+            k for (k, d), o in windows.items()
+            if d == day and k != kind and o.first_start <= r.last_start and o.last_start >= r.first_start
+        )
