@@ -10,30 +10,38 @@ Training uses samples of bounded size; scoring reads every whole text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, HashingTF, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.storage import checkpointed, stored
 
-_PUNCTUATION = ".,;:!?()[]\"'«»\t\n\r"
+_BETWEEN_WORDS = r"""[\s.,;:!?()\[\]"'«»]+"""
 _MEASURES = ["symbol_share", "bar_share", "shout_share", "variety"]
+#: The training rows are few and each step of a fit visits all partitions.
+_TRAINING_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_labelled`` and ``max_pool`` bound the documents that training sees, ``vocabulary`` the words."""
+    """``max_labelled`` and ``max_pool`` bound the documents that training sees.
+
+    ``telling_words`` is how many words the text classifier looks at: those that say most about the labels.
+    A label that one classifier gave the other counts ``borrowed_weight`` of a real one.
+    """
 
     max_labelled: int = 12_000
     max_pool: int = 12_000
-    vocabulary: int = 5_000
+    telling_words: int = 1_000
     rounds: int = 2
     sure: float = 0.97
+    borrowed_weight: float = 0.2
     threshold: float = 0.5
 
 
@@ -41,19 +49,21 @@ def _views(docs: DataFrame) -> DataFrame:
     """What the two classifiers see, from whole texts; nulls count as empty or as a value of their own."""
     text = F.coalesce(F.col("text"), F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
-    words = F.array_remove(F.split(F.translate(F.lower(text), _PUNCTUATION, " " * len(_PUNCTUATION)), " "), "")
 
-    def share(characters: str):
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
+    def number_of(characters: str):
+        return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
-    return docs.withColumns({
-        "words": words, "symbol_share": share("#*$%&<>@^~"), "bar_share": share("|"), "shout_share": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ!"),
+    seen = docs.withColumns({
+        "distinct_words": F.split(F.lower(text), _BETWEEN_WORDS),
+        "symbol_share": number_of("#*$%&<>@^~") / size, "bar_share": number_of("|") / size, "shout_share": number_of("A-Z!") / size,
         "page_source": F.coalesce(F.col("source"), F.lit("?")), "page_lang": F.coalesce(F.col("lang"), F.lit("?")),
         "page_size": F.log1p(F.greatest(F.coalesce("n_chars", F.length(text)), F.lit(0)).cast("double")),
-        "line_size": F.log1p(size / (size - F.length(F.translate(text, "\n", "")) + 1)),
-    }).withColumn("distinct_words", F.array_distinct("words")).withColumn(
-        "variety", F.size("distinct_words") / F.greatest(F.size("words"), F.lit(1))
-    )
+        "line_size": F.log1p(size / (number_of(r"\n") + 1)),
+    }).withColumn("words", F.size("distinct_words")).withColumn("distinct_words", F.array_distinct("distinct_words"))
+    seen = seen.withColumn("variety", F.size("distinct_words") / F.col("words"))
+    words = HashingTF(inputCol="distinct_words", outputCol="held_words", numFeatures=1 << 15, binary=True)
+    page = FeatureHasher(inputCols=["page_source", "page_lang", "page_size", "line_size"], outputCol="page_features", numFeatures=4096)
+    return page.transform(words.transform(seen))
 
 
 def _sample(rows: DataFrame, most: int) -> DataFrame:
@@ -64,22 +74,22 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
 
 @dataclass
 class CoTrained:
-    features: PipelineModel
-    text: PipelineModel
-    page: PipelineModel
+    words: PipelineModel
+    text: LogisticRegressionModel
+    page: LogisticRegressionModel
     combined: PipelineModel
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``text_probability``, ``page_probability`` and ``probability`` that a document is good."""
-        both = self.page.transform(self.text.transform(self.features.transform(_views(docs))))
+        both = self.page.transform(self.text.transform(self.words.transform(_views(docs))))
         chances = [F.get(vector_to_array(c), F.lit(1)).alias(c) for c in ("text_probability", "page_probability", "probability")]
         return self.combined.transform(both).select("doc_id", *chances)
 
 
 def _classifier(view: str) -> LogisticRegression:
     return LogisticRegression(
-        featuresCol=f"{view}_features", labelCol="good", rawPredictionCol=f"{view}_raw", probabilityCol=f"{view}_probability",
-        predictionCol=f"{view}_prediction", regParam=0.001, maxIter=25,
+        featuresCol=f"{view}_features", labelCol="good", weightCol="weight", rawPredictionCol=f"{view}_raw",
+        probabilityCol=f"{view}_probability", predictionCol=f"{view}_prediction", regParam=0.01, maxIter=25,
     )
 
 
@@ -92,32 +102,39 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> CoTrained:
     sampled = _sample(known, settings.max_labelled).select("doc_id", good)
     pool = _sample(docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti"), settings.max_pool)
     wanted = sampled.unionByName(pool.withColumn("good", F.lit(None).cast("double")))
-    rows = stored(_views(docs.join(F.broadcast(wanted), "doc_id")), "co_training")  # bounded by the settings
-    features = Pipeline(stages=[
-        CountVectorizer(inputCol="distinct_words", outputCol="held_words", binary=True, vocabSize=settings.vocabulary, minDF=5.0),
-        VectorAssembler(inputCols=["held_words", *_MEASURES], outputCol="text_features"),
-        FeatureHasher(inputCols=["page_source", "page_lang", "page_size", "line_size"], outputCol="page_features", numFeatures=4096),
-    ]).fit(rows)
-    seen = stored(features.transform(rows).select("doc_id", "good", "text_features", "page_features"), "co_training")
+    views = _views(docs.join(F.broadcast(wanted), "doc_id"))  # bounded by the settings
+    rows = stored(views.select("doc_id", "good", "held_words", *_MEASURES, "page_features").repartition(_TRAINING_PARTITIONS), "co_training")
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("kept back")), F.lit(4)) == 0
-    labelled, unlabelled = seen.where(F.col("good").isNotNull()), seen.where("good is null").drop("good")
-    taught = {"text": labelled.where(~kept_back), "page": labelled.where(~kept_back)}
-    models = {}
-    for turn in range(settings.rounds + 1):
-        models = {view: Pipeline(stages=[_classifier(view)]).fit(rows) for view, rows in taught.items()}
-        if turn == settings.rounds:
-            break
-        for teacher, learner in (("text", "page"), ("page", "text")):
-            chance = F.get(vector_to_array(f"{teacher}_probability"), F.lit(1))
-            sure = models[teacher].transform(unlabelled).withColumn("chance", chance).where(
-                (F.col("chance") >= settings.sure) | (F.col("chance") <= 1 - settings.sure)
-            )
-            taught[learner] = labelled.where(~kept_back).unionByName(sure.select(seen.columns[0], F.round("chance").alias("good"), *seen.columns[2:]))
+    telling = UnivariateFeatureSelector(featuresCol="held_words", labelCol="good", outputCol="telling_words", selectionMode="numTopFeatures")
+    telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(settings.telling_words)
+    words = Pipeline(stages=[
+        telling, VectorAssembler(inputCols=["telling_words", *_MEASURES], outputCol="text_features"),
+    ]).fit(rows.where(F.col("good").isNotNull() & ~kept_back))
+    seen = words.transform(rows).select("doc_id", "good", F.lit(1.0).alias("weight"), "text_features", "page_features")
+    labelled, unlabelled = seen.where("good is not null"), seen.where("good is null")
+    taught = {view: labelled.where(~kept_back) for view in ("text", "page")}
+
+    def learn(view: str):
+        return _classifier(view).fit(taught[view])
+
+    def sure_labels(teacher) -> DataFrame:
+        chance = F.get(vector_to_array(teacher.getProbabilityCol()), F.lit(1))
+        judged = teacher.transform(unlabelled).withColumns({"good": F.round(chance), "weight": F.lit(settings.borrowed_weight)})
+        return judged.where((chance >= settings.sure) | (chance <= 1 - settings.sure)).select(seen.columns)
+
+    with ThreadPoolExecutor(2) as both:
+        text, page = both.map(learn, ("text", "page"))
+        for _ in range(settings.rounds):
+            taught = {
+                "text": labelled.where(~kept_back).unionByName(sure_labels(page)),
+                "page": labelled.where(~kept_back).unionByName(sure_labels(text)),
+            }
+            text, page = both.map(learn, ("text", "page"))
     combined = Pipeline(stages=[
         VectorAssembler(inputCols=["text_raw", "page_raw"], outputCol="views"),
         LogisticRegression(featuresCol="views", labelCol="good", probabilityCol="probability", regParam=0.001),
-    ]).fit(models["page"].transform(models["text"].transform(labelled.where(kept_back))))
-    return CoTrained(features, models["text"], models["page"], combined)
+    ]).fit(page.transform(text.transform(labelled.where(kept_back))))
+    return CoTrained(words, text, page, combined)
 
 
 def classify(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
