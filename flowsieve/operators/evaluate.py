@@ -14,6 +14,8 @@ that is never predicted (or never actual) still counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,14 +281,20 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: t
 
 
 def approx_roc_auc(scored: DataFrame, label: str = "label", score: str = "score", bins: int = 1000) -> DataFrame:
-    """(auc, n): area under the ROC curve from at most ``bins`` equal-frequency score bins.
+    """(auc, n): area under the ROC curve from at most ``bins`` score bins.
 
-    Pairs within one bin count one half, so the error is at most the share of pairs that
-    fall in a common bin. The bin edges come from one approximate-quantile pass; the
-    aggregated table has at most ``bins`` rows.
+    Pairs within one bin count one half, so the error is at most half the largest share of a
+    class that shares a bin without being tied. The bins are cut at quantiles of each class,
+    rare or not, and every cut is a bin of its own, which keeps heavily tied scores apart from
+    their neighbours. The quantiles take one pass, the aggregated table has at most ``bins`` rows.
     """
     s = scored.select(F.col(score).cast("double").alias("score"), (F.col(label) == 1).cast("long").alias("_pos"))
-    cuts = sorted(set(s.approxQuantile("score", [i / bins for i in range(1, bins)], 1.0 / (10 * bins))))
+    per_class = (bins - 1) // 4
+    shares = [i / (per_class + 1) for i in range(1, per_class + 1)]
+    finite = s.where(~F.isnan("score") & (F.abs("score") < _INF))
+    quantiles = finite.groupBy("_pos").agg(F.percentile_approx("score", shares, 10 * bins).alias("cuts")).collect()
+    edges = {c for r in quantiles for c in r.cuts or ()}
+    cuts = sorted(edges | {math.nextafter(c, _INF) for c in edges} - {_INF})
     binned = Bucketizer(splits=[-_INF, *cuts, _INF], inputCol="score", outputCol="_bin", handleInvalid="keep").transform(s)
     counts = binned.groupBy(F.col("_bin").alias("score")).agg(F.sum("_pos").alias("pos"), F.sum(1 - F.col("_pos")).alias("neg"))
     w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from flowsieve.operators.evaluate import approx_roc_auc, roc_auc
 from flowsieve.plans import evaluation
 from flowsieve.plans.common import cleaned
 from flowsieve.operators.prepare import finite_flows
@@ -53,3 +54,18 @@ def test_binned_auc_is_close_to_the_exact_pairwise_auc(spark, small_dir):
     got = evaluation.approx_roc_auc(spark, small_dir).first()
     assert got.n == len(rows)
     assert math.isclose(got.auc, exact, abs_tol=0.005)
+
+
+def test_binned_auc_holds_for_a_rare_class_beside_a_heavily_tied_score(spark):
+    rare = [(0, 0.5 + i * 1e-6) for i in range(1, 21)]
+    tied = [(1, 0.5)] * 10_000
+    spread = [(1, i / 9_980) for i in range(9_980)]
+    scored = spark.createDataFrame(rare + tied + spread, "label int, score double")
+    got = approx_roc_auc(scored).first()
+    assert got.n == 20_000
+    assert math.isclose(got.auc, roc_auc(scored).first().auc, abs_tol=0.005)
+
+
+def test_binned_auc_of_one_class_is_null(spark):
+    got = approx_roc_auc(spark.createDataFrame([(1, 0.5), (1, float("inf"))], "label int, score double")).first()
+    assert got.auc is None and got.n == 2
