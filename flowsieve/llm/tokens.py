@@ -42,7 +42,7 @@ class _Parts(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, part: bytes) -> bytes:
-        letters = part.decode("latin-1").translate(_byte_letters())
+        letters = part.decode() if part.isascii() else part.decode("latin-1").translate(_byte_letters())
         ids = self[part] = _as_bytes([t.id for t in self.tokenize(letters)]) if part else b""
         return ids
 
@@ -53,6 +53,12 @@ class _Words(dict):
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.parts = _Parts(self.tokenizer)
+        self.whole = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def split(self, text: bytes) -> list[bytes]:
+        """Words in lower-case ASCII, so that fewer differ. Special tokens count only as written, so texts with one stay as they are."""
+        lower = text.lower()
+        return (text if any(token in lower for token in self.whole) else lower).split()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -91,4 +97,5 @@ class WordTokenizer:
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text, four bytes each; none for a null text."""
-        return b"".join(map(_words(self.definition.value).__getitem__, (text or b"").split()))
+        words = _words(self.definition.value)
+        return b"".join(map(words.__getitem__, words.split(text or b"")))
