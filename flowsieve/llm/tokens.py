@@ -8,7 +8,9 @@ has met, which is many times faster than tokenizing every text anew.
 from __future__ import annotations
 
 import re
+from codecs import charmap_decode
 from functools import lru_cache
+from itertools import count
 from string import punctuation
 from struct import pack
 
@@ -25,10 +27,10 @@ _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 
 
 @lru_cache(maxsize=1)
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> str:
     """Byte-level vocabularies write each byte as one letter: printable ones as they are, the rest from 256 on."""
-    rest = [b for b in range(256) if b not in _PRINTABLE]
-    return {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(rest)}
+    others = count(256)
+    return "".join(chr(b if b in _PRINTABLE else next(others)) for b in range(256))
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -42,7 +44,7 @@ class _Parts(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, part: bytes) -> bytes:
-        letters = part.decode() if part.isascii() else part.decode("latin-1").translate(_byte_letters())
+        letters, _ = charmap_decode(part, "strict", _byte_letters())
         ids = self[part] = _as_bytes([t.id for t in self.tokenize(letters)]) if part else b""
         return ids
 
