@@ -106,7 +106,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw label texts of all capture files (only the label column is read)."""
     files = cap.capture_files(spark, data_dir, LAYOUT.captures)
-    labels = cap.union_by_name([spark.read.parquet(f.path).select(RAW_LABEL) for f in files])
+    labels = cap.union_by_name([df.select(RAW_LABEL) for df in cap.read_capture_groups(spark, files)])
     return profile.distinct_labels(labels)
 
 

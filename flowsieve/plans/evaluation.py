@@ -80,15 +80,19 @@ def probability_string(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_probability(spark, data_dir).select("flow_id", probability_string_of("probability").alias("probability_str"))
 
 
-def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-side label, prediction and probability text written as a CSV folder and read back."""
+def export_predictions_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Test-side label, prediction and probability text written as a CSV folder and read back.
+
+    The CSV folder is ``predictions.csv`` in ``output``, or in a new folder of this run. It must
+    not exist yet: earlier exports are never replaced.
+    """
     test = assign_split(_with_probability(spark, data_dir)).where(F.col(SPLIT) == "test")
     out = test.select(
         LABEL, F.col("prediction").cast("double").alias("prediction"),
         probability_string_of("probability").alias("probability_str"),
     )
-    path = run_dir(spark, "export_predictions_csv") + "/predictions.csv"
-    write_csv(out, path, overwrite=True)
+    path = (output or run_dir(spark, "export_predictions_csv")) + "/predictions.csv"
+    write_csv(out, path)
     return read_csv_text(spark, path, "label int, prediction double, probability_str string")
 
 

@@ -86,24 +86,27 @@ def score_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detect_attacks_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_attacks_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: prepare, fit a 5-tree forest, score the test side, report four metrics.
 
     Along the way it records the row counts per stage, writes the test predictions as CSV
-    (label, prediction, probability_str) and saves the fitted model, all under one run folder.
+    (label, prediction, probability_str) and saves the fitted model: ``row_counts``,
+    ``predictions_csv`` and ``model`` in ``output``, or in a new folder of this run. Earlier
+    results are never replaced, so ``output`` must not hold any.
     """
     prepared = prepare(spark, data_dir, "detect_attacks_forest")
+    folder = output or prepared.folder
     model = _fit_forest(prepared, num_trees=5)
-    save_model(model, prepared.folder + "/model", overwrite=True)
+    save_model(model, folder + "/model")
     scored = write_table(
         mdl.score(model, prepared.test).select(
             LABEL, F.col("prediction").cast("double").alias("prediction"), "probability"
         ).withColumn("probability_str", probability_string("probability")).drop("probability"),
         prepared.folder + "/test_predictions",
     )
-    write_csv(scored, prepared.folder + "/predictions_csv", overwrite=True)
+    write_csv(scored, folder + "/predictions_csv")
     spark.createDataFrame(list(prepared.counts.items()), "stage string, n bigint").write.parquet(
-        prepared.folder + "/row_counts"
+        folder + "/row_counts"
     )
     return ev.metrics_summary(scored, digits=None)
 
