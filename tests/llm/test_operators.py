@@ -143,6 +143,13 @@ def test_packing_returns_every_id_once_and_pads_nothing(spark, texts):
         assert np.frombuffer(joined, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_ids_of_odd_words_are_those_of_the_plain_tokenizer(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ["<|ENDOFTEXT|> Hi", "a<|endoftext|> B", "ÉÉ It'S İx K x1Y", "\x1fA\x85b C\x00", "Don't WE'LL A__b ...", "  "]:
+        ids = np.frombuffer(default_tokenizer(spark).encode(text.encode()), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_totals_follow_signed_changes_and_count_a_batch_once(spark, tmp_path):
     kind = "source string, lang string, tokenizer string, tokens long"
     first = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, "en", "v1", 1)], kind)
