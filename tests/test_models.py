@@ -64,7 +64,7 @@ def test_importances_form_a_distribution_and_constants_get_none(spark, small_dir
 
 def test_reloaded_model_scores_the_test_side_identically(spark, small_dir):
     cells = training.save_load_model(spark, small_dir).collect()
-    assert sum(r.n for r in cells) > 0
+    assert sum(r.n for r in cells) == prepare(spark, small_dir, "test").test.count() > 0
 
 
 def test_main_job_reports_four_sane_metrics(spark, small_dir):
