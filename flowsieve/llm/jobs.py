@@ -63,8 +63,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without runs of three lines or more that occurred before."""
-    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), min_lines=3).select("doc_id", "lines_removed", "text")
+    """Every document without runs of three lines, or of 50 words on fewer lines, that occurred before."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), min_lines=3, min_words=50).select("doc_id", "lines_removed", "text")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Removing runs of lines that occurred before, found by winnowing line hashes.
 
-Of every ``min_lines`` lines in a row the smallest line hash is selected as a fingerprint, so any
-run that long shares one with its copies. Runs whose fingerprint occurs in one place only are
-dropped at once. The others are joined with the first place that holds the same lines, and a
-match extends to both sides for as long as the neighbouring runs match too.
+A run is a set number of lines, or fewer that hold many words, so that long paragraphs count by
+themselves. Of every run the smallest line hash is selected as a fingerprint, which it shares with its
+copies. Runs whose fingerprint occurs in one place only are dropped at once. The others are joined
+with the first place that holds the same lines. Longer repeats are covered by runs that overlap.
 
 All of it is DataFrame functions. Copies of a run meet in a minimum that is taken before the
 shuffle, so a run that half of the documents hold costs no more than another.
@@ -21,22 +21,40 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n", -1), lambda line: F.trim(line) != "")
 
 
-def _without(lines: Column, starts: Column, length: int) -> Column:
-    """``lines`` without the runs of ``length`` that begin at the sorted ``starts``, as slices between them."""
-    ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda s: s + length))
-    next_starts = F.concat(starts, F.array(F.size(lines)))
-    return F.flatten(F.zip_with(ends, next_starts, lambda a, b: F.slice(lines, a + 1, F.greatest(b - a, F.lit(0)))))
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the sorted places ``gone``, as slices between them."""
+    begins = F.concat(F.array(F.lit(0)), F.transform(gone, lambda i: i + 1))
+    ends = F.concat(gone, F.array(F.size(lines)))
+    return F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
-    """doc_id, text_hash and the sorted ``starts`` of all runs of ``min_lines`` lines that occur earlier."""
-    hashes = F.transform(_lines(F.col("text")), lambda line: F.xxhash64(F.trim(line)))
+def _runs(length: int, min_lines: int, min_words: int) -> Column:
+    """``start`` and ``run`` of all runs of ``length`` lines that count as a repeat, from ``lines`` and ``words``.
+
+    Runs whose first and last ``length - 1`` lines count by themselves are left out: those cover them.
+    """
+    def enough(start: Column, n: int) -> Column:
+        return sum((F.get("words", start + k) for k in range(n)), F.lit(0)) >= min_words
+
+    def run(_: Column, i: Column) -> Column:
+        counts = i + length <= F.size("lines") if length == min_lines else enough(i, length)
+        if length > 1:
+            counts = counts & ~(enough(i, length - 1) & enough(i + 1, length - 1))
+        return F.when(counts, F.struct(i.alias("start"), F.slice("lines", i + 1, length).alias("run")))
+
+    return F.filter(F.transform("lines", run), lambda r: r.isNotNull())
+
+
+def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """doc_id, text_hash and the sorted places ``gone`` of all lines in runs that occur earlier."""
+    lines = F.transform(_lines(F.col("text")), lambda line: F.trim(line))
     runs = (
-        docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("lines"))
-        .where(F.size("lines") >= min_lines)
-        .select("doc_id", "text_hash", F.posexplode(
-            F.transform(F.sequence(F.lit(1), F.size("lines") - min_lines + 1), lambda i: F.slice("lines", i, min_lines))
-        ).alias("start", "run"))
+        docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("texts"))
+        .select(
+            "doc_id", "text_hash", F.transform("texts", lambda line: F.xxhash64(line)).alias("lines"),
+            F.transform("texts", lambda line: F.size(F.split(line, r"\s+"))).alias("words"),
+        )
+        .select("doc_id", "text_hash", F.inline(F.concat(*[_runs(n, min_lines, min_words) for n in range(1, min_lines + 1)])))
         .withColumn("fingerprint", F.array_min("run"))
         .withColumn("place", F.col("start") + F.array_position("run", F.col("fingerprint")))
     )
@@ -47,29 +65,29 @@ def repeated_runs(docs: DataFrame, min_lines: int) -> DataFrame:
     )
     candidates = checkpointed(runs.join(shared, "fingerprint", "left_semi").select("doc_id", "text_hash", "start", "run"))
     first = candidates.groupBy("run").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    held = F.sequence("start", F.col("start") + F.size("run") - 1)
     return (
         candidates.join(first, "run").where(F.col("first") < F.struct("doc_id", "start"))
-        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(held)))).alias("gone"))
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """``docs`` with every run of ``min_lines`` or more lines removed where it isn't the first of its kind.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """``docs`` with every run of lines removed that isn't the first of its kind and is long enough.
 
+    Long enough are ``min_lines`` lines, or fewer that hold ``min_words`` words between white space.
     The first is that in the smallest doc_id, and there the first in the text. Lines are compared
     without the spaces around them; blank lines are skipped, and go from texts that lose lines.
-    All columns are kept, and ``lines_removed`` is added. Texts that are null, or shorter than
-    ``min_lines``, stay as they are, and so do rows without a doc_id. Repeated rows of one doc_id are not
+    All columns are kept, and ``lines_removed`` is added. Texts that are null or repeat nothing stay
+    as they are, and so do rows without a doc_id. Repeated rows of one doc_id are not
     earlier than each other. A text that loses all its lines is empty.
     """
-    repeats = checkpointed(repeated_runs(docs, min_lines)).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("starts").alias("_starts")
+    repeats = checkpointed(repeated_lines(docs, min_lines, min_words)).select(
+        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("gone").alias("_gone")
     )
     same = (docs["doc_id"] == F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    lines = _lines(F.col("text"))
-    kept = _without(F.col("_lines"), F.col("_starts"), min_lines)
-    matched = docs.join(repeats, same, "left").withColumn("_lines", F.when(F.col("_starts").isNotNull(), lines))
-    cleaned = matched.withColumn("_kept", F.when(F.col("_starts").isNotNull(), kept))
-    text = F.when(F.col("_starts").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
-    removed = F.when(F.col("_starts").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept"))
-    return cleaned.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("lines_removed"))
+    kept = F.when(F.col("_gone").isNotNull(), _without(F.col("_lines"), F.col("_gone")))
+    matched = docs.join(repeats, same, "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), _lines(F.col("text"))))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.size("_gone"), F.lit(0))
+    return matched.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("lines_removed"))

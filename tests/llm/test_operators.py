@@ -118,6 +118,25 @@ def test_line_runs_go_where_they_are_not_the_first(spark):
         assert [x.strip(" ") for x in (r.text or "").split("\n") if x.strip(" ")] == [x for k, x in enumerate(own) if k not in gone]
 
 
+def test_long_lines_go_where_they_are_not_the_first(spark):
+    pick = random.Random(7)
+    pool = [" ".join(f"{c}{i}" for i in range(n)) for c, n in zip("abcdefgh", (1, 2, 3, 4, 5, 6, 9, 1), strict=True)]
+    texts = ["\n".join(pick.choices(pool, k=pick.randint(1, 6))) for _ in range(60)] + [pool[6], pool[6], "end"]
+    lines = [t.split("\n") for t in texts]
+    runs = [
+        (i, j, tuple(own[j : j + n])) for i, own in enumerate(lines) for n in (1, 2, 3) for j in range(len(own) - n + 1)
+        if n == 3 or len(" ".join(own[j : j + n]).split()) >= 6
+    ]
+    first, gone = {}, defaultdict(set)
+    for i, j, run in runs:
+        if first.setdefault(run, (i, j)) < (i, j):
+            gone[i].update(range(j, j + len(run)))
+    for r in line_dedup.remove_repeated_lines(_docs(spark, texts), 3, 6).where("doc_id is not null").collect():
+        assert r.lines_removed == len(gone[r.doc_id])
+        assert r.text == "\n".join(x for k, x in enumerate(lines[r.doc_id]) if k not in gone[r.doc_id])
+    assert len(gone[61]) == 1
+
+
 def test_quality_rules_keep_prose_and_reject_lists_and_repetition(spark):
     prose = "\n".join(" ".join(f"word{10 * i + j}" for j in range(10)) + "." for i in range(4))
     links = "\n".join(" | ".join(f"item{i}{j}" for j in range(9)) for i in range(4))
