@@ -1,9 +1,8 @@
 """Finding benchmark passages in training documents, also edited ones.
 
-Runs of four words of the test items are counted over all documents. Each item is then looked for
-by its rarer runs, so that common phrases start no comparison. Wherever one occurs, the item is
-aligned with the words around it by the Smith-Waterman method, which tolerates replaced, missing
-and added words.
+Each test item is looked for by all its runs of four words, however common. Wherever one occurs, and
+the words around it include enough of the item's to reach the score at all, the item is aligned with
+them by the Smith-Waterman method, which tolerates replaced, missing and added words.
 
 Test items are read in blocks of bounded size, and each block is one pass over the documents: a
 larger benchmark takes more passes, never more memory.
@@ -24,8 +23,6 @@ from pyspark.sql import functions as F
 from flowsieve.llm.storage import checkpointed
 
 SEED_WORDS = 4
-#: The share of an item's seeds that are looked for, rarest first.
-RARE_SHARE = 0.75
 #: Characters of test items that one pass over the documents looks for.
 BLOCK_CHARACTERS = 20_000_000
 _WORD = re.compile(r"\w+")
@@ -81,25 +78,11 @@ def _places(words: list[str], seeds: dict[tuple[str, ...], list[tuple[int, int]]
 
 
 def _find(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> DataFrame:
-    spark = docs.sparkSession
-    runs = {run: i for i, run in enumerate(dict.fromkeys(r for words in items.values() for r in _runs(words)))}
-    shared_runs = spark.sparkContext.broadcast(runs)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared_runs.value
-        for batch in batches:
-            held = [known[r] for text in batch["text"] for r in known.keys() & set(_runs(words_of(text)))]
-            numbers, documents = np.unique(np.array(held, np.int64), return_counts=True)
-            yield pd.DataFrame({"run": numbers, "documents": documents})
-
-    counted = docs.select("text").mapInPandas(count, "run long, documents long").groupBy("run").agg(F.sum("documents").alias("n"))
-    frequency = {r.run: r.n for r in counted.collect()}
     seeds = defaultdict(list)
     for item, words in items.items():
-        own = sorted(enumerate(_runs(words)), key=lambda x: frequency.get(runs[x[1]], 0))
-        for offset, run in own[: int(np.ceil(len(own) * RARE_SHARE))]:
+        for offset, run in enumerate(_runs(words)):
             seeds[run].append((item, offset))
-    shared = spark.sparkContext.broadcast((dict(seeds), items, {i: len(w) for i, w in items.items()}))
+    shared = docs.sparkSession.sparkContext.broadcast((dict(seeds), items, {i: len(w) for i, w in items.items()}))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seeds, items, lengths = shared.value
@@ -108,6 +91,9 @@ def _find(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> Dat
             for doc_id, text in batch.itertuples(index=False):
                 words = words_of(text)
                 for item, low, high in _places(words, seeds, lengths):
+                    # Every word that aligns adds one at most, so fewer known words can't reach the score.
+                    if sum(map(set(words[low:high]).__contains__, items[item])) < min_score * lengths[item]:
+                        continue
                     score, start, end = align(items[item], words[low:high])
                     if score >= min_score:
                         rows.append((doc_id, item, score, low + start, low + end))

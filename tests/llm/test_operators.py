@@ -213,6 +213,15 @@ def test_leaks_are_found_exact_and_edited_and_clean_texts_are_not(spark):
     assert {r.doc_id for r in decontamination.remove_leaking(_docs(spark, texts), benchmark).collect()} == {2, 3, 4, 5, None}
 
 
+def test_leaks_with_every_fifth_word_replaced_are_found_beside_exact_ones(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = " ".join(w if i % 5 else "changed" for i, w in enumerate(item, 1))
+    texts = [f"before {edited} after", " ".join(item), " ".join(item[:19]), "end"]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.find_leaks(_docs(spark, texts), benchmark).collect()}
+    assert found == {0: pytest.approx(28.5 / 40), 1: 1.0}
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     def page(url, *targets):
         return url, "".join(f'<a href="{t}">x</a>' for t in targets)
