@@ -1,9 +1,10 @@
 """Judging urls by rules, and hosts without a rule by the company they keep.
 
-Hosts of which every page falls under rules that agree are seeds. Trust flows from allowed hosts along links, as in
-personalised PageRank: whom good hosts link to is probably good. Distrust flows from blocked hosts
-against the links: who links to bad hosts is probably bad. Where distrust makes up more than a set
-share of what reaches a host, it is blocked.
+Every host with pages that fall under a rule is a seed: of trust by its allowed pages, of distrust by
+its blocked ones. Trust flows along links, as in personalised PageRank: whom good hosts link to is
+probably good. Distrust flows against the links: who links to bad hosts is probably bad. Both are
+shares of all ruled pages, so they can be compared. Where distrust makes up more than a set share of
+what reaches a host, it is blocked.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame, damping: float, rounds: int, tolerance: float) -> DataFrame:
     """Personalised PageRank: ``host`` and ``weight`` of all hosts that the seeds reach.
 
-    ``seeds`` has host and weight, summing to one. A host passes ``damping`` of its weight on,
+    ``seeds`` has host and weight. A host passes ``damping`` of its weight on,
     divided by its numbers of links. Stops after ``rounds``, or when the weights change by less
     than ``tolerance`` in all.
     """
@@ -105,16 +106,13 @@ def judge_urls(
         "page_id", "html", _lower(F.regexp_extract(url, parts, 1)).alias("host"), F.regexp_extract(url, parts, 2).alias("path")
     )
     ruled = split.withColumn("rule", _first_fitting(rules))
-    told = F.coalesce("rule.verdict", F.lit(""))
-    sites = checkpointed(
-        ruled.groupBy("host").agg(F.min(told).alias("low"), F.max(told).alias("verdict"))
-        .where("low = verdict and verdict <> ''").select("host", "verdict")
-    )
+    pages_told = [F.count_if(F.col("rule.verdict") == verdict).alias(verdict) for verdict in ("allow", "block")]
+    sites = checkpointed(ruled.where("rule is not null").groupBy("host").agg(*pages_told))
     links = checkpointed(host_links(split))
-    numbers = {r.verdict: r["count"] for r in sites.groupBy("verdict").count().collect()}
+    all_ruled = sites.agg(F.sum(F.col("allow") + F.col("block"))).first()[0] or 1
 
     def seeds(verdict: str) -> DataFrame:
-        return sites.where(F.col("verdict") == verdict).select("host", F.lit(1 / numbers.get(verdict, 1)).alias("weight"))
+        return sites.where(F.col(verdict) > 0).select("host", (F.col(verdict) / all_ruled).alias("weight"))
 
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     trust = propagate(seeds("allow"), links, damping, rounds, tolerance).withColumnRenamed("weight", "trust")

@@ -238,6 +238,17 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     assert [(found[i].host, found[i].path, found[i].rule) for i in (1, 4, 5)] == [("friend.net", "/", None), ("bad.com", "/de/1", "com/de/"), ("", "", None)]
 
 
+def test_hosts_with_ruled_and_unruled_pages_are_seeds_by_their_ruled_ones(spark):
+    urls = ["a.com/ok/1", "a.com/ok/2", "a.com/bad/1", "a.com/x", "b.com/ok/1", "b.com/bad/1", "b.com/bad/2", "b.com/x", "c.net/", "d.net/"]
+    html = {3: '<a href="http://c.net/">x</a>', 9: '<a href="http://b.com/x">x</a>'}
+    frame = spark.createDataFrame([(i, "http://" + u, html.get(i, "")) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [host_trust.Rule.parse(r) for r in ("allow com/ok/", "block com/bad/")]
+    found = {r.page_id: r for r in host_trust.judge_urls(frame, rules).collect()}
+    assert [found[i].verdict for i in (3, 7, 8, 9)] == ["allow", "block", "allow", "block"]
+    assert found[3].trust == pytest.approx(0.15 * 2 / 6) and found[3].distrust == pytest.approx(0.15 / 6)
+    assert found[8].trust > 0 and found[9].distrust > 0
+
+
 def test_co_training_learns_bad_words_and_keeps_good_documents(spark):
     pick = random.Random(6)
     words = [f"w{i}" for i in range(80)]
