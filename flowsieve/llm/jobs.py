@@ -29,7 +29,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model learnt from nine tenths of them."""
-    return language_model.score_corpus(_table(spark, folder, "documents"))
+    return language_model.score_corpus(_table(spark, folder, "documents"), order=3)
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:

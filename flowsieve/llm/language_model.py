@@ -1,9 +1,13 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
 Words are counted in Spark: each task sums its own counts, sends them as packed sorted arrays to
 the shard that owns the word, and the shard merges them. A word's number is its place in the
-sorted array of word hashes. Word pairs are then counted the same way, sharded by their first
-word, so that a shard knows everything about its contexts.
+sorted array of word hashes. Runs of ``order`` words are then counted the same way, sharded by their
+last word but one. A shard so knows everything about the shorter runs that end theirs, and about
+their contexts, and derives both.
+
+Runs are kept by length. One is found from its end: its key is the place of the run without its
+first word, followed by that word. Contexts are kept alike.
 
 The model is a set of sorted arrays in the shared folder. Scoring tasks memory-map them, so no
 task, executor or driver ever holds the model. Only a few totals pass through the driver.
@@ -143,23 +147,73 @@ def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.clip(taken, [0, 0.01, 0.01, 0.01], [0, 1, 2, 3])
 
 
+def _places(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where the sorted array ``known`` holds each key, or -1."""
+    at = np.searchsorted(known, keys)
+    hit = at < len(known)
+    hit[hit] = known[at[hit]] == keys[hit]
+    return np.where(hit, at, -1)
+
+
+def _key(place: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Both in 64 bits. Unknown ones, -1, give keys that no array holds."""
+    return place.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64) & np.uint64(0xFFFFFFFF)
+
+
+def _ranks(first: np.ndarray, older: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For ``first``, and with each row of ``older`` added: distinct keys, a row that has each, and every row's place."""
+    keys, rows, places = np.unique(first, return_index=True, return_inverse=True)
+    yield keys, rows, places
+    for words in older:
+        keys, rows, places = np.unique(_key(places, words), return_index=True, return_inverse=True)
+        yield keys, rows, places
+
+
+def _save_counts(folder: str, counts: np.ndarray) -> str:
+    """Save ``counts`` with as few bytes each as the largest one needs."""
+    return save_array(folder, counts.astype(np.min_scalar_type(counts.max(initial=0))))
+
+
+def _map_counts(location: str, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``_save_counts`` wrote."""
+    data = map_array(location, "u1")
+    return data.view(f"u{len(data) // size}") if size else data
+
+
+def _spectrum(counts: np.ndarray) -> list[int]:
+    return [int((counts == n).sum()) for n in (1, 2, 3, 4)]
+
+
 @dataclass
-class BigramModel:
-    words: Vocabulary
-    pairs: list[str] = field(default_factory=list)
-    pair_counts: list[str] = field(default_factory=list)
+class Runs:
+    """All runs of one length, and their contexts, with a file for each shard."""
+
+    keys: list[str] = field(default_factory=list)
+    counts: list[str] = field(default_factory=list)
     contexts: list[str] = field(default_factory=list)
+    followers: list[str] = field(default_factory=list)
+    discounts: np.ndarray | None = None
+
+
+@dataclass
+class NgramModel:
+    words: Vocabulary
+    order: int
+    runs: list[Runs] = field(default_factory=list)
     continuations: list[str] = field(default_factory=list)
-    pair_discounts: np.ndarray | None = None
     word_discounts: np.ndarray | None = None
     distinct_pairs: int = 0
     unseen_share: float = 1.0
 
-    def pair_keys(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Previous and current word number in one 64-bit key; the start of a text is number ``size``."""
-        before = np.r_[0, numbers[:-1]]
-        before[starts] = self.words.size
-        return before.astype(np.uint64) << np.uint64(32) | numbers.astype(np.uint64)
+    def history(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The ``order - 1`` words before each token, nearest first; before a text all are number ``size``."""
+        out = np.full((self.order - 1, len(numbers)), self.words.size, np.int64)
+        for back, row in enumerate(out, 1):
+            row[back:] = numbers[:-back]
+            for offset in range(back):
+                at = starts + offset
+                row[at[at < len(row)]] = self.words.size
+        return out
 
     def word_probability(self, numbers: np.ndarray) -> np.ndarray:
         """Kneser-Ney unigrams: how many different words precede a word, for word numbers in order."""
@@ -170,65 +224,102 @@ class BigramModel:
         return kept / max(self.distinct_pairs, 1) + self.unseen_share / (self.words.size + 1)
 
     def log10_probability(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the token before it."""
+        """log10 of each token's probability after the ``order - 1`` tokens before it."""
         distinct, back = np.unique(numbers, return_inverse=True)
-        lower = self.word_probability(distinct)[back]
-        before = np.r_[0, numbers[:-1]]
-        before[starts] = self.words.size
-        both = np.flatnonzero((before >= 0) & (numbers >= 0))
-        keys, to_key = np.unique(
-            before[both].astype(np.uint64) << np.uint64(32) | numbers[both].astype(np.uint64), return_inverse=True
-        )
-        counts = np.zeros(len(keys))
-        for shard, low, high in _runs(self.words.shards_of((keys >> np.uint64(32)).astype(np.int64))):
-            known = map_array(self.pairs[shard], "u8")
-            at = np.searchsorted(known, keys[low:high])
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == keys[low:high][hit]
-            counts[low:high][hit] = map_array(self.pair_counts[shard], "i4")[at[hit]]
-        kept = np.zeros(len(numbers))
-        kept[both] = (counts - self.pair_discounts[np.minimum(counts, 3).astype(int)])[to_key]
-        contexts, to_context = np.unique(before, return_inverse=True)
-        seen = np.zeros((len(contexts), 4))
-        seen[contexts >= 0] = self.words.take(self.contexts, "i8", contexts[contexts >= 0], 4)
-        total = seen[:, 0]
-        back_off = np.where(total > 0, seen[:, 1:] @ self.pair_discounts[1:] / np.maximum(total, 1), 1.0)
-        return np.log10(kept / np.maximum(total, 1)[to_context] + back_off[to_context] * lower)
-
-
-def fit(training: DataFrame, shards: int | None = None) -> BigramModel:
+        chances = self.word_probability(distinct)[back]
+        before = self.history(numbers, starts)
+        told = np.flatnonzero(before[0] >= 0)
+        pairs = _key(before[0][told], numbers[told])
+        order = np.argsort(pairs)
+        told, pairs = told[order], pairs[order]
+        for shard, low, high in _runs(self.words.shards_of(before[0][told])):
+            rows = told[low:high]
+            known = map_array(self.runs[0].keys[shard], "u8")
+            place = _places(known, pairs[low:high])
+            context = before[0][rows] - self.words.offsets[shard]
+            followers = map_array(self.runs[0].followers[shard], "i8")
+            chance = chances[rows]
+            for length, runs in enumerate(self.runs, 2):
+                if length > 2:
+                    word = before[length - 2][rows]
+                    known, contexts = map_array(runs.keys[shard], "u8"), map_array(runs.contexts[shard], "u8")
+                    place, context = _places(known, _key(place, word)), _places(contexts, _key(context, word))
+                    followers = _map_counts(runs.followers[shard], 4 * len(contexts))
+                counts, seen = np.zeros(len(rows), np.int64), np.zeros((len(rows), 4))
+                counts[place >= 0] = _map_counts(runs.counts[shard], len(known))[place[place >= 0]]
+                seen[context >= 0] = followers.reshape(-1, 4)[context[context >= 0]]
+                total = np.maximum(seen[:, 0], 1)
+                back_off = np.where(seen[:, 0] > 0, seen[:, 1:] @ runs.discounts[1:] / total, 1.0)
+                chance = (counts - runs.discounts[np.minimum(counts, 3)]) / total + back_off * chance
+            chances[rows] = chance
+        return np.log10(chances)
+
+
+def fit(training: DataFrame, shards: int | None = None, order: int = 2) -> NgramModel:
     """Count the ``text`` column (binary) of ``training`` and return the model.
 
     ``shards`` is the number of parts the arrays are cut into, by default the session's number
-    of shuffle partitions: a part must fit into a task. Vocabularies hold up to 2**32 - 1 words.
+    of shuffle partitions: a part must fit into a task. ``order`` is the length of the longest runs
+    of words, two or more: a word's probability depends on the ``order - 1`` before it.
+    Vocabularies hold up to 2**32 - 2 words.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = training.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_dir(spark, "language_model")
     words = count_words(training, folder, shards)
-    model = BigramModel(words)
+    model = NgramModel(words, order)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, hashes, starts in _blocks(batch["text"]):
-                keys, counts = np.unique(model.pair_keys(words.numbers(hashes), starts), return_counts=True)
-                yield _packed(words.shards_of((keys >> np.uint64(32)).astype(np.int64)), keys, counts.astype("i8"))
+                numbers = words.numbers(hashes)
+                before = model.history(numbers, starts)
+                pairs, older = _key(before[0], numbers), before[1:].astype("u4")
+                *_, (_, rows, places) = _ranks(pairs, older)
+                counts, pairs, older = np.bincount(places), pairs[rows], older[:, rows]
+                cuts = list(_runs(words.shards_of((pairs >> np.uint64(32)).astype(np.int64))))
+                packed = _packed(np.repeat([s for s, _, _ in cuts], [b - a for _, a, b in cuts]), pairs, counts.astype("i8"))
+                packed["older"] = [b"".join(to_planes(np.ascontiguousarray(w[a:b])) for w in older) for _, a, b in cuts]
+                yield packed
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        """Save a shard's pairs; send on how many different words precede each word."""
+        """Save a shard's runs of all lengths; send on how many different words precede each word."""
         shard = int(rows["shard"].iloc[0])
-        keys, counts = _merged(rows)
         first = int(words.offsets[shard])
-        context = (keys >> np.uint64(32)).astype(np.int64) - first
-        seen = np.zeros((words.offsets[shard + 1] - first + (shard == shards - 1), 4), "i8")
-        np.add.at(seen, (context, 0), counts)
-        np.add.at(seen, (context, np.minimum(counts, 3)), 1)
-        saved = [save_array(folder, x) for x in (keys, counts.astype("i4"), seen.reshape(-1))]
-        spectrum = [int((counts == n).sum()) for n in (1, 2, 3, 4)]
-        followers, preceding = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
+        pairs = np.concatenate([from_planes(k, "u8") for k in rows["keys"]])
+        counts = np.concatenate([from_planes(c, "i8") for c in rows["counts"]])
+        width = [len(k) // 8 * 4 for k in rows["keys"]]
+        older = np.array([
+            np.concatenate([from_planes(o[i * w : (i + 1) * w], "u4") for o, w in zip(rows["older"], width, strict=True)])
+            for i in range(order - 2)
+        ], "u4").reshape(order - 2, len(pairs))
+        lengths = list(_ranks(pairs, older))
+        # A context of one word is found by the word's number, the longer ones by sorted keys.
+        context = (pairs >> np.uint64(32)).astype(np.int64) - first
+        size, keys = int(words.offsets[shard + 1]) - first + (shard == shards - 1), np.empty(0, "u8")
+        saved, spectrum = [], []
+        for i, (runs, at, places) in enumerate(lengths):
+            if i:
+                keys, context = np.unique(_key(context, older[i - 1]), return_inverse=True)
+                size = len(keys)
+            if i == order - 2:
+                held = np.bincount(places, counts, len(runs)).astype("i8")
+            else:
+                held = np.bincount((lengths[i + 1][0] >> np.uint64(32)).astype(np.int64), minlength=len(runs))
+            own = context[at]
+            seen = np.stack([np.bincount(own, held, size), *(np.bincount(own[np.minimum(held, 3) == n], minlength=size) for n in (1, 2, 3))], 1)
+            seen = seen.astype("i8").reshape(-1)
+            saved += [save_array(folder, runs), _save_counts(folder, held), save_array(folder, keys)]
+            saved.append(_save_counts(folder, seen) if i else save_array(folder, seen))
+            spectrum += _spectrum(held)
+        followers, preceding = np.unique(lengths[0][0] & np.uint64(0xFFFFFFFF), return_counts=True)
         sent = _packed(words.shards_of(followers.astype(np.int64)), followers, preceding.astype("i8"))
         sent["files"], sent["spectrum"] = None, None
-        own = pd.DataFrame({"shard": [shard], "keys": [None], "counts": [None], "files": [saved], "spectrum": [[*spectrum, len(keys)]]})
+        own = pd.DataFrame({
+            "shard": [shard], "keys": [None], "counts": [None], "files": [saved], "spectrum": [[*spectrum, len(lengths[0][0])]]
+        })
         return pd.concat([own, sent], ignore_index=True)
 
     def merge_followers(rows: pd.DataFrame) -> pd.DataFrame:
@@ -236,10 +327,10 @@ def fit(training: DataFrame, shards: int | None = None) -> BigramModel:
         numbers, preceding = _merged(rows)
         dense = np.zeros(words.offsets[shard + 1] - words.offsets[shard], "i8")
         dense[numbers.astype(np.int64) - words.offsets[shard]] = preceding
-        return pd.DataFrame([(shard, save_array(folder, dense), [int((dense == n).sum()) for n in (1, 2, 3, 4)] + [int((dense > 2).sum())])])
+        return pd.DataFrame([(shard, save_array(folder, dense), [*_spectrum(dense), int((dense > 2).sum())])])
 
     counted = checkpointed(
-        training.mapInPandas(count, _PACKED).groupBy("shard")
+        training.mapInPandas(count, _PACKED + ", older binary").groupBy("shard")
         .applyInPandas(merge, _PACKED + ", files array<string>, spectrum array<long>")
     )
     own = {r.shard: r for r in counted.where("files is not null").select("shard", "files", "spectrum").collect()}
@@ -251,27 +342,24 @@ def fit(training: DataFrame, shards: int | None = None) -> BigramModel:
     def blank(shard: int, width: int) -> str:
         return save_array(folder, np.zeros((words.offsets[shard + 1] - words.offsets[shard] + 1) * width, "i8"))
 
-    for s in range(shards):
-        pairs, counts, contexts = own[s].files if s in own else (empty, empty, blank(s, 4))
-        model.pairs.append(pairs)
-        model.pair_counts.append(counts)
-        model.contexts.append(contexts)
-        model.continuations.append(ends[s].file if s in ends else blank(s, 1))
-    pair_spectrum = np.sum([r.spectrum for r in own.values()] or [[0] * 5], axis=0)
+    spectrum = np.sum([r.spectrum for r in own.values()] or [[0] * (4 * order - 3)], axis=0)
+    files = [own[s].files if s in own else [empty, empty, empty, blank(s, 4)] + [empty] * 4 * (order - 2) for s in range(shards)]
+    for i in range(0, 4 * (order - 1), 4):
+        model.runs.append(Runs(*([f[i + j] for f in files] for j in range(4)), _discounts(spectrum[i : i + 4])))
+    model.continuations = [ends[s].file if s in ends else blank(s, 1) for s in range(shards)]
     word_spectrum = np.sum([r.spectrum for r in ends.values()] or [[0] * 5], axis=0)
-    model.distinct_pairs = int(pair_spectrum[4])
-    model.pair_discounts, model.word_discounts = _discounts(pair_spectrum[:4]), _discounts(word_spectrum[:4])
+    model.distinct_pairs, model.word_discounts = int(spectrum[-1]), _discounts(word_spectrum[:4])
     if model.distinct_pairs:
         taken = word_spectrum[[0, 1, 4]] @ model.word_discounts[1:]
         model.unseen_share = float(taken / model.distinct_pairs)
     return model
 
 
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Append to ``docs`` (``text`` binary) the columns n_tokens, n_known, base_score and score.
 
     ``base_score`` is the log10 probability under unigrams with 0.1 added to every count,
-    ``score`` that under the bigram model. Perplexity is 10 ** (-score / n_tokens). A null text
+    ``score`` that under the n-gram model. Perplexity is 10 ** (-score / n_tokens). A null text
     counts as empty: it has one token, its end.
     """
 
@@ -292,8 +380,8 @@ def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     return docs.withColumn("scored", of("text")).select(*docs.columns, "scored.*")
 
 
-def score_corpus(docs: DataFrame, held_out_tenth: int = 0) -> DataFrame:
-    """Fit the model on nine tenths of ``docs`` and score every document.
+def score_corpus(docs: DataFrame, held_out_tenth: int = 0, order: int = 3) -> DataFrame:
+    """Fit a model of runs of ``order`` words on nine tenths of ``docs`` and score every document.
 
     A document is held out when crc32 of its doc_id, as text, leaves ``held_out_tenth`` after
     division by ten; a null doc_id counts as empty text. Other columns than ``doc_id`` and
@@ -302,7 +390,7 @@ def score_corpus(docs: DataFrame, held_out_tenth: int = 0) -> DataFrame:
     """
     tenth = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10
     rows = docs.select("doc_id", (tenth == held_out_tenth).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    model = fit(rows.where("not held_out").select("text"))
+    model = fit(rows.where("not held_out").select("text"), order=order)
     return score(rows, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

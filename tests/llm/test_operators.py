@@ -199,6 +199,35 @@ def test_language_model_is_a_distribution_and_prefers_what_it_has_seen(spark):
     assert language_model.score_corpus(_docs(spark, texts).where("false")).count() == 0
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_brute_force_for_longer_contexts(spark, order):
+    pick = random.Random(8)
+    texts = [pick.choices("abcdef", [9, 5, 3, 2, 1, 1], k=pick.randint(0, 9)) for _ in range(50)]
+    model = language_model.fit(spark.createDataFrame([(" ".join(t).encode(),) for t in texts], "text binary").repartition(3), 3, order)
+    counts = {order: Counter()}
+    for text in texts:
+        padded = ["<"] * (order - 1) + text + [">"]
+        counts[order].update(zip(*(padded[i:] for i in range(order)), strict=False))
+    for n in range(order - 1, 1, -1):
+        counts[n] = Counter(run[1:] for run in counts[n + 1])
+    hashes = {w: xxh64_intdigest(language_model.END if w == ">" else w.encode()) for w in "abcdefz>"}
+
+    def chance(run):
+        if len(run) == 1:
+            return model.word_probability(model.words.numbers(np.array([hashes[run[0]]], np.uint64)))[0]
+        held, taken = counts[len(run)], model.runs[len(run) - 2].discounts
+        seen = [n for other, n in held.items() if other[:-1] == run[:-1]]
+        if not seen:
+            return chance(run[1:])
+        return (held[run] - taken[min(held[run], 3)] + sum(taken[min(n, 3)] for n in seen) * chance(run[1:])) / sum(seen)
+
+    for text in [*texts[:9], list("abzaab"), list("ffedz")]:
+        padded = ["<"] * (order - 1) + text + [">"]
+        numbers = model.words.numbers(np.array([hashes[w] for w in [*text, ">"]], np.uint64))
+        expected = [chance(run) for run in zip(*(padded[i:] for i in range(order)), strict=False)]
+        assert 10 ** model.log10_probability(numbers, np.array([0])) == pytest.approx(expected)
+
+
 def test_leaks_are_found_exact_and_edited_and_clean_texts_are_not(spark):
     pick = random.Random(4)
     words = [f"word{i}" for i in range(400)]
