@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document already holds, with prefix-partitioned suffix trees.
+"""Removing passages that an earlier document already holds, found among suffixes partitioned by prefix.
 
 A passage repeats when ``min_words`` consecutive words do. All suffixes of a corpus are far too
 many to index, so they are thinned and partitioned in three steps.
@@ -9,10 +9,9 @@ many to index, so they are thinned and partitioned in three steps.
 2. Prefixes that occur in one document only can't lead to a repeat. The others are kept as sorted
    arrays in the shared folder, and only stretches of text around those anchors go on.
 3. Stretches are partitioned by prefix into groups that fit a task, equal stretches first reduced
-   to one with its smallest doc_id. In each group the suffixes are put in order, as the leaves of
-   a suffix tree are; those below one node ``min_words`` words deep are the places of one repeat.
-   A prefix with too many different stretches is lengthened to the full depth of the tree, which
-   splits its group into one for each repeat.
+   to one with its smallest doc_id. In each group the suffixes are cut to ``min_words`` words and
+   sorted; equal ones are the places of one repeat. A prefix with too many different stretches is
+   lengthened to ``min_words`` words, which splits its group into one for each repeat.
 """
 
 from __future__ import annotations
@@ -112,8 +111,7 @@ def _lengthen_hot_prefixes(stretches: DataFrame, min_words: int, group_size: int
 def _first_holders(stretches: list[bytes], holders: list[int], min_words: int) -> list[list[int]]:
     """For every window of every stretch, the smallest doc_id that holds the same words.
 
-    The suffixes in order are the leaves of the suffix tree; neighbours that agree in their first
-    ``min_words`` words lie below one deep node.
+    Suffixes are cut to ``min_words`` words and sorted, so that equal ones are neighbours.
     """
     leaves, first = [], []
     for s, stretch in enumerate(stretches):
