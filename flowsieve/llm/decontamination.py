@@ -92,7 +92,7 @@ def _find(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> Dat
                 words = words_of(text)
                 for item, low, high in _places(words, seeds, lengths):
                     # Every word that aligns adds one at most, so fewer known words can't reach the score.
-                    if sum(map(set(words[low:high]).__contains__, items[item])) < min_score * lengths[item]:
+                    if sum(map(set(words[low:high]).__contains__, items[item])) / lengths[item] < min_score:
                         continue
                     score, start, end = align(items[item], words[low:high])
                     if score >= min_score:
