@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsieve.llm import (
-    co_training, decontamination, host_trust, language_model, line_dedup, line_rules, packing, repeated_passages, simhash, token_rollup,
+    co_training, collocations, decontamination, hard_negatives, host_trust, language_model, line_dedup, line_rules, packing,
+    repeated_passages, simhash, token_files, token_rollup,
 )
 from flowsieve.llm.tokens import WordTokenizer
 from flowsieve.workspace import run_dir
@@ -16,6 +17,8 @@ from flowsieve.workspace import run_dir
 #: Lower-casing vocabulary of 49 thousand pieces, and the id that ends a document.
 VOCABULARY = "word_bpe_49k"
 END_OF_DOCUMENT = 1
+#: The id that ends a document in token files.
+END_OF_STORED_DOCUMENT = 2
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +87,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, from its text and its metadata."""
     return co_training.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, among phrases that occur 100 times or more."""
+    return collocations.mine(_table(spark, folder, "documents"), min_count=100, most_words=5, top=2000)
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the token files and a checksum of its ids, as read back from them."""
+    store = run_dir(spark, "token_files")
+    token_files.write_tokens(_table(spark, folder, "documents"), default_tokenizer(spark), END_OF_STORED_DOCUMENT, store)
+    return token_files.read_documents(spark, store).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, after moving the label of every seventh one on by one."""
+    vectors = _table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
