@@ -184,4 +184,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     yield pd.DataFrame({"doc_id": doc_ids, "start": starts[:-1] + first, "ids": [ids[a:b] for a, b in zip(at, at[1:], strict=False)]})
 
     index = spark.read.parquet(folder + "/index").select("file", "first_token")
-    return index.repartition("file").mapInPandas(read, "doc_id long, start long, ids binary")
+    # A task for each file: left to itself, Spark sees a tiny index and would read all files in one.
+    return index.repartition(max(index.count(), 1)).mapInPandas(read, "doc_id long, start long, ids binary")
