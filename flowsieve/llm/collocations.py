@@ -13,11 +13,13 @@ themselves go by the phrases' text.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -27,9 +29,7 @@ from flowsieve.llm.storage import stored
 from flowsieve.workspace import run_dir
 
 #: Texts are worked on in blocks of about so many bytes.
-BLOCK_BYTES = 8_000_000
-#: Words whose hashes a worker keeps before it starts over.
-CACHED_WORDS = 1_000_000
+BLOCK_BYTES = 4_000_000
 #: Language of texts that name none.
 UNDETERMINED = "und"
 #: These end a piece of text; no phrase goes on past them.
@@ -42,62 +42,66 @@ _COUNTS = "lang string, phrase string, words int, key long, n long"
 _Files = list[tuple[int, int, str]]
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = 0 if word == _CUT else xxh64_intdigest(word) | 1
-        return value
-
-
-@lru_cache(maxsize=1)
-def _hashes() -> _Hashes:
-    return _Hashes()
-
-
 def _joined(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases with one word more."""
     mixed = (phrases ^ (phrases >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _count_block(lang: str, texts: list[bytes], most_words: int, proposed: _Files, counted: _Files | None) -> Iterator[pd.DataFrame]:
+def _rows(lang: str, phrases: pa.Array, words: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(keys.view("i8")), pa.array(n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "key", "n"])
+
+
+def _count_block(lang: str, texts: list[bytes], most_words: int, proposed: _Files, counted: _Files | None) -> Iterator[pa.RecordBatch]:
     """Counts of all words and of the phrases whose parts were ``proposed``, but for those whose parts ``counted`` already held."""
-    tokens = b" \xff ".join(texts).lower().translate(_CUTS).replace(_CUT, b" \xff ").split()
-    words = np.fromiter(map(_hashes().__getitem__, tokens), "u8", len(tokens))
-    places = np.flatnonzero(words)
-    keys = _joined(np.full(len(places), xxh64_intdigest(lang.encode()), "u8"), words[places])
-    new = np.full(len(places), counted is None)
+    words = pa.array(b" \xff ".join(texts).lower().translate(_CUTS).replace(_CUT, b" \xff ").split(), pa.binary())
+    numbered = words.dictionary_encode()
+    hashes = np.array([0 if w == _CUT else xxh64_intdigest(w) | 1 for w in numbered.dictionary.to_pylist()], "u8")
+    hashes = hashes[numbered.indices.to_numpy()]
+    places = np.flatnonzero(hashes)
+    keys = _joined(np.full(len(places), xxh64_intdigest(lang.encode()), "u8"), hashes[places])
     if counted is None:
-        yield pd.DataFrame({"lang": [lang], "phrase": [None], "words": [0], "key": [0], "n": [len(places)]})
+        yield _rows(lang, pa.nulls(1, pa.string()), 0, np.zeros(1, "i8"), np.array([len(places)]))
     for length in range(1, most_words + 1):
+        new = np.full(len(places), counted is None)
         if length > 1:
             # Where two proposed phrases start a word apart, a longer one starts.
             held = contained(keys.view("i8"), proposed)
             at = np.flatnonzero(held[:-1] & held[1:] & (np.diff(places) == 1))
-            if counted is None:
-                new = np.ones(len(at), bool)
-            else:
+            new = np.ones(len(at), bool)
+            if counted is not None:
                 old = contained(keys.view("i8"), counted)
                 new = ~(old[at] & old[at + 1])
             places = places[at]
-            keys = _joined(keys[at], words[places + length - 1])
+            keys = _joined(keys[at], hashes[places + length - 1])
         distinct, first, n = np.unique(keys[new], return_index=True, return_counts=True)
-        phrases = [b" ".join(tokens[a : a + length]).decode("utf-8", "replace") for a in places[new][first].tolist()]
-        text = pd.DataFrame({"lang": lang, "phrase": phrases}, dtype=object)
-        yield text.assign(words=length, key=distinct.view("i8"), n=n)
+        starts = places[new][first]
+        phrases = pc.binary_join_element_wise(*(words.take(pa.array(starts + k)) for k in range(length)), b" ")
+        yield _rows(lang, phrases.cast(pa.string(), safe=False), length, distinct, n)
 
 
 def _count(texts: DataFrame, most_words: int, proposed: _Files, counted: _Files | None) -> DataFrame:
     """One pass over ``texts`` (lang, text). The first one also counts all words of a language, in a row without phrase."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, rows in batch.groupby("lang", sort=False)["text"]:
-                for _, part in rows.groupby(rows.str.len().cumsum() // BLOCK_BYTES, sort=False):
-                    yield from _count_block(lang, part.tolist(), most_words, proposed, counted)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = defaultdict(list), 0
 
-    return texts.mapInPandas(count, _COUNTS).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, block in waiting.items():
+                yield from _count_block(lang, block, most_words, proposed, counted)
+            waiting.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"], strict=True):
+                waiting[lang.as_py()].append(text.as_py())
+                size += len(waiting[lang.as_py()][-1])
+                if size >= BLOCK_BYTES:
+                    yield from flush()
+                    size = 0
+        yield from flush()
+
+    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, most_words: int, guess: DataFrame | None = None) -> DataFrame:
