@@ -1,21 +1,19 @@
 """Phrases whose words keep company more than chance would have it, mined by Toivonen's method.
 
 A sample of the texts proposes the frequent phrases. One pass over all texts then counts these exactly,
-and with them their negative border: phrases that weren't proposed although all their parts were. If none of
-the border turns out frequent, no frequent phrase was missed. Otherwise the new ones join the proposed set,
-whose border grows, and a further pass counts just what is new in it, until nothing new is frequent.
-
-A phrase belongs to the set or its border exactly when it is a single word, or when the phrases without its
-last and without its first word were proposed. The proposed phrases are kept as sorted arrays of hashes
-in the shared folder. Two phrases with equal hashes only lead to counting one that needn't be: counts
-themselves go by the phrases' text.
+and with them their negative border: phrases that weren't proposed although all their parts were. A frequent
+phrase on the border shows that the sample missed some. The next pass, which fetches the frequent phrases' words,
+therefore also counts all phrases that build on one that was missed, whatever their length, and so closes the set.
+
+A phrase belongs to the proposed set or its border exactly when it is a single word, or when the phrases without
+its last and without its first word were proposed. Sets of phrases are sorted arrays of hashes in the
+shared folder. Hashes only choose what is counted: final counts go by the phrases' text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +35,6 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Stands for an end of a piece. No UTF-8 text contains this byte.
 _CUT = b"\xff"
 _CUTS = bytes.maketrans(PIECE_ENDS, _CUT * len(PIECE_ENDS))
-_COUNTS = "lang string, phrase string, words int, key long, n long"
 
 _Files = list[tuple[int, int, str]]
 
@@ -48,80 +45,103 @@ def _joined(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _rows(lang: str, phrases: pa.Array, words: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(keys.view("i8")), pa.array(n)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "key", "n"])
-
-
-def _count_block(lang: str, texts: list[bytes], most_words: int, proposed: _Files, counted: _Files | None) -> Iterator[pa.RecordBatch]:
-    """Counts of all words and of the phrases whose parts were ``proposed``, but for those whose parts ``counted`` already held."""
+def _hashed(lang: str, texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of ``texts`` in a row, their hashes (0 at ends of pieces), places of real words, and their keys."""
     words = pa.array(b" \xff ".join(texts).lower().translate(_CUTS).replace(_CUT, b" \xff ").split(), pa.binary())
     numbered = words.dictionary_encode()
     hashes = np.array([0 if w == _CUT else xxh64_intdigest(w) | 1 for w in numbered.dictionary.to_pylist()], "u8")
     hashes = hashes[numbered.indices.to_numpy()]
     places = np.flatnonzero(hashes)
-    keys = _joined(np.full(len(places), xxh64_intdigest(lang.encode()), "u8"), hashes[places])
-    if counted is None:
-        yield _rows(lang, pa.nulls(1, pa.string()), 0, np.zeros(1, "i8"), np.array([len(places)]))
-    for length in range(1, most_words + 1):
-        new = np.full(len(places), counted is None)
-        if length > 1:
-            # Where two proposed phrases start a word apart, a longer one starts.
-            held = contained(keys.view("i8"), proposed)
-            at = np.flatnonzero(held[:-1] & held[1:] & (np.diff(places) == 1))
-            new = np.ones(len(at), bool)
-            if counted is not None:
-                old = contained(keys.view("i8"), counted)
-                new = ~(old[at] & old[at + 1])
-            places = places[at]
-            keys = _joined(keys[at], hashes[places + length - 1])
-        distinct, first, n = np.unique(keys[new], return_index=True, return_counts=True)
-        starts = places[new][first]
-        phrases = pc.binary_join_element_wise(*(words.take(pa.array(starts + k)) for k in range(length)), b" ")
-        yield _rows(lang, phrases.cast(pa.string(), safe=False), length, distinct, n)
-
-
-def _count(texts: DataFrame, most_words: int, proposed: _Files, counted: _Files | None) -> DataFrame:
-    """One pass over ``texts`` (lang, text). The first one also counts all words of a language, in a row without phrase."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = defaultdict(list), 0
+    return words, hashes, places, _joined(np.full(len(places), xxh64_intdigest(lang.encode()), "u8"), hashes[places])
+
+
+def _pairs(held: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where two phrases that are ``held`` start a word apart, and so make a longer one."""
+    return np.flatnonzero(held[:-1] & held[1:] & (np.diff(places) == 1))
+
+
+_Work = Callable[[str, list[bytes]], Iterator[pa.RecordBatch]]
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, block in waiting.items():
-                yield from _count_block(lang, block, most_words, proposed, counted)
-            waiting.clear()
 
+def _by_blocks(texts: DataFrame, work: _Work, schema: str) -> DataFrame:
+    """Apply ``work`` to blocks of texts of one language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = defaultdict(list), 0
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                waiting[lang.as_py()].append(text.as_py())
-                size += len(waiting[lang.as_py()][-1])
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                waiting[lang].append(text)
+                size += len(text)
                 if size >= BLOCK_BYTES:
-                    yield from flush()
-                    size = 0
-        yield from flush()
+                    for block in waiting.items():
+                        yield from work(*block)
+                    waiting, size = defaultdict(list), 0
+        for block in waiting.items():
+            yield from work(*block)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _frequent_keys(texts: DataFrame, min_count: int, lengths: range, proposed: _Files) -> DataFrame:
+    """Keys of phrases of some ``lengths`` whose parts were ``proposed`` and that occur ``min_count`` times."""
+
+    def count(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
+        _, hashes, places, keys = _hashed(lang, block)
+        for length in range(1, lengths.stop):
+            if length > 1:
+                at = _pairs(contained(keys.view("i8"), proposed), places)
+                places = places[at]
+                keys = _joined(keys[at], hashes[places + length - 1])
+            if length in lengths:
+                distinct, n = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view("i8")), pa.array(n)], ["key", "n"])
+
+    return _by_blocks(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key")
+
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words", "key").agg(F.sum("n").alias("n"))
+def propose(texts: DataFrame, min_count: int, most_words: int) -> DataFrame:
+    """Keys of all phrases of up to ``most_words`` words that occur ``min_count`` times in a sample, found length by length."""
+    folder = run_dir(texts.sparkSession, "phrases")
+    found = stored(_frequent_keys(texts, min_count, range(1, 2), []), "phrases")
+    for length in range(2, most_words + 1):
+        longer = stored(_frequent_keys(texts, min_count, range(length, length + 1), save_sorted(found, folder)), "phrases")
+        found = found.unionByName(longer)
+    return found
 
 
-def frequent_phrases(texts: DataFrame, min_count: int, most_words: int, guess: DataFrame | None = None) -> DataFrame:
-    """Exact counts of all phrases that occur at least ``min_count`` times: lang, phrase, words, key, n.
+def frequent_phrases(texts: DataFrame, min_count: int, most_words: int, proposals: DataFrame) -> DataFrame:
+    """Exact counts of all phrases that occur at least ``min_count`` times: lang, phrase, words, n.
 
-    ``texts`` has lang and text (binary), neither null. ``guess`` holds the ``key`` of phrases thought frequent, along with
-    all their parts. A good guess saves passes over the texts, and a bad one changes no count. For each language a row
-    without phrase has the number of its words.
+    ``texts`` has lang and text (binary), neither null. ``proposals`` holds the ``key`` of phrases thought frequent. Bad ones cost
+    time but change no count. For each language a row without phrase has the number of its words.
     """
-    keys = guess if guess is not None else texts.sparkSession.createDataFrame([], "key long")
-    proposed, counted, passes = save_sorted(keys, run_dir(texts.sparkSession, "phrases")), None, []
-    while True:
-        found = _count(texts, most_words, proposed, counted).where((F.col("n") >= min_count) | F.col("phrase").isNull())
-        passes.append(stored(found, "phrases"))
-        # The longest phrases are part of no other, so missing one needs no further pass.
-        missed = passes[-1].where(F.col("phrase").isNotNull() & (F.col("words") < most_words)).select("key").join(keys, "key", "left_anti")
-        if missed.isEmpty():
-            return reduce(DataFrame.unionByName, passes)
-        keys = stored(keys.unionByName(missed), "phrases")
-        proposed, counted = save_sorted(keys, run_dir(texts.sparkSession, "phrases")), proposed
+    folder = run_dir(texts.sparkSession, "phrases")
+    proposed = save_sorted(proposals, folder)
+    frequent = save_sorted(_frequent_keys(texts, min_count, range(1, most_words + 1), proposed), folder)
+
+    def fetch(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
+        words, hashes, places, keys = _hashed(lang, block)
+        yield _rows(lang, pa.nulls(1, pa.string()), 0, np.array([len(places)]))
+        held = contained(keys.view("i8"), frequent)
+        for length in range(1, most_words + 1):
+            if length > 1:
+                at, known = _pairs(held, places), contained(keys.view("i8"), proposed)
+                places = places[at]
+                keys = _joined(keys[at], hashes[places + length - 1])
+                # What the first pass didn't count, for want of a part, may be frequent.
+                held = contained(keys.view("i8"), frequent) | ~(known[at] & known[at + 1])
+            _, first, n = np.unique(keys[held], return_index=True, return_counts=True)
+            starts = places[held][first]
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(starts + k)) for k in range(length)), b" ")
+            yield _rows(lang, phrases.cast(pa.string(), safe=False), length, n)
+
+    counts = _by_blocks(texts, fetch, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return stored(counts.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrases")
+
+
+def _rows(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
 
 
 def _part(first: Column | int, length: Column | int) -> Column:
@@ -139,15 +159,15 @@ def mine(
     its places. Phrases are found in lower case (A-Z only) and within pieces of text, which end at ``PIECE_ENDS``.
 
     ``sample`` is the share of texts that proposes phrases, and ``caution`` the share of the expected count that suffices there.
-    Both only change how many passes are needed. Texts without ``lang`` count as ``und``, null texts as empty, and repeated rows as often
+    Both change only the work to do, never the result. Texts without ``lang`` count as ``und``, null texts as empty, and repeated rows as often
     as they occur; other columns are ignored. Returns lang, rank, phrase, a, l, r, n and score.
     """
     texts = docs.select(
         F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     )
     part = stored(texts.sample(fraction=sample, seed=seed), "phrases")
-    guess = frequent_phrases(part, max(int(min_count * sample * caution), 1), most_words).where(F.col("phrase").isNotNull() & (F.col("words") < most_words))
-    counts = frequent_phrases(texts, min_count, most_words, guess.select("key"))
+    proposals = propose(part, max(int(min_count * sample * caution), 1), most_words - 1)
+    counts = frequent_phrases(texts, min_count, most_words, proposals)
 
     totals = counts.where("phrase is null").select("lang", F.col("n").cast("decimal(20)").alias("n"))
     known = counts.where("phrase is not null").select("lang", "phrase", "words", F.col("n").alias("a"))

@@ -56,10 +56,11 @@ def test_equals_brute_force(spark, texts, sample, caution):
 
 def test_wrong_guesses_change_no_count(spark, texts):
     rows = spark.createDataFrame([("en", bytearray((t or "").encode())) for _, _, t, *_ in texts], "lang string, text binary")
-    plain = collocations.frequent_phrases(rows, 30, 3)
-    some = plain.where("words = 1").select("key").limit(3)
-    guessed = collocations.frequent_phrases(rows, 30, 3, some)
-    assert sorted(plain.collect(), key=str) == sorted(guessed.collect(), key=str)
+    good = collocations.propose(rows, 30, 2)
+    words = {r.phrase: r for r in collocations.frequent_phrases(rows, 30, 4, good).collect()}
+    for guess in (good.limit(3), good.where("false")):
+        guessed = collocations.frequent_phrases(rows, 30, 4, guess)
+        assert {r.phrase: r for r in guessed.collect()} == words
 
 
 def test_no_texts(spark):
