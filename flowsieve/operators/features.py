@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowsieve.sources.sinks import write_table
+from flowsieve.workspace import run_dir
+
 UNSCALED = "unscaled_features"
 SCALED = "features"
 
@@ -80,3 +83,39 @@ def approx_feature_quantiles(df: DataFrame, columns: list[str], probs=(0.25, 0.5
             *[F.col("_s.q").getItem(i).alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)],
         )
     )
+
+
+def feature_drift(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """How far each feature's distribution moved: (position, feature, mean_before, mean_after, drift).
+
+    Drift is the two-sample Kolmogorov-Smirnov distance, the largest difference between the shares of rows at or below
+    any value. Rows are first counted by feature and value. The counts are then cut into ranges of about equal size, along
+    feature and value, and running sums within a range are raised by the totals of the ranges before it, so no task ever holds a
+    whole feature. Features must be finite. If a side has no rows, its means and all drifts are NULL.
+    """
+    def values(df: DataFrame, first: int) -> DataFrame:
+        wide = df.select(*[F.col(c).cast("double").alias(str(i)) for i, c in enumerate(columns, 1)])
+        long = wide.unpivot([], wide.columns, "position", "value")
+        return long.groupBy(F.col("position").cast("int").alias("position"), "value").agg(
+            (F.count(F.lit(1)) * first).alias("a"), (F.count(F.lit(1)) * (1 - first)).alias("b")
+        )
+
+    spark = before.sparkSession
+    counts = values(before, 1).unionByName(values(after, 0)).groupBy("position", "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    ranged = counts.repartitionByRange("position", "value").withColumn("range", F.spark_partition_id())
+    # Stored, because a row must keep its range whoever reads it.
+    ranged = write_table(ranged, run_dir(spark, "feature_drift") + "/counts")
+
+    whole = Window.partitionBy("position")
+    earlier = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("position", "range").agg(F.sum("a").alias("_a"), F.sum("b").alias("_b")).select(
+        "position", "range", F.sum("_a").over(whole).alias("all_a"), F.sum("_b").over(whole).alias("all_b"),
+        F.coalesce(F.sum("_a").over(earlier), F.lit(0)).alias("before_a"), F.coalesce(F.sum("_b").over(earlier), F.lit(0)).alias("before_b"),
+    )
+    so_far = Window.partitionBy("position", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = ranged.select("*", F.sum("a").over(so_far).alias("sum_a"), F.sum("b").over(so_far).alias("sum_b")).join(totals, ["position", "range"])
+    share_a, share_b = (F.try_divide(F.col(f"before_{s}") + F.col(f"sum_{s}"), F.col(f"all_{s}")) for s in "ab")
+    mean_a, mean_b = (F.try_divide(F.sum(F.col("value") * F.col(s)), F.sum(s)) for s in "ab")
+    moved = sums.groupBy("position").agg(mean_a.alias("mean_before"), mean_b.alias("mean_after"), F.max(F.abs(share_a - share_b)).alias("drift"))
+    names = spark.createDataFrame(list(enumerate(columns, 1)), "position int, feature string")
+    return names.join(moved, "position", "left").select("position", "feature", "mean_before", "mean_after", "drift")

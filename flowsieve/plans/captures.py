@@ -176,3 +176,8 @@ def victim_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_window_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each flood ran on each day, and which others ran at the same time."""
     return profile.attack_windows(cleaned(spark, data_dir))
+
+
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents: when each victim was under which flood, for how long and from how many sources."""
+    return profile.attack_episodes(cleaned(spark, data_dir), gap_seconds=60)

@@ -1,6 +1,6 @@
 """Steps shared by the jobs: where the tables are, ingest, cleaning, rule scoring, and the
 prepared table (cleaned flows with copy counts, split and finite flag) that every
-cleaned-flow, evaluation and model job reads."""
+model job reads."""
 
 from __future__ import annotations
 
@@ -54,12 +54,11 @@ def ingested(spark: SparkSession, data_dir: str, layout: Layout = LAYOUT, with_s
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep_raw_label: bool = False, layout: Layout = LAYOUT) -> DataFrame:
-    """Cleaned, labelled flows. Without the raw label they are read from a prepared table
-    that is written from the capture files for this call."""
-    if keep_raw_label:
-        wide_row_settings(spark)
-        return clean_flows(ingested(spark, data_dir, layout), keep_raw_label=True)
-    return prepare(spark, data_dir, "cleaned", layout).cleaned
+    """Cleaned, labelled flows, planned straight from the capture files: nothing is written.
+
+    Jobs that read flows many times, such as model fits, take them from ``prepare`` instead.
+    """
+    return clean_flows(ingested(spark, data_dir, layout), keep_raw_label=keep_raw_label)
 
 
 def with_rule_scores(df: DataFrame) -> DataFrame:

@@ -221,6 +221,26 @@ SELECT * FROM present UNION ALL SELECT * FROM missing"""
 
 CLASS_COUNTS_SQL = CLEANED_FLOWS + "SELECT label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY label"
 
+def _drift() -> str:
+    """Kolmogorov-Smirnov distance between the two days for every feature."""
+    day = "SELECT DISTINCT {columns} FROM flows_day{n} WHERE {complete}"
+    days = ", ".join(
+        f"day{n} AS (SELECT * FROM ({day.format(columns=_SELECT_INGEST, n=n, complete=_complete(COLUMNS, FLOATS))}) WHERE {_FINITE})" for n in (1, 2)
+    )
+    values = " UNION ALL ".join(
+        f"SELECT {i} AS position, '{c}' AS feature, {n} AS day, CAST(CAST({_q(c)} AS {'FLOAT' if c in FLOATS else 'DOUBLE'}) AS DOUBLE) AS value FROM day{n}"
+        for i, c in enumerate(FEATURES, 1) for n in (1, 2)
+    )
+    return f"""WITH {days}, vals AS ({values}),
+counts AS (SELECT position, feature, value, count_if(day = 1) AS a, count_if(day = 2) AS b FROM vals GROUP BY ALL),
+shares AS (
+  SELECT *, sum(a) OVER w / sum(a) OVER (PARTITION BY position) AS share_a, sum(b) OVER w / sum(b) OVER (PARTITION BY position) AS share_b
+  FROM counts WINDOW w AS (PARTITION BY position ORDER BY value)
+)
+SELECT position, feature, sum(value * a) / sum(a) AS mean_day1, sum(value * b) / sum(b) AS mean_day2, max(abs(share_a - share_b)) AS drift
+FROM shares GROUP BY position, feature"""
+
+
 SQL = {
     "scan_flow_file": "SELECT * FROM flows_day1",
     "harmonize_types": (
@@ -324,6 +344,17 @@ FROM scored WHERE {_u('split')} >= 0.8""",
         "SELECT flow_id, label, [" + ", ".join(f"CAST({_q(c)} AS DOUBLE)" for c in FEATURES) + "] AS unscaled_features FROM cleaned"
     ),
     "fit_scaler": CLEANED_FLOWS + _stat_rows("finite"),
+    "attack_episodes": CLEANED_FLOWS + """, attacks AS (
+  SELECT *, flow_start - lag(flow_start) OVER (PARTITION BY destination_ip, attack_type ORDER BY flow_start) > INTERVAL 60 SECONDS AS quiet
+  FROM cleaned WHERE label = 1
+),
+numbered AS (
+  SELECT *, count_if(coalesce(quiet, false)) OVER (PARTITION BY destination_ip, attack_type ORDER BY flow_start) AS episode FROM attacks
+)
+SELECT destination_ip, attack_type, min(flow_start) AS first_start, max(flow_start) AS last_start, count(*) AS flows,
+       count(DISTINCT source_ip) AS sources, CAST(sum(total_fwd_packets) AS BIGINT) AS fwd_packets
+FROM numbered GROUP BY destination_ip, attack_type, episode""",
+    "feature_drift": _drift(),
     "validate_capture_schemas": _schema_report(),
     "incremental_clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
     "speedup_efficiency": """WITH runs AS (SELECT DISTINCT * FROM run_log),

@@ -20,6 +20,7 @@ from flowsieve.operators.prepare import finite_flows
 from flowsieve.operators.sampling import SPLIT, assign_split
 from flowsieve.plans.common import cleaned, rule_scored
 from flowsieve.schema import LABEL, feature_columns
+from flowsieve.sources.published import publish
 from flowsieve.sources.sinks import read_csv_text, write_csv
 from flowsieve.workspace import run_dir
 
@@ -83,16 +84,14 @@ def probability_string(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_predictions_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Test-side label, prediction and probability text written as a CSV folder and read back.
 
-    The CSV folder is ``predictions.csv`` in ``output``, or in a new folder of this run. It must
-    not exist yet: earlier exports are never replaced.
+    It is published as ``predictions_csv`` of ``output``, by default a new folder of this run.
     """
     test = assign_split(_with_probability(spark, data_dir)).where(F.col(SPLIT) == "test")
     out = test.select(
         LABEL, F.col("prediction").cast("double").alias("prediction"),
         probability_string_of("probability").alias("probability_str"),
     )
-    path = (output or run_dir(spark, "export_predictions_csv")) + "/predictions.csv"
-    write_csv(out, path)
+    path = publish(spark, output or run_dir(spark, "export_predictions_csv"), "predictions_csv", lambda path: write_csv(out, path))
     return read_csv_text(spark, path, "label int, prediction double, probability_str string")
 
 

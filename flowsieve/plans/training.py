@@ -30,6 +30,7 @@ from flowsieve.operators.sampling import SPLIT, sample_fraction, stored_row_spli
 from flowsieve.plans.common import LAYOUT, Prepared, prepare, read_table
 from flowsieve.schema import ATTACK_TYPE, LABEL, feature_columns, float_columns
 from flowsieve.sources.captures import harmonize_types
+from flowsieve.sources.published import publish
 from flowsieve.sources.sinks import load_model, save_model, write_csv, write_table
 from flowsieve.workspace import run_dir
 
@@ -90,24 +91,22 @@ def detect_attacks_forest(spark: SparkSession, data_dir: str, output: str | None
     """The main job: prepare, fit a 5-tree forest, score the test side, report four metrics.
 
     Along the way it records the row counts per stage, writes the test predictions as CSV
-    (label, prediction, probability_str) and saves the fitted model: ``row_counts``,
-    ``predictions_csv`` and ``model`` in ``output``, or in a new folder of this run. Earlier
-    results are never replaced, so ``output`` must not hold any.
+    (label, prediction, probability_str) and saves the fitted model. These are published as
+    ``row_counts``, ``predictions_csv`` and ``model`` of ``output``, by default a new folder of this run.
     """
     prepared = prepare(spark, data_dir, "detect_attacks_forest")
     folder = output or prepared.folder
     model = _fit_forest(prepared, num_trees=5)
-    save_model(model, folder + "/model")
+    publish(spark, folder, "model", lambda path: save_model(model, path))
     scored = write_table(
         mdl.score(model, prepared.test).select(
             LABEL, F.col("prediction").cast("double").alias("prediction"), "probability"
         ).withColumn("probability_str", probability_string("probability")).drop("probability"),
         prepared.folder + "/test_predictions",
     )
-    write_csv(scored, folder + "/predictions_csv")
-    spark.createDataFrame(list(prepared.counts.items()), "stage string, n bigint").write.parquet(
-        folder + "/row_counts"
-    )
+    publish(spark, folder, "predictions_csv", lambda path: write_csv(scored, path))
+    counts = spark.createDataFrame(list(prepared.counts.items()), "stage string, n bigint")
+    publish(spark, folder, "row_counts", counts.write.parquet)
     return ev.metrics_summary(scored, digits=None)
 
 
@@ -140,18 +139,18 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mdl.top_features(feature_importance(spark, data_dir), k=15)
 
 
-def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def save_load_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the fitted scaler-and-forest model, load it back and prove it scores identically.
 
+    It is published as ``model`` of ``output``, by default a new folder of this run.
+
     Each test row is scored by the original model and then, in the same projection, by the
     reloaded one, so the comparison is row by row without a join. Any row whose prediction or
     probabilities differ raises. The result is the reloaded model's (label, prediction, n).
     """
     prepared = prepare(spark, data_dir, "save_load_model")
     model = _fit_forest(prepared, num_trees=20)
-    path = prepared.folder + "/model"
-    save_model(model, path, overwrite=True)
-    loaded = load_model(path)
+    loaded = load_model(publish(spark, output or prepared.folder, "model", lambda path: save_model(model, path)))
     original = mdl.score(model, prepared.test).select(
         *prepared.features, LABEL,
         F.col("prediction").alias("_a_prediction"),
@@ -208,7 +207,7 @@ def speedup_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ day 1 / day 2 ----
 
-def _clean_capture(df: DataFrame) -> DataFrame:
+def clean_capture(df: DataFrame) -> DataFrame:
     """One capture cleaned on its own: harmonised, then incomplete, repeated and infinite rows dropped."""
     return finite_flows(clean_flows(harmonize_types(df)))
 
@@ -223,7 +222,7 @@ def fit_day_model(
     model, its feature order and the run folder.
     """
     folder = run_dir(spark, job)
-    day1 = write_table(_clean_capture(read_table(spark, data_dir, LAYOUT.training_day)), folder + "/day1")
+    day1 = write_table(clean_capture(read_table(spark, data_dir, LAYOUT.training_day)), folder + "/day1")
     features = feature_columns(day1.schema)
     forest = mdl.random_forest(num_trees=num_trees, max_depth=5, seed=42)
     model = mdl.fit_flow_model(day1, day1, features, forest)
@@ -234,7 +233,7 @@ def fit_day_model(
 
 def cleaned_test_day(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
     """The test-day capture cleaned on its own, with the training day's feature types."""
-    return _clean_capture(read_table(spark, data_dir, LAYOUT.test_day)).select(
+    return clean_capture(read_table(spark, data_dir, LAYOUT.test_day)).select(
         "flow_id", "flow_start", ATTACK_TYPE, LABEL, *features
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowsieve.plans import training
 from flowsieve.plans.common import prepare
+from flowsieve.sources.published import current
 from flowsieve.sources.sinks import load_model, read_csv_text
 
 
@@ -103,13 +104,13 @@ def test_compared_models_all_beat_the_majority_class(spark, data_root):
     assert all(r.accuracy > majority and 0 <= r.f1 <= 1 for r in rows)
 
 
-def test_main_job_leaves_its_results_where_asked(spark, small_dir, tmp_path):
+def test_main_job_leaves_its_results_where_asked_and_a_second_run_replaces_them(spark, small_dir, tmp_path):
     output = str(tmp_path / "results")
     training.detect_attacks_forest(spark, small_dir, output)
+    first = current(spark, output, "model")
+    training.detect_attacks_forest(spark, small_dir, output)
     prepared = prepare(spark, small_dir, "test")
-    assert {r.stage: r.n for r in spark.read.parquet(output + "/row_counts").collect()} == prepared.counts
+    assert {r.stage: r.n for r in spark.read.parquet(current(spark, output, "row_counts")).collect()} == prepared.counts
     # Flows with an infinite feature count as test rows but can't be scored.
-    assert read_csv_text(spark, output + "/predictions_csv").count() == prepared.test.count() > 0
-    assert load_model(output + "/model").stages
-    with pytest.raises(Exception, match="already exists"):
-        training.detect_attacks_forest(spark, small_dir, output)
+    assert read_csv_text(spark, current(spark, output, "predictions_csv")).count() == prepared.test.count() > 0
+    assert current(spark, output, "model") != first and load_model(current(spark, output, "model")).stages
