@@ -253,18 +253,19 @@ def roc_curve(scored: DataFrame, label: str = "label", score: str = "score", dro
     """
     by = tuple(by)
     r = running_totals(score_counts(scored, label, score, by), by)
+    first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
     if drop_intermediate:
-        first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
         last = F.col("next_pos").isNull()
         same_step = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
         r = r.where(first | last | ~same_step)
-    points = r.select(
-        *by, F.col("score").alias("threshold"),
+    point = F.struct(
+        F.col("score").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double")).alias("tpr"),
     )
-    origin = r.select(*by).distinct().select(*by, F.lit(_INF).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
-    return origin.unionByName(points)
+    origin = F.struct(F.lit(_INF).alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    # The highest score's row brings the origin along, so the curve is computed once.
+    return r.select(*by, F.inline(F.when(first, F.array(origin, point)).otherwise(F.array(point))))
 
 
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score", by: tuple[str, ...] = ()) -> DataFrame:

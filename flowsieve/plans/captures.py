@@ -144,7 +144,9 @@ def capture_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per capture file, before any cleaning: rows and how many are incomplete, infinite,
     repeated or carry an untidy label."""
     files = cap.capture_files(spark, data_dir, LAYOUT.captures)
-    return profile.capture_quality(cap.read_capture_groups(spark, files, with_source=True))
+    quality = profile.capture_quality(cap.read_capture_groups(spark, files, with_source=True))
+    listed = spark.createDataFrame([(f.source,) for f in files], "source string")
+    return listed.join(quality, "source", "left").na.fill(0)  # a file without rows has counts of 0
 
 
 def quarantine_bad_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -357,6 +357,13 @@ FROM numbered GROUP BY destination_ip, attack_type, episode""",
     "feature_drift": _drift(),
     "validate_capture_schemas": _schema_report(),
     "incremental_clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
+    "stream_ingest_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
+    "stream_class_counts_per_minute": CLEANED_FLOWS + (
+        "SELECT date_trunc('minute', flow_start) AS window_start, label, CAST(count(*) AS BIGINT) AS n FROM cleaned GROUP BY 1, 2"
+    ),
+    "stream_confusion_matrix": CLEANED_FLOWS + """, grid AS (SELECT a.l AS label, p.l AS prediction FROM (VALUES (0), (1)) a(l), (VALUES (0), (1)) p(l))
+SELECT g.label, g.prediction, CAST(count(s.label) AS BIGINT) AS n
+FROM grid g LEFT JOIN scored s ON s.label = g.label AND s.prediction = g.prediction GROUP BY g.label, g.prediction""",
     "speedup_efficiency": """WITH runs AS (SELECT DISTINCT * FROM run_log),
 b AS (SELECT *, first_value(seconds) OVER (PARTITION BY experiment ORDER BY fraction, run_id
                                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS base FROM runs)

@@ -72,11 +72,12 @@ def is_float(data_type: T.DataType) -> bool:
 
 
 def wider_type(a: str, b: str) -> str:
-    """The type a union of two numeric type names takes, or ``a`` when they are equal."""
+    """The type a union of two numeric type names takes: a whole number beside a float needs a double."""
     if a == b:
         return a
     if a in NUMERIC_PRECEDENCE and b in NUMERIC_PRECEDENCE:
-        return max(a, b, key=NUMERIC_PRECEDENCE.index)
+        wider = max(a, b, key=NUMERIC_PRECEDENCE.index)
+        return "double" if wider == "float" else wider
     raise ValueError(f"no common type for {a} and {b}")
 
 

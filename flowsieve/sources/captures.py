@@ -69,8 +69,12 @@ def capture_files(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     listed = list_capture_files(spark, folder, pattern)
     if not listed:
         raise FileNotFoundError(f"no capture file matching {pattern!r} in {folder}")
-    # Footers are read concurrently; each read touches only one file's metadata.
-    with ThreadPoolExecutor(max_workers=min(16, len(listed))) as pool:
+    return with_schemas(spark, listed)
+
+
+def with_schemas(spark: SparkSession, listed: list[tuple[str, int, str]]) -> list[CaptureFile]:
+    """Listed files with the schema each is stored with. Footers are read sixteen at a time."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
         schemas = list(pool.map(lambda f: spark.read.parquet(f[0]).schema, listed))
     return [CaptureFile(p, _source_name(p), s, n, m) for (p, n, m), s in zip(listed, schemas)]
 
@@ -215,8 +219,8 @@ def schema_report(
         ]
         if not stored:
             targets[key] = None
-        elif kind in ("int", "float") and all(s in NUMERIC_PRECEDENCE for s in stored):
-            targets[key] = reduce(wider_type, stored)
+        elif kind in ("int", "float") and (numeric := [s for s in stored if s in NUMERIC_PRECEDENCE]):
+            targets[key] = reduce(wider_type, numeric)
         else:
             targets[key] = stored[0]
     rows = []

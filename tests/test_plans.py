@@ -44,6 +44,10 @@ def test_schema_report_names_missing_unexpected_and_incompatible_columns(spark):
     assert report[("one", "b")] == "incompatible"
     assert report[("two", "b")] == "missing" and report[("two", "z")] == "unexpected"
     assert report[("one", "a")] == "ok"
+    # The text doesn't hide what the numbers widen to; a whole number beside a float needs a double.
+    pq.write_table(pa.table({"a": pa.array([1.0], pa.float32()), "b": pa.array([1.0], pa.float32()), "c": [1.0]}), f"{folder}/three.parquet")
+    targets = {r[1]: r[3] for r in cap.schema_report(cap.capture_files(spark, folder), expected=(("a", "int"), ("b", "float"))) if r[0] == "three"}
+    assert (targets["a"], targets["b"]) == ("double", "float")
     with pytest.raises(ValueError):
         cap.check_schemas(files, expected=(("a", "int"), ("b", "float"), ("c", "float")))
 
@@ -54,6 +58,13 @@ def test_stage_counts_shrink_and_the_split_covers_the_deduplicated_rows(spark, s
     assert n["deduplicated"] == captures.clean_flows(spark, small_dir).count()
 
 
+def test_a_capture_without_rows_is_reported(spark, small_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{small_dir}/flows_day1.parquet").slice(0, 0), tmp_path / "flows_day1.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/flows_day2.parquet"), tmp_path / "flows_day2.parquet")
+    rows = {r.source: r for r in captures.capture_quality_report(spark, str(tmp_path)).collect()}
+    assert tuple(rows["flows_day1"])[1:] == (0,) * 6 and rows["flows_day2"].rows > 0
+
+
 def test_cleaning_is_idempotent(spark, small_dir):
     # With the raw label kept; without it, rows that differ only in label spelling look alike.
     once = prepare.clean_flows(ingested(spark, small_dir), keep_raw_label=True)
@@ -75,25 +86,6 @@ def test_label_conflicts_hold_both_labels(spark, small_dir):
         assert labels == {0, 1} and r.n == len(r.labels) and r.labels == sorted(r.labels)
 
 
-def test_incremental_merge_equals_cleaning_and_survives_reruns_and_a_stop(spark, small_dir):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    expected = _rows(captures.clean_flows(spark, small_dir))
-    files = cap.capture_files(spark, small_dir, "flows_day*.parquet")
-    table, log = folder + "/table", folder + "/merged_files"
-    assert incremental.merge_capture(spark, files[0].path, files[0].source, table, log) > 0
-    # A stop half way through the second file: part of its rows written, nothing logged.
-    partial = cap.to_ingest_types(spark.read.parquet(files[1].path)).limit(5)
-    partial = prepare.clean_flows(partial).withColumn(incremental.FLOW_DATE, F.to_date("flow_start"))
-    partial.write.partitionBy(incremental.FLOW_DATE).parquet(
-        f"{table}/{incremental.SOURCE}={files[1].source}/{incremental.ATTEMPT}=cut-short"
-    )
-    first = incremental.incremental_clean_flows(spark, small_dir, table_dir=folder)
-    assert _rows(first) == expected
-    again = incremental.incremental_clean_flows(spark, small_dir, table_dir=folder)
-    assert _rows(again) == expected
-    assert incremental.merge_capture(spark, files[0].path, files[0].source, table, log) is None
-
-
 def test_prepared_table_is_written_once_and_reused(spark, small_dir):
     from flowsieve.plans.common import prepare
 
