@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents, also edited ones.
 
-Each test item is looked for by all its runs of four words, however common. Wherever one occurs, and
-the words around it include enough of the item's to reach the score at all, the item is aligned with
-them by the Smith-Waterman method, which tolerates replaced, missing and added words.
+Each test item is looked for by all its pairs of neighbouring words, however common, also with another word between
+them. Where a text holds as many of them close together as any copy that reaches the score must have kept, the item is aligned with the words there
+by the Smith-Waterman method, which tolerates replaced, missing and added words.
 
 Test items are read in blocks of bounded size, and each block is one pass over the documents: a
 larger benchmark takes more passes, never more memory.
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from flowsieve.llm.storage import checkpointed
 
-SEED_WORDS = 4
+#: Shorter items say too little for an edited copy to count.
+SHORT_WORDS = 4
 #: Characters of test items that one pass over the documents looks for.
 BLOCK_CHARACTERS = 20_000_000
 _WORD = re.compile(r"\w+")
@@ -34,10 +36,6 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _runs(words: list[str]) -> Iterator[tuple[str, ...]]:
-    return zip(*(words[i:] for i in range(SEED_WORDS)), strict=False)
-
-
 def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     """Best local alignment: its score for each word of ``item`` (1: a whole exact copy), and where it lies in ``passage``."""
     columns = np.arange(len(passage) + 1)
@@ -62,40 +60,53 @@ def align(item: list[str], passage: list[str]) -> tuple[float, int, int]:
     return best[0] / max(len(item), 1), best[1], best[2]
 
 
-def _places(words: list[str], seeds: dict[tuple[str, ...], list[tuple[int, int]]], lengths: dict[int, int]) -> Iterator[tuple[int, int, int]]:
+def _least_pairs(length: int, min_score: float) -> int:
+    """Pairs of neighbours that any copy of an item still holds, at most one word apart, if it reaches the score.
+
+    Replacing or leaving out a word costs its match and half a word more, and parts two pairs. Adding two words or more
+    between neighbours costs a word, and parts one.
+    """
+    return max(length - 1 - int(2 * (1 - min_score) * length / (_MATCH - _GAP)), 1)
+
+
+def _places(words: list[str], seeds: dict[tuple[str, str], list[tuple[int, int]]], lengths: dict[int, int], least: dict[int, int]) -> Iterator[tuple[int, int, int]]:
     """Test items that a text may hold, each with the stretch of words to compare."""
-    if seeds.keys().isdisjoint(_runs(words)):
-        return
     begins = defaultdict(list)
-    for at, run in enumerate(_runs(words)):
-        for item, offset in seeds.get(run, ()):
-            begins[item].append(at - offset)
+    for apart in (1, 2):
+        for at, pair in enumerate(zip(words, words[apart:], strict=False)):
+            if pair in seeds:
+                for item, offset in seeds[pair]:
+                    begins[item].append(at - offset)
     for item, found in begins.items():
-        found = np.unique(found)
-        margin = lengths[item] // 4 + 2
+        if len(found) < least[item]:
+            continue
+        found, margin = np.sort(found), lengths[item] // 4 + 2
         for near in np.split(found, np.flatnonzero(np.diff(found) > lengths[item]) + 1):
-            yield item, max(0, int(near[0]) - margin), int(near[-1]) + lengths[item] + margin
+            if len(near) >= least[item]:
+                yield item, max(0, int(near[0]) - margin), int(near[-1]) + lengths[item] + margin
 
 
 def _find(docs: DataFrame, items: dict[int, list[str]], min_score: float) -> DataFrame:
     seeds = defaultdict(list)
     for item, words in items.items():
-        for offset, run in enumerate(_runs(words)):
-            seeds[run].append((item, offset))
-    shared = docs.sparkSession.sparkContext.broadcast((dict(seeds), items, {i: len(w) for i, w in items.items()}))
+        for offset, pair in enumerate(pairwise(words)):
+            seeds[pair].append((item, offset))
+    lengths = {i: len(w) for i, w in items.items()}
+    least = {i: _least_pairs(n, min_score) for i, n in lengths.items()}
+    shared = docs.sparkSession.sparkContext.broadcast((dict(seeds), items, lengths, least))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seeds, items, lengths = shared.value
+        seeds, items, lengths, least = shared.value
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
                 words = words_of(text)
-                for item, low, high in _places(words, seeds, lengths):
+                for item, low, high in _places(words, seeds, lengths, least):
                     # Every word that aligns adds one at most, so fewer known words can't reach the score.
                     if sum(map(set(words[low:high]).__contains__, items[item])) / lengths[item] < min_score:
                         continue
                     score, start, end = align(items[item], words[low:high])
-                    if score >= min_score:
+                    if score >= (min_score if lengths[item] >= SHORT_WORDS else 1):
                         rows.append((doc_id, item, score, low + start, low + end))
             if rows:
                 yield pd.DataFrame(rows)
@@ -109,8 +120,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other
     columns are ignored. Returns one row per document and item: doc_id, item_id, score (share of
     the item's words that align, less half a word for every difference), and the words from
-    ``start`` to before ``end`` that hold it best. Null and empty texts hold nothing. Items of fewer
-    than four words are not looked for. Rows without an id are left out; repeated rows count once.
+    ``start`` to before ``end`` that hold it best. Null and empty texts hold nothing. Items of fewer than
+    ``SHORT_WORDS`` words must occur exactly, and those of one word are not looked for. Very long texts take memory for all their words. Rows without an id are left out; repeated rows count once.
     """
     # Blocks are cut by running size, so each one is read by a bounded query of its own.
     usable = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
@@ -126,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     found = None
     for block in blocks:
         rows = sized.where(F.col("part").isin(block)).select("item_id", "text").collect()
-        items = {r.item_id: words for r in rows if len(words := words_of(r.text)) >= SEED_WORDS}
+        items = {r.item_id: words for r in rows if len(words := words_of(r.text)) >= 2}
         leaks = _find(docs.where("doc_id is not null"), items, min_score)
         found = leaks if found is None else found.unionByName(leaks)
     best = W.partitionBy("doc_id", "item_id").orderBy(F.desc("score"), "start", "end")

@@ -21,8 +21,10 @@ MAX_REPEATED_PERCENT = 30
 MIN_KEPT_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
 _SPACES = "\t\n\x0b\f\r"
-#: What may end a line of prose.
-LINE_ENDS = ".!?:;…\"'”»)]"
+#: Spaces beyond ASCII: no-break, ideographic.
+_WIDE_SPACES = "\xa0\u3000"
+#: What may end a line of prose, in the scripts of Europe, India, Arabia, Ethiopia, Armenia and East Asia.
+LINE_ENDS = ".!?:;…\"'”»)]।॥؟۔።։。！？」』）"
 #: Phrases of standard notices, in lower case, looked for in lines of up to so many characters.
 NOTICES = (
     "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookies", "javascript", "lorem ipsum",
@@ -41,12 +43,15 @@ def _symbols(text: Column) -> Column:
 
 
 def line_passes(bare: Column) -> Column:
-    """Whether a line without spaces at its end is prose; blank lines pass."""
+    """Whether a line without spaces at its end is prose; blank lines pass.
+
+    Scripts without capitals equal both their upper and lower case, and so don't count as shouting.
+    """
     return (bare == "") | (
         F.substring(bare, -1, 1).isin(*LINE_ENDS)
         & (F.length(bare) - F.length(F.translate(bare, "|", "")) < 3)
         & (_symbols(bare) * 20 <= F.length(bare))
-        & ((bare != F.upper(bare)) | (F.length(bare) < 20))
+        & ((bare != F.upper(bare)) | (bare == F.lower(bare)) | (F.length(bare) < 20))
         & ((F.length(bare) > NOTICE_LENGTH) | ~reduce(or_, [F.contains(F.lower(bare), F.lit(n)) for n in NOTICES]))
     )
 
@@ -92,7 +97,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "text", "words", "lines", with_words.alias("full_lines"), F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", " " + _SPACES, "")).cast("long").alias("word_chars"), _symbols(F.col("text")).cast("long").alias("n_symbols"),
     ).withColumn("n_dup_lines", (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"))
-    judged = _repeated_words(counted).withColumn("passed", F.array_join(F.filter(F.transform("lines", F.rtrim), line_passes), "\n"))
+    judged = _repeated_words(counted).withColumn("passed", F.array_join(F.filter(F.transform("lines", lambda line: F.rtrim(line, F.lit(" " + _SPACES + _WIDE_SPACES))), line_passes), "\n"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     share = F.when(F.length("text") > 0, F.length("passed") / F.length("text")).otherwise(0.0)
     return judged.withColumns({"base_failed": failed, "kept_share": share}).select(

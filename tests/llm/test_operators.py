@@ -251,6 +251,49 @@ def test_leaks_with_every_fifth_word_replaced_are_found_beside_exact_ones(spark)
     assert found == {0: pytest.approx(28.5 / 40), 1: 1.0}
 
 
+def test_leaks_equal_an_alignment_with_every_document(spark):
+    pick = random.Random(8)
+    words = [f"word{i}" for i in range(300)]
+    items = {i: pick.choices(words, k=pick.choice([2, 3, 5, 12, 40])) for i in range(12)}
+
+    def edited(item):
+        share, kind = pick.uniform(0, 0.45), pick.choice(["replace", "leave out", "add"])
+        out = []
+        for w in item:
+            change = pick.random() < share
+            out += [w] if not change else {"replace": ["other"], "leave out": [], "add": [w, "other"]}[kind]
+        return out
+
+    texts = [" ".join([*pick.choices(words, k=60), *edited(items[i % 12]), *pick.choices(words, k=60)]) for i in range(80)]
+    every = {step: " ".join("other" if i % step == 0 else w for i, w in enumerate(items[11], 1)) for step in (3, 4)}
+    docs = spark.createDataFrame(list(enumerate([*texts, *every.values()])), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")).collect()
+    expected = {
+        (d.doc_id, i) for d in docs.collect() for i, item in items.items()
+        if decontamination.align(item, d.text.split())[0] >= (0.5 if len(item) >= 4 else 1)
+    }
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(expected) > 40
+    assert decontamination.find_leaks(docs.limit(0), spark.createDataFrame([], "item_id long, text string")).collect() == []
+
+
+def test_line_ends_and_scripts_do_not_decide_about_prose(spark):
+    # Made-up prose: Windows line ends, tabs and no-break spaces at line ends, Hindi, Arabic, Japanese; then shouting.
+    pick = random.Random(1)
+
+    def prose(words, stop, end):
+        return end.join(" ".join(pick.sample(words.split(), 10)) + stop for _ in range(3)) + end
+
+    english = "the red boats went out before dawn and came home late with little to show for it"
+    texts = [
+        *(prose(english, ".", end) for end in ("\r\n", "\t\n", "\xa0\n")), prose("नावें भोर से पहले निकलीं और देर घर लौटीं उनके पास दिखाने को कम था", "।", "\n"),
+        prose("خرجت القوارب قبل الفجر وعادت متأخرة إلى البيت ومعها القليل من السمك", "؟", "\n"),
+        prose("ふね は よあけ まえ に でて おそく かえり みせる もの すこし だけ", "。", "\n"), prose(english, ".", "\n").upper(),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.kept for r in line_rules.judge_documents(docs).orderBy("doc_id").collect()] == [True] * 6 + [False]
+    assert line_rules.judge_documents(docs.limit(0)).collect() == []
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     def page(url, *targets):
         return url, "".join(f'<a href="{t}">x</a>' for t in targets)
