@@ -94,25 +94,33 @@ def _classifier(view: str) -> LogisticRegression:
 
 
 def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> CoTrained:
-    """Learn what is good: ``quality`` 1 and ``toxic`` 0 in ``labels``; rows without either are left out."""
+    """Learn what is good: ``quality`` 1 and ``toxic`` 0 in ``labels``; labels of other documents are left out.
+
+    A quarter of the labels is kept back for calibration, unless that leaves good or bad documents on one side only: then all
+    labels serve both.
+    """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
     )
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sampled = _sample(known, settings.max_labelled).select("doc_id", good)
     pool = _sample(docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti"), settings.max_pool)
     wanted = sampled.unionByName(pool.withColumn("good", F.lit(None).cast("double")))
     views = _views(docs.join(F.broadcast(wanted), "doc_id"))  # bounded by the settings
     rows = stored(views.select("doc_id", "good", "held_words", *_MEASURES, "page_features").repartition(_TRAINING_PARTITIONS), "co_training")
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("kept back")), F.lit(4)) == 0
+    taught_by, checked_by = ~kept_back, kept_back
+    if rows.where("good is not null").select("good", kept_back).distinct().count() < 4:
+        taught_by = checked_by = F.lit(True)
     telling = UnivariateFeatureSelector(featuresCol="held_words", labelCol="good", outputCol="telling_words", selectionMode="numTopFeatures")
     telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(settings.telling_words)
     words = Pipeline(stages=[
         telling, VectorAssembler(inputCols=["telling_words", *_MEASURES], outputCol="text_features"),
-    ]).fit(rows.where(F.col("good").isNotNull() & ~kept_back))
+    ]).fit(rows.where(F.col("good").isNotNull() & taught_by))
     seen = words.transform(rows).select("doc_id", "good", F.lit(1.0).alias("weight"), "text_features", "page_features")
     labelled, unlabelled = seen.where("good is not null"), seen.where("good is null")
-    taught = {view: labelled.where(~kept_back) for view in ("text", "page")}
+    taught = {view: labelled.where(taught_by) for view in ("text", "page")}
 
     def learn(view: str):
         return _classifier(view).fit(taught[view])
@@ -126,14 +134,14 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> CoTrained:
         text, page = both.map(learn, ("text", "page"))
         for _ in range(settings.rounds):
             taught = {
-                "text": labelled.where(~kept_back).unionByName(sure_labels(page)),
-                "page": labelled.where(~kept_back).unionByName(sure_labels(text)),
+                "text": labelled.where(taught_by).unionByName(sure_labels(page)),
+                "page": labelled.where(taught_by).unionByName(sure_labels(text)),
             }
             text, page = both.map(learn, ("text", "page"))
     combined = Pipeline(stages=[
         VectorAssembler(inputCols=["text_raw", "page_raw"], outputCol="views"),
         LogisticRegression(featuresCol="views", labelCol="good", probabilityCol="probability", regParam=0.001),
-    ]).fit(page.transform(text.transform(labelled.where(kept_back))))
+    ]).fit(page.transform(text.transform(labelled.where(checked_by))))
     return CoTrained(words, text, page, combined)
 
 
@@ -148,8 +156,7 @@ def classify(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     rows = docs.select("doc_id", "text", "lang", "source", "n_chars")
     good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
     known = rows.select("doc_id").join(labels.where("quality is not null").select("doc_id", good.alias("good")), "doc_id")
-    numbers = {r.good: r["count"] for r in known.groupBy("good").count().collect()}
-    if min(numbers.get(True, 0), numbers.get(False, 0)) < 20:
+    if known.select("good").distinct().count() < 2:
         nothing = F.lit(None).cast("double")
         return rows.select(
             "doc_id", nothing.alias("text_probability"), nothing.alias("page_probability"), nothing.alias("probability"), F.lit(True).alias("kept")

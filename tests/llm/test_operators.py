@@ -331,3 +331,17 @@ def test_co_training_learns_bad_words_and_keeps_good_documents(spark):
     held_out = [i for i in range(400) if i % 5 == 0]
     assert Counter(found[i] == (i % 4 > 0) for i in held_out)[True] >= 0.95 * len(held_out)
     assert co_training.classify(docs, labels.where("false")).where(~F.col("kept")).isEmpty()
+
+
+def test_co_training_learns_from_few_labels_and_ignores_those_of_absent_documents(spark):
+    texts = ["vile words here" if i % 2 else f"a calm text {i}" for i in range(60)]
+    docs = _docs(spark, texts)
+    few = [(i, 1, i % 2) for i in range(6)]
+    absent = [(1000 + i, 1, 0) for i in range(5000)]
+    for rows in (few, few[:2], [(i, 1, i % 2) for i in range(60)] + absent):
+        labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+        found = co_training.classify(docs, labels, co_training.Settings(max_labelled=100)).where("doc_id is not null").collect()
+        assert len(found) == 61 and all(r.probability is not None for r in found)
+        if len(rows) > 60:
+            assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
+    assert co_training.classify(docs.limit(0), labels).collect() == []
