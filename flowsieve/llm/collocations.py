@@ -28,6 +28,8 @@ from flowsieve.workspace import run_dir
 
 #: Texts are worked on in blocks of about so many bytes.
 BLOCK_BYTES = 4_000_000
+#: Counts that a task gathers before it sums them up.
+GATHERED_ROWS = 1_000_000
 #: Language of texts that name none.
 UNDETERMINED = "und"
 #: These end a piece of text; no phrase goes on past them.
@@ -63,8 +65,27 @@ def _pairs(held: np.ndarray, places: np.ndarray) -> np.ndarray:
 _Work = Callable[[str, list[bytes]], Iterator[pa.RecordBatch]]
 
 
-def _by_blocks(texts: DataFrame, work: _Work, schema: str) -> DataFrame:
-    """Apply ``work`` to blocks of texts of one language."""
+def _summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum counts of the same phrase within a task, so that fewer rows leave it."""
+    gathered, size = [], 0
+
+    def total() -> pa.Table:
+        table = pa.Table.from_batches(gathered)
+        keys = [c for c in table.column_names if c != "n"]
+        return table.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"]).combine_chunks()
+
+    for batch in counts:
+        gathered.append(batch)
+        size += len(batch)
+        if size >= GATHERED_ROWS:
+            yield from total().to_batches()
+            gathered, size = [], 0
+    if gathered:
+        yield from total().to_batches()
+
+
+def _by_blocks(texts: DataFrame, work: _Work, schema: str, gather: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+    """Apply ``work`` to blocks of texts of one language, and ``gather`` to what a task made of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = defaultdict(list), 0
@@ -79,7 +100,7 @@ def _by_blocks(texts: DataFrame, work: _Work, schema: str) -> DataFrame:
         for block in waiting.items():
             yield from work(*block)
 
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(lambda batches: gather(run(batches)), schema)
 
 
 def _frequent_keys(texts: DataFrame, min_count: int, lengths: range, proposed: _Files) -> DataFrame:
@@ -135,7 +156,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, most_words: int, proposal
             phrases = pc.binary_join_element_wise(*(words.take(pa.array(starts + k)) for k in range(length)), b" ")
             yield _rows(lang, phrases.cast(pa.string(), safe=False), length, n)
 
-    counts = _by_blocks(texts, fetch, "lang string, phrase string, words int, n long").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    counts = _by_blocks(texts, fetch, "lang string, phrase string, words int, n long", _summed).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return stored(counts.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrases")
 
 
