@@ -241,6 +241,37 @@ SELECT position, feature, sum(value * a) / sum(a) AS mean_day1, sum(value * b) /
 FROM shares GROUP BY position, feature"""
 
 
+def _blocklist() -> str:
+    """Day-1 attackers by their attacks, with the share of day 2 that comes from them and all before them."""
+    days = " UNION ALL ".join(
+        f"SELECT source_ip, {_LABEL} AS label, {n} AS day FROM (SELECT DISTINCT {_SELECT_INGEST} FROM flows_day{n} WHERE {_complete(COLUMNS, FLOATS)})"
+        for n in (1, 2)
+    )
+    return f"""WITH flows AS ({days}),
+sources AS (
+  SELECT source_ip, count_if(day = 1 AND label = 1) AS day1_attacks, count_if(day = 1 AND label = 0) AS day1_benign,
+         count_if(day = 2 AND label = 1) AS day2_attacks, count_if(day = 2 AND label = 0) AS day2_benign
+  FROM flows GROUP BY source_ip
+),
+later AS (SELECT sum(day2_attacks) AS attacks, sum(day2_benign) AS benign FROM sources)
+SELECT row_number() OVER w AS position, source_ip, day1_attacks, day1_benign, day2_attacks, day2_benign,
+       sum(day2_attacks) OVER w / nullif(attacks, 0) AS stopped_share,
+       sum(day2_benign) OVER w / nullif(benign, 0) AS lost_share
+FROM sources, later WHERE day1_attacks > 0
+WINDOW w AS (ORDER BY day1_attacks DESC, source_ip)"""
+
+
+def _correlation() -> str:
+    """Pearson's correlation of every two features' mean ranks."""
+    ranks = ", ".join(f"rank() OVER (ORDER BY {_q(c)}) + (count(*) OVER (PARTITION BY {_q(c)}) - 1) / 2.0 AS {_q(c)}" for c in FEATURES)
+    pairs = ", ".join(
+        f"{{'feature_a': '{a}', 'feature_b': '{b}', 'r': CASE WHEN stddev_pop({_q(a)}) > 0 AND stddev_pop({_q(b)}) > 0 THEN round(corr({_q(a)}, {_q(b)}), 6) END}}"
+        for i, a in enumerate(FEATURES) for b in FEATURES[i + 1:]
+    )
+    return CLEANED_FLOWS + f""", ranked AS (SELECT {ranks} FROM finite), pairs AS (SELECT unnest([{pairs}]) AS pair FROM ranked)
+SELECT pair.feature_a AS feature_a, pair.feature_b AS feature_b, pair.r AS correlation FROM pairs"""
+
+
 SQL = {
     "scan_flow_file": "SELECT * FROM flows_day1",
     "harmonize_types": (
@@ -355,6 +386,8 @@ SELECT destination_ip, attack_type, min(flow_start) AS first_start, max(flow_sta
        count(DISTINCT source_ip) AS sources, CAST(sum(total_fwd_packets) AS BIGINT) AS fwd_packets
 FROM numbered GROUP BY destination_ip, attack_type, episode""",
     "feature_drift": _drift(),
+    "feature_correlation": _correlation(),
+    "source_blocklist": _blocklist(),
     "validate_capture_schemas": _schema_report(),
     "incremental_clean_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
     "stream_ingest_flows": CLEANED_FLOWS + "SELECT * FROM cleaned",
