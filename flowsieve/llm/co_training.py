@@ -2,10 +2,11 @@
 
 One classifier sees the text: which words occur, and how much of it is symbols, capitals or
 repetition. The other sees the page's metadata: source, language, length and layout. In each
-round both label documents that nobody has labelled, and what one of them is sure of teaches the
+round both judge all documents that nobody has labelled, and what one of them is sure of teaches the
 other. In the end both are calibrated together on labels kept back, and all documents are scored.
 
-Training uses samples of bounded size; scoring reads every whole text.
+Every whole text is read once and reduced to the features that both classifiers look at. Judging and
+scoring read those. Only the rows that a single fit sees are bounded in number.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, UnivariateFeatureSelector, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsieve.llm.storage import checkpointed, stored
@@ -30,14 +32,14 @@ _TRAINING_PARTITIONS = 8
 
 @dataclass(frozen=True)
 class Settings:
-    """``max_labelled`` and ``max_pool`` bound the documents that training sees.
+    """``max_labelled`` bounds the labelled documents that a fit sees, ``max_borrowed`` those that the other view labelled.
 
     ``telling_words`` is how many words the text classifier looks at: those that say most about the labels.
     A label that one classifier gave the other counts ``borrowed_weight`` of a real one.
     """
 
     max_labelled: int = 12_000
-    max_pool: int = 12_000
+    max_borrowed: int = 12_000
     telling_words: int = 1_000
     rounds: int = 2
     sure: float = 0.97
@@ -72,16 +74,23 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
+def features(docs: DataFrame, words: PipelineModel) -> DataFrame:
+    """``doc_id`` and what either classifier looks at, for every row of ``docs``."""
+    return words.transform(_views(docs)).select("doc_id", "text_features", "page_features")
+
+
 @dataclass
 class CoTrained:
-    words: PipelineModel
     text: LogisticRegressionModel
     page: LogisticRegressionModel
     combined: PipelineModel
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``text_probability``, ``page_probability`` and ``probability`` that a document is good."""
-        both = self.page.transform(self.text.transform(self.words.transform(_views(docs))))
+    def score(self, seen: DataFrame) -> DataFrame:
+        """``doc_id``, ``text_probability``, ``page_probability`` and ``probability`` that a document is good.
+
+        ``seen`` holds documents' features, as ``features`` makes them.
+        """
+        both = self.page.transform(self.text.transform(seen))
         chances = [F.get(vector_to_array(c), F.lit(1)).alias(c) for c in ("text_probability", "page_probability", "probability")]
         return self.combined.transform(both).select("doc_id", *chances)
 
@@ -93,11 +102,11 @@ def _classifier(view: str) -> LogisticRegression:
     )
 
 
-def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> CoTrained:
+def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> tuple[CoTrained, DataFrame]:
     """Learn what is good: ``quality`` 1 and ``toxic`` 0 in ``labels``; labels of other documents are left out.
 
     A quarter of the labels is kept back for calibration, unless that leaves good or bad documents on one side only: then all
-    labels serve both.
+    labels serve both. Returns the classifiers and the stored features of all ``docs``.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double").alias("good")
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
@@ -105,44 +114,52 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings) -> CoTrained:
     )
     known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sampled = _sample(known, settings.max_labelled).select("doc_id", good)
-    pool = _sample(docs.where("doc_id is not null").select("doc_id").join(known, "doc_id", "left_anti"), settings.max_pool)
-    wanted = sampled.unionByName(pool.withColumn("good", F.lit(None).cast("double")))
-    views = _views(docs.join(F.broadcast(wanted), "doc_id"))  # bounded by the settings
+    views = _views(docs.join(F.broadcast(sampled), "doc_id"))  # bounded by the settings
     rows = stored(views.select("doc_id", "good", "held_words", *_MEASURES, "page_features").repartition(_TRAINING_PARTITIONS), "co_training")
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("kept back")), F.lit(4)) == 0
     taught_by, checked_by = ~kept_back, kept_back
-    if rows.where("good is not null").select("good", kept_back).distinct().count() < 4:
+    if rows.select("good", kept_back).distinct().count() < 4:
         taught_by = checked_by = F.lit(True)
     telling = UnivariateFeatureSelector(featuresCol="held_words", labelCol="good", outputCol="telling_words", selectionMode="numTopFeatures")
     telling.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(settings.telling_words)
     words = Pipeline(stages=[
         telling, VectorAssembler(inputCols=["telling_words", *_MEASURES], outputCol="text_features"),
-    ]).fit(rows.where(F.col("good").isNotNull() & taught_by))
-    seen = words.transform(rows).select("doc_id", "good", F.lit(1.0).alias("weight"), "text_features", "page_features")
-    labelled, unlabelled = seen.where("good is not null"), seen.where("good is null")
+    ]).fit(rows.where(taught_by))
+    labelled = words.transform(rows).select("doc_id", "good", F.lit(1.0).alias("weight"), "text_features", "page_features")
+    seen = stored(features(docs, words), "co_training")
     taught = {view: labelled.where(taught_by) for view in ("text", "page")}
 
     def learn(view: str):
         return _classifier(view).fit(taught[view])
 
-    def sure_labels(teacher) -> DataFrame:
-        chance = F.get(vector_to_array(teacher.getProbabilityCol()), F.lit(1))
-        judged = teacher.transform(unlabelled).withColumns({"good": F.round(chance), "weight": F.lit(settings.borrowed_weight)})
-        return judged.where((chance >= settings.sure) | (chance <= 1 - settings.sure)).select(seen.columns)
+    def judge_unlabelled(text: LogisticRegressionModel, page: LogisticRegressionModel) -> DataFrame:
+        """Both views' chances for all documents without a label of which at least one view is sure."""
+        chances = [F.get(vector_to_array(f"{view}_probability"), F.lit(1)).alias(view) for view in ("text", "page")]
+        judged = page.transform(text.transform(seen)).select("doc_id", *chances)
+        return checkpointed(judged.where(sure("text") | sure("page")).join(known, "doc_id", "left_anti"))
+
+    def sure(teacher: str) -> Column:
+        return (F.col(teacher) >= settings.sure) | (F.col(teacher) <= 1 - settings.sure)
+
+    def lessons(judged: DataFrame, teacher: str) -> DataFrame:
+        """The real labels, and those that ``teacher`` is sure of."""
+        borrowed = _sample(judged.where(sure(teacher)), settings.max_borrowed).select("doc_id", F.round(teacher).alias("good"))
+        borrowed = seen.join(F.broadcast(borrowed), "doc_id").withColumn("weight", F.lit(settings.borrowed_weight))  # bounded by the settings
+        return labelled.where(taught_by).unionByName(borrowed.coalesce(_TRAINING_PARTITIONS)).persist(StorageLevel.MEMORY_AND_DISK)
 
     with ThreadPoolExecutor(2) as both:
         text, page = both.map(learn, ("text", "page"))
         for _ in range(settings.rounds):
-            taught = {
-                "text": labelled.where(taught_by).unionByName(sure_labels(page)),
-                "page": labelled.where(taught_by).unionByName(sure_labels(text)),
-            }
+            judged = judge_unlabelled(text, page)
+            taught = {"text": lessons(judged, "page"), "page": lessons(judged, "text")}
             text, page = both.map(learn, ("text", "page"))
+            for rows_taught in taught.values():
+                rows_taught.unpersist()
     combined = Pipeline(stages=[
         VectorAssembler(inputCols=["text_raw", "page_raw"], outputCol="views"),
         LogisticRegression(featuresCol="views", labelCol="good", probabilityCol="probability", regParam=0.001),
     ]).fit(page.transform(text.transform(labelled.where(checked_by))))
-    return CoTrained(words, text, page, combined)
+    return CoTrained(text, page, combined), seen
 
 
 def classify(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -161,8 +178,8 @@ def classify(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
         return rows.select(
             "doc_id", nothing.alias("text_probability"), nothing.alias("page_probability"), nothing.alias("probability"), F.lit(True).alias("kept")
         )
-    scored = fit(rows, labels, settings).score(rows)
-    return scored.withColumn("kept", F.col("probability") >= settings.threshold)
+    model, seen = fit(rows, labels, settings)
+    return model.score(seen).withColumn("kept", F.col("probability") >= settings.threshold)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -72,22 +72,35 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     )
 
 
+def _cleaned(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Every row of ``docs`` as ``row``, so that its names can't clash, with its new ``text`` and the number of lines ``removed``."""
+    repeats = checkpointed(repeated_lines(docs, min_lines, min_words))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    matched = rows.join(repeats, ["doc_id", "text_hash"], "left").withColumn("lines", F.when(F.col("gone").isNotNull(), _lines(F.col("text"))))
+    rest = F.array_join(_without(F.col("lines"), F.col("gone")), "\n")
+    return matched.select(
+        "row", F.when(F.col("gone").isNull(), F.col("text")).otherwise(rest).alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed")
+    )
+
+
+def _columns(names: list[str]) -> list[Column]:
+    return [F.col("text") if name == "text" else F.col("row").getField(name).alias(name) for name in names]
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """``docs`` with every run of lines removed that isn't the first of its kind and is long enough.
 
     Long enough are ``min_lines`` lines, or fewer that hold ``min_words`` words between white space.
     The first is that in the smallest doc_id, and there the first in the text. Lines are compared
     without the spaces around them; blank lines are skipped, and go from texts that lose lines.
-    All columns are kept, and ``lines_removed`` is added. Texts that are null or repeat nothing stay
-    as they are, and so do rows without a doc_id. Repeated rows of one doc_id are not
-    earlier than each other. A text that loses all its lines is empty.
+    All columns are kept, whatever their names, and ``lines_removed`` is added; it replaces a column of that
+    name. Texts that are null or repeat nothing stay as they are, and so do rows without a doc_id. Repeated
+    rows of one doc_id are not earlier than each other. A text that loses all its lines is empty.
     """
-    repeats = checkpointed(repeated_lines(docs, min_lines, min_words)).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("gone").alias("_gone")
-    )
-    same = (docs["doc_id"] == F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_hash"))
-    kept = F.when(F.col("_gone").isNotNull(), _without(F.col("_lines"), F.col("_gone")))
-    matched = docs.join(repeats, same, "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), _lines(F.col("text"))))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.size("_gone"), F.lit(0))
-    return matched.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], removed.alias("lines_removed"))
+    kept = [name for name in docs.columns if name != "lines_removed"]
+    return _cleaned(docs, min_lines, min_words).select(*_columns(kept), F.col("removed").alias("lines_removed"))
+
+
+def keep_new_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """``docs`` as ``remove_repeated_lines`` leaves their texts, without those of which nothing is left, in the same columns."""
+    return _cleaned(docs, min_lines, min_words).where("removed = 0 or text <> ''").select(*_columns(docs.columns))

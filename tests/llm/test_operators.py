@@ -137,6 +137,16 @@ def test_long_lines_go_where_they_are_not_the_first(spark):
     assert len(gone[61]) == 1
 
 
+def test_line_removal_keeps_columns_of_any_name(spark):
+    docs = _docs(spark, ["a\nb\nc", "a\nb\nc\nd", "a\nb\nc"])
+    clashing = docs.selectExpr("*", *[f"doc_id as {c}" for c in ("_gone", "_doc_id", "gone", "lines", "row", "text_hash", "removed", "lines_removed")])
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(clashing, 3).where("doc_id is not null").collect()}
+    assert [(found[i].text, found[i].lines_removed, found[i].gone, found[i].row) for i in (0, 1, 2)] == [("a\nb\nc", 0, 0, 0), ("d", 3, 1, 1), ("", 3, 2, 2)]
+    kept = line_dedup.keep_new_lines(clashing, 3)
+    assert kept.columns == clashing.columns and {r.doc_id: r.lines_removed for r in kept.collect() if r.doc_id is not None} == {0: 0, 1: 1}
+    assert line_dedup.remove_repeated_lines(docs.limit(0)).collect() == []
+
+
 def test_quality_rules_keep_prose_and_reject_lists_and_repetition(spark):
     prose = "\n".join(" ".join(f"word{10 * i + j}" for j in range(10)) + "." for i in range(4))
     links = "\n".join(" | ".join(f"item{i}{j}" for j in range(9)) for i in range(4))
