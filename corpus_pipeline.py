@@ -22,8 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut runs of lines that occurred before; documents of which nothing is left go."""
-    cleaned = line_dedup.remove_repeated_lines(docs, min_lines=3, min_words=50)
-    return cleaned.where("lines_removed = 0 or text <> ''").drop("lines_removed")
+    return line_dedup.keep_new_lines(docs, min_lines=3, min_words=50)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
