@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsieve.operators import prepare
-from flowsieve.plans import captures, incremental
+from flowsieve.plans import captures, incremental, streams
 from flowsieve.plans.common import ingested
 from flowsieve.sources import captures as cap
 
@@ -120,6 +120,24 @@ def test_schema_table_equals_the_per_file_report_when_files_share_schemas(spark,
     assert table == set(cap.schema_report(files)) and len(table) == 3 * 52
 
 
+def test_captures_stored_as_folders_of_parts_give_the_same_rows_and_reports(spark, small_dir, tmp_path):
+    """Spark writes a table as a folder; its name, not that of its parts, is the capture's."""
+    for name in ("flows_day1", "flows_day2"):
+        table = pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 90)
+        (tmp_path / f"parts/{name}.parquet").mkdir(parents=True)
+        (tmp_path / "files").mkdir(exist_ok=True)
+        pq.write_table(table, tmp_path / f"files/{name}.parquet")
+        for i in range(3):
+            pq.write_table(table.slice(30 * i, 30), tmp_path / f"parts/{name}.parquet/part-{i}.parquet")
+    files, parts = str(tmp_path / "files"), str(tmp_path / "parts")
+    for job in (captures.ingest_flow_captures, captures.capture_quality_report, captures.validate_capture_schemas, captures.distinct_labels):
+        # As text, so that NaN equals NaN.
+        expected, found = (Counter(str(tuple(r)) for r in job(spark, folder).collect()) for folder in (files, parts))
+        assert found == expected and expected
+    cleaned = _rows(captures.clean_flows(spark, files))
+    assert _rows(streams.stream_ingest_flows(spark, parts)) == _rows(incremental.incremental_clean_flows(spark, parts)) == cleaned
+
+
 def _copy_with(source: str, target, column: str | None = None, change=None) -> None:
     """Write one capture's rows, with one column changed by the test, as a capture file."""
     table = pq.read_table(source)
