@@ -1,135 +1,171 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing.
 
-Words are counted in Spark: each task sums its own counts, sends them as packed sorted arrays to
-the shard that owns the word, and the shard merges them. A word's number is its place in the
-sorted array of word hashes. Runs of ``order`` words are then counted the same way, sharded by their
-last word but one. A shard so knows everything about the shorter runs that end theirs, and about
-their contexts, and derives both.
+Words are counted in Spark: each task sums its own counts and sends them, packed, to the shard that
+owns the word, and the shard merges them. Frequent words get small numbers, which pack well. Runs of
+``order`` words are then counted the same way, sharded by their last word but one. A shard so knows
+everything about the shorter runs that end theirs, and about their contexts, and derives both.
 
-Runs are kept by length. One is found from its end: its key is the place of the run without its
-first word, followed by that word. Contexts are kept alike.
+Within a shard, a run is found from its end: its key is the place of the run without its first word,
+followed by that word. Contexts are kept alike.
 
-The model is a set of sorted arrays in the shared folder. Scoring tasks memory-map them, so no
-task, executor or driver ever holds the model. Only a few totals pass through the driver.
+The model is a set of compressed files in the shared folder, one for each shard's longest runs. To score
+texts, their runs are sent to the shards too, so each file is read once however many texts there are, and
+no task, executor or driver ever holds the model. Only a few totals pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from flowsieve.llm.shared_arrays import from_planes, map_array, save_array, summed, to_planes
+from flowsieve.llm.shared_arrays import compressed, decompressed, map_array, save_array, summed
 from flowsieve.llm.storage import checkpointed
 from flowsieve.workspace import run_dir
 
 #: Hashed in place of a word at the end of each text; no word contains white space.
 END = b"\n"
+#: The number that stands before a text. Words that training never met have -1.
+START = 0
 #: Texts are worked on in blocks of about so many bytes.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
+#: A shard scores packets of about so many tokens together.
+SCORED_TOKENS = 500_000
 
 
-def _blocks(texts: pd.Series) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Rows, token hashes and first token of each row, block by block; A-Z are lower-cased."""
+class _Places(dict):
+    """Numbers words in the order they first come in."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
+def _blocks(texts: Iterable[bytes | None]) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Block by block: rows, hashes of the different tokens, each token's place among these, and first token of each row.
+
+    A-Z are lower-cased.
+    """
+    texts = list(texts)
     sizes = np.cumsum([len(t or b"") for t in texts]) // BLOCK_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1), len(texts)]
     for low, high in zip(cuts, cuts[1:], strict=False):
-        words = [[*(t or b"").lower().split(), END] for t in texts.iloc[low:high]]
-        lengths = np.array([len(w) for w in words], np.int64)
-        hashes = np.fromiter((xxh64_intdigest(w) for row in words for w in row), np.uint64, lengths.sum())
+        words = [[*(t or b"").lower().split(), END] for t in texts[low:high]]
+        lengths, places = np.array([len(w) for w in words], np.int64), _Places()
+        tokens = np.fromiter(map(places.__getitem__, chain.from_iterable(words)), np.int64, lengths.sum())
         if len(words):
-            yield slice(low, high), hashes, np.cumsum(lengths) - lengths
+            yield slice(low, high), np.fromiter(map(xxh64_intdigest, places), np.uint64, len(places)), tokens, np.cumsum(lengths) - lengths
 
 
 @dataclass
 class Vocabulary:
-    """Word hashes and their counts, in shards that are consecutive ranges of hashes."""
+    """Word hashes and their counts, in shards that are consecutive ranges of hashes.
+
+    With n shards, the most frequent word of shard s has the number n + s, the next one 2 * n + s, and so on.
+    """
 
     hashes: list[str]
+    places: list[str]
     counts: list[str]
-    offsets: np.ndarray
+    size: int
     tokens: int
 
-    @property
-    def size(self) -> int:
-        return int(self.offsets[-1])
-
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's number, or -1 for words that training never met."""
         distinct, back = np.unique(hashes, return_inverse=True)
-        found = np.full(len(distinct), -1, np.int64)
-        shards = shard_of(distinct, len(self.hashes))
-        for shard, low, high in _runs(shards):
-            known = map_array(self.hashes[shard], "u8")
-            at = np.searchsorted(known, distinct[low:high])
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == distinct[low:high][hit]
-            found[low:high][hit] = at[hit] + self.offsets[shard]
+        found, shards = np.full(len(distinct), -1, np.int64), len(self.hashes)
+        for shard, low, high in _runs(shard_of(distinct, shards)):
+            at = _places(map_array(self.hashes[shard], "u8"), distinct[low:high])
+            hit = at >= 0
+            found[low:high][hit] = (map_array(self.places[shard], "u4")[at[hit]].astype(np.int64) + 1) * shards + shard
         return found[back]
 
-    def take(self, files: list[str], dtype: str, numbers: np.ndarray, width: int = 1) -> np.ndarray:
-        """Rows of a per-word table kept in the shards' files, for word numbers in order."""
-        out = np.zeros((len(numbers), width), dtype)
-        for shard, low, high in _runs(self.shards_of(numbers)):
-            out[low:high] = map_array(files[shard], dtype).reshape(-1, width)[numbers[low:high] - self.offsets[shard]]
+    def take(self, files: list[str], numbers: np.ndarray) -> np.ndarray:
+        """Counts kept for each word in the shards' files, for numbers of known words."""
+        out, shards = np.zeros(len(numbers), np.int64), numbers % len(self.hashes)
+        order = _by_shard(shards, len(self.hashes))
+        for shard, low, high in _runs(shards[order]):
+            rows = order[low:high]
+            size = len(map_array(self.hashes[shard], "u8"))
+            out[rows] = _map_counts(files[shard], size)[numbers[rows] // len(self.hashes) - 1]
         return out
 
-    def shards_of(self, numbers: np.ndarray) -> np.ndarray:
-        """The shard of each word number; the start of a text, numbered ``size``, is in the last one."""
-        return np.minimum(np.searchsorted(self.offsets, numbers, "right") - 1, len(self.hashes) - 1)
-
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _by_shard(shards: np.ndarray, count: int) -> np.ndarray:
+    """Row numbers by shard, otherwise in order."""
+    return np.argsort(shards.astype(np.min_scalar_type(count)), kind="stable")
+
+
 def _runs(shards: np.ndarray) -> Iterator[tuple[int, int, int]]:
     cuts = np.r_[0, np.flatnonzero(np.diff(shards)) + 1, len(shards)] if len(shards) else [0]
     for low, high in zip(cuts, cuts[1:], strict=False):
         yield int(shards[low]), int(low), int(high)
 
 
-def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    rows = [(s, to_planes(keys[a:b]), to_planes(counts[a:b])) for s, a, b in _runs(shards)]
-    return pd.DataFrame(rows, columns=["shard", "keys", "counts"])
+def _pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """``keys`` (u8) in ascending order, and what belongs to each."""
+    return compressed([np.diff(keys, prepend=np.uint64(0)), *columns])
 
 
-def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return summed(
-        np.concatenate([from_planes(k, "u8") for k in rows["keys"]]), np.concatenate([from_planes(c, "i8") for c in rows["counts"]])
-    )
+def _unpack(packed: Iterable[bytes | np.ndarray], *dtypes: str) -> list[np.ndarray]:
+    parts = [decompressed(p, ["u8", *dtypes]) for p in packed]
+    for part in parts:
+        part[0] = np.cumsum(part[0], dtype="u8")
+    return [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [np.empty(0, t) for t in ("u8", *dtypes)]
+
+
+def _unpack_runs(packed: Iterable[bytes | np.ndarray], order: int, dtype: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the last two words of runs, the words before them, and what was packed with each run."""
+    pairs, *older, values = _unpack(packed, *["u4"] * (order - 2), dtype)
+    return pairs, np.array(older, "u4").reshape(order - 2, len(pairs)), values
 
 
-_PACKED = "shard int, keys binary, counts binary"
+def _packed(shards: np.ndarray, count: int, *columns: np.ndarray) -> pd.DataFrame:
+    """A row for each shard; the first of ``columns`` ascends."""
+    order = _by_shard(shards, count)
+    columns = [c[order] for c in columns]
+    return pd.DataFrame([(s, _pack(*(c[a:b] for c in columns))) for s, a, b in _runs(shards[order])], columns=["shard", "packed"])
+
+
+_PACKED = "shard int, packed binary"
 
 
 def count_words(texts: DataFrame, folder: str, shards: int) -> Vocabulary:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, hashes, _ in _blocks(batch["text"]):
-                distinct, counts = np.unique(hashes, return_counts=True)
-                yield _packed(shard_of(distinct, shards), distinct, counts.astype("i8"))
+            for _, hashes, tokens, _ in _blocks(batch["text"]):
+                order = np.argsort(hashes)
+                yield _packed(shard_of(hashes[order], shards), shards, hashes[order], np.bincount(tokens)[order])
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = _merged(rows)
-        return pd.DataFrame(
-            [(rows["shard"].iloc[0], save_array(folder, hashes), save_array(folder, counts), len(hashes), counts.sum())]
-        )
+        hashes, counts = summed(*_unpack(rows["packed"], "i8"))
+        order = np.argsort(-counts, kind="stable")
+        places = np.empty(len(order), "u4")
+        places[order] = np.arange(len(order))
+        files = save_array(folder, hashes), save_array(folder, places), _save_counts(folder, counts[order])
+        return pd.DataFrame([(rows["shard"].iloc[0], [*files], len(hashes), counts.sum())])
 
     packed = texts.mapInPandas(count, _PACKED)
-    files = packed.groupBy("shard").applyInPandas(merge, "shard int, hashes string, counts string, size long, tokens long")
+    files = packed.groupBy("shard").applyInPandas(merge, "shard int, files array<string>, size long, tokens long")
     found = {r.shard: r for r in files.collect()}
     empty = None if len(found) == shards else save_array(folder, np.empty(0, "u8"))
     return Vocabulary(
-        [found[s].hashes if s in found else empty for s in range(shards)],
-        [found[s].counts if s in found else empty for s in range(shards)],
-        np.cumsum([0, *(found[s].size if s in found else 0 for s in range(shards))]),
-        sum(r.tokens for r in found.values()),
+        *([found[s].files[i] if s in found else empty for s in range(shards)] for i in range(3)),
+        sum(r.size for r in found.values()), sum(r.tokens for r in found.values()),
     )
 
 
@@ -186,19 +222,59 @@ def _spectrum(counts: np.ndarray) -> list[int]:
 
 @dataclass
 class Runs:
-    """All runs of one length, and their contexts, with a file for each shard."""
+    """What all shards share about the runs of one length."""
+
+    discounts: np.ndarray
+
+
+class ShardCounts:
+    """Counts of a shard's runs of all lengths and of their contexts, derived from its longest runs.
+
+    ``pairs`` are keys of each run's last two words, ``older`` has a row for each word before them, nearest first.
+    Rows may repeat; ``distinct`` is a row of each run, in order.
+    """
+
+    def __init__(self, pairs: np.ndarray, older: np.ndarray, counts: np.ndarray) -> None:
+        ranks = list(_ranks(pairs, older))
+        self.distinct = ranks[-1][1]
+        self.lengths = []
+        context = pairs >> np.uint64(32)
+        for i, (runs, at, places) in enumerate(ranks):
+            contexts, context = np.unique(_key(context, older[i - 1]) if i else context, return_inverse=True)
+            if i == len(older):
+                held = np.bincount(places, counts, len(runs)).astype("i8")
+            else:
+                held = np.bincount((ranks[i + 1][0] >> np.uint64(32)).astype(np.int64), minlength=len(runs))
+            own, size = context[at], len(contexts)
+            seen = [np.bincount(own, held, size), *(np.bincount(own[np.minimum(held, 3) == n], minlength=size) for n in (1, 2, 3))]
+            self.lengths.append((runs, held, contexts, np.stack(seen, 1)))
 
-    keys: list[str] = field(default_factory=list)
-    counts: list[str] = field(default_factory=list)
-    contexts: list[str] = field(default_factory=list)
-    followers: list[str] = field(default_factory=list)
-    discounts: np.ndarray | None = None
+
+class ShardScores:
+    """What a shard's runs and contexts add to a probability. The last entries are for those never met."""
+
+    def __init__(self, counts: ShardCounts, discounts: list[np.ndarray]) -> None:
+        self.lengths = []
+        for (runs, held, contexts, seen), taken in zip(counts.lengths, discounts, strict=True):
+            kept, total = held - taken[np.minimum(held, 3)], seen[:, 0]
+            self.lengths.append((runs, np.r_[kept, 0], contexts, np.r_[total, 1], np.r_[seen[:, 1:] @ taken[1:] / total, 1]))
+
+    def probability(self, pairs: np.ndarray, older: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """Of each run's last word after the others; ``chance`` is that of the word alone."""
+        place, context = pairs, pairs >> np.uint64(32)
+        for i, (runs, kept, contexts, total, back_off) in enumerate(self.lengths):
+            if i:
+                place, context = _key(place, older[i - 1]), _key(context, older[i - 1])
+            place, context = _places(runs, place), _places(contexts, context)
+            chance = kept[place] / total[context] + back_off[context] * chance
+        return chance
 
 
 @dataclass
 class NgramModel:
     words: Vocabulary
     order: int
+    files: list[str] = field(default_factory=list)
     runs: list[Runs] = field(default_factory=list)
     continuations: list[str] = field(default_factory=list)
     word_discounts: np.ndarray | None = None
@@ -206,62 +282,60 @@ class NgramModel:
     unseen_share: float = 1.0
 
     def history(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The ``order - 1`` words before each token, nearest first; before a text all are number ``size``."""
-        out = np.full((self.order - 1, len(numbers)), self.words.size, np.int64)
+        """The ``order - 1`` words before each token, nearest first; before a text all are ``START``."""
+        out = np.full((self.order - 1, len(numbers)), START, np.int64)
         for back, row in enumerate(out, 1):
             row[back:] = numbers[:-back]
             for offset in range(back):
                 at = starts + offset
-                row[at[at < len(row)]] = self.words.size
+                row[at[at < len(row)]] = START
         return out
 
+    def tokens(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's shard, its key with the word before it, and the words before that."""
+        before = self.history(numbers, starts)
+        return before[0] % len(self.words.hashes), _key(before[0], numbers), before[1:].astype("u4")
+
+    def scores(self, shard: int) -> ShardScores:
+        """A shard's part of the model."""
+        file = self.files[shard]
+        counts = ShardCounts(*_unpack_runs([map_array(file, "u1")] if file else [], self.order, "i8"))
+        return ShardScores(counts, [r.discounts for r in self.runs])
+
     def word_probability(self, numbers: np.ndarray) -> np.ndarray:
-        """Kneser-Ney unigrams: how many different words precede a word, for word numbers in order."""
+        """Kneser-Ney unigrams: how many different words precede a word."""
         known = numbers >= 0
         seen = np.zeros(len(numbers))
-        seen[known] = self.words.take(self.continuations, "i8", numbers[known])[:, 0]
+        seen[known] = self.words.take(self.continuations, numbers[known])
         kept = seen - self.word_discounts[np.minimum(seen, 3).astype(int)]
         return kept / max(self.distinct_pairs, 1) + self.unseen_share / (self.words.size + 1)
 
+    def shard_probability(self, scores: ShardScores, pairs: np.ndarray, older: np.ndarray) -> np.ndarray:
+        """Probability of tokens that all belong to the shard of ``scores``."""
+        numbers = (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        numbers[numbers == 0xFFFFFFFF] = -1
+        return scores.probability(pairs, older, self.word_probability(numbers))
+
     def log10_probability(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the ``order - 1`` tokens before it."""
-        distinct, back = np.unique(numbers, return_inverse=True)
-        chances = self.word_probability(distinct)[back]
-        before = self.history(numbers, starts)
-        told = np.flatnonzero(before[0] >= 0)
-        pairs = _key(before[0][told], numbers[told])
-        order = np.argsort(pairs)
-        told, pairs = told[order], pairs[order]
-        for shard, low, high in _runs(self.words.shards_of(before[0][told])):
-            rows = told[low:high]
-            known = map_array(self.runs[0].keys[shard], "u8")
-            place = _places(known, pairs[low:high])
-            context = before[0][rows] - self.words.offsets[shard]
-            followers = map_array(self.runs[0].followers[shard], "i8")
-            chance = chances[rows]
-            for length, runs in enumerate(self.runs, 2):
-                if length > 2:
-                    word = before[length - 2][rows]
-                    known, contexts = map_array(runs.keys[shard], "u8"), map_array(runs.contexts[shard], "u8")
-                    place, context = _places(known, _key(place, word)), _places(contexts, _key(context, word))
-                    followers = _map_counts(runs.followers[shard], 4 * len(contexts))
-                counts, seen = np.zeros(len(rows), np.int64), np.zeros((len(rows), 4))
-                counts[place >= 0] = _map_counts(runs.counts[shard], len(known))[place[place >= 0]]
-                seen[context >= 0] = followers.reshape(-1, 4)[context[context >= 0]]
-                total = np.maximum(seen[:, 0], 1)
-                back_off = np.where(seen[:, 0] > 0, seen[:, 1:] @ runs.discounts[1:] / total, 1.0)
-                chance = (counts - runs.discounts[np.minimum(counts, 3)]) / total + back_off * chance
-            chances[rows] = chance
+        """log10 of each token's probability after the ``order - 1`` tokens before it.
+
+        For a few texts: it reads all shards that they need. ``score`` is for tables.
+        """
+        shards, pairs, older = self.tokens(numbers, starts)
+        chances = np.zeros(len(numbers))
+        for shard in np.unique(shards):
+            rows = np.flatnonzero(shards == shard)
+            chances[rows] = self.shard_probability(self.scores(shard), pairs[rows], older[:, rows])
         return np.log10(chances)
 
 
 def fit(training: DataFrame, shards: int | None = None, order: int = 2) -> NgramModel:
     """Count the ``text`` column (binary) of ``training`` and return the model.
 
-    ``shards`` is the number of parts the arrays are cut into, by default the session's number
+    ``shards`` is the number of parts the model is cut into, by default the session's number
     of shuffle partitions: a part must fit into a task. ``order`` is the length of the longest runs
     of words, two or more: a word's probability depends on the ``order - 1`` before it.
-    Vocabularies hold up to 2**32 - 2 words.
+    Vocabularies hold nearly 2**32 words.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -273,80 +347,43 @@ def fit(training: DataFrame, shards: int | None = None, order: int = 2) -> Ngram
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, hashes, starts in _blocks(batch["text"]):
-                numbers = words.numbers(hashes)
-                before = model.history(numbers, starts)
-                pairs, older = _key(before[0], numbers), before[1:].astype("u4")
+            for _, hashes, tokens, starts in _blocks(batch["text"]):
+                owners, pairs, older = model.tokens(words.numbers(hashes)[tokens], starts)
                 *_, (_, rows, places) = _ranks(pairs, older)
-                counts, pairs, older = np.bincount(places), pairs[rows], older[:, rows]
-                cuts = list(_runs(words.shards_of((pairs >> np.uint64(32)).astype(np.int64))))
-                packed = _packed(np.repeat([s for s, _, _ in cuts], [b - a for _, a, b in cuts]), pairs, counts.astype("i8"))
-                packed["older"] = [b"".join(to_planes(np.ascontiguousarray(w[a:b])) for w in older) for _, a, b in cuts]
-                yield packed
+                yield _packed(owners[rows], shards, pairs[rows], *older[:, rows], np.bincount(places))
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        """Save a shard's runs of all lengths; send on how many different words precede each word."""
-        shard = int(rows["shard"].iloc[0])
-        first = int(words.offsets[shard])
-        pairs = np.concatenate([from_planes(k, "u8") for k in rows["keys"]])
-        counts = np.concatenate([from_planes(c, "i8") for c in rows["counts"]])
-        width = [len(k) // 8 * 4 for k in rows["keys"]]
-        older = np.array([
-            np.concatenate([from_planes(o[i * w : (i + 1) * w], "u4") for o, w in zip(rows["older"], width, strict=True)])
-            for i in range(order - 2)
-        ], "u4").reshape(order - 2, len(pairs))
-        lengths = list(_ranks(pairs, older))
-        # A context of one word is found by the word's number, the longer ones by sorted keys.
-        context = (pairs >> np.uint64(32)).astype(np.int64) - first
-        size, keys = int(words.offsets[shard + 1]) - first + (shard == shards - 1), np.empty(0, "u8")
-        saved, spectrum = [], []
-        for i, (runs, at, places) in enumerate(lengths):
-            if i:
-                keys, context = np.unique(_key(context, older[i - 1]), return_inverse=True)
-                size = len(keys)
-            if i == order - 2:
-                held = np.bincount(places, counts, len(runs)).astype("i8")
-            else:
-                held = np.bincount((lengths[i + 1][0] >> np.uint64(32)).astype(np.int64), minlength=len(runs))
-            own = context[at]
-            seen = np.stack([np.bincount(own, held, size), *(np.bincount(own[np.minimum(held, 3) == n], minlength=size) for n in (1, 2, 3))], 1)
-            seen = seen.astype("i8").reshape(-1)
-            saved += [save_array(folder, runs), _save_counts(folder, held), save_array(folder, keys)]
-            saved.append(_save_counts(folder, seen) if i else save_array(folder, seen))
-            spectrum += _spectrum(held)
-        followers, preceding = np.unique(lengths[0][0] & np.uint64(0xFFFFFFFF), return_counts=True)
-        sent = _packed(words.shards_of(followers.astype(np.int64)), followers, preceding.astype("i8"))
-        sent["files"], sent["spectrum"] = None, None
-        own = pd.DataFrame({
-            "shard": [shard], "keys": [None], "counts": [None], "files": [saved], "spectrum": [[*spectrum, len(lengths[0][0])]]
-        })
-        return pd.concat([own, sent], ignore_index=True)
+        """Save a shard's longest runs; send on how many different words precede each word."""
+        pairs, older, counts = _unpack_runs(rows["packed"], order, "i8")
+        known = ShardCounts(pairs, older, counts)
+        at, held = known.distinct, known.lengths[-1][1]
+        file = save_array(folder, np.frombuffer(_pack(pairs[at], *older[:, at], held), "u1"))
+        spectrum = [n for _, counts, _, _ in known.lengths for n in _spectrum(counts)]
+        distinct = known.lengths[0][0]
+        followers, preceding = np.unique(distinct & np.uint64(0xFFFFFFFF), return_counts=True)
+        sent = _packed((followers % np.uint64(shards)).astype(np.int64), shards, followers, preceding.astype("i8"))
+        own = pd.DataFrame({"shard": [rows["shard"].iloc[0]], "packed": [None], "file": [file], "spectrum": [[*spectrum, len(distinct)]]})
+        return pd.concat([own, sent.assign(file=None, spectrum=None)], ignore_index=True)
 
     def merge_followers(rows: pd.DataFrame) -> pd.DataFrame:
         shard = int(rows["shard"].iloc[0])
-        numbers, preceding = _merged(rows)
-        dense = np.zeros(words.offsets[shard + 1] - words.offsets[shard], "i8")
-        dense[numbers.astype(np.int64) - words.offsets[shard]] = preceding
-        return pd.DataFrame([(shard, save_array(folder, dense), [*_spectrum(dense), int((dense > 2).sum())])])
+        numbers, preceding = summed(*_unpack(rows["packed"], "i8"))
+        dense = np.zeros(len(map_array(words.hashes[shard], "u8")), "i8")
+        dense[numbers.astype(np.int64) // shards - 1] = preceding
+        return pd.DataFrame([(shard, _save_counts(folder, dense), [*_spectrum(dense), int((dense > 2).sum())])])
 
     counted = checkpointed(
-        training.mapInPandas(count, _PACKED + ", older binary").groupBy("shard")
-        .applyInPandas(merge, _PACKED + ", files array<string>, spectrum array<long>")
+        training.mapInPandas(count, _PACKED).groupBy("shard").applyInPandas(merge, _PACKED + ", file string, spectrum array<long>")
     )
-    own = {r.shard: r for r in counted.where("files is not null").select("shard", "files", "spectrum").collect()}
-    followers = counted.where("files is null").select("shard", "keys", "counts")
+    own = {r.shard: r for r in counted.where("file is not null").select("shard", "file", "spectrum").collect()}
+    followers = counted.where("file is null").select("shard", "packed")
     ends = {r.shard: r for r in followers.groupBy("shard").applyInPandas(
         merge_followers, "shard int, file string, spectrum array<long>").collect()}
-    empty = save_array(folder, np.empty(0, "u8"))
-
-    def blank(shard: int, width: int) -> str:
-        return save_array(folder, np.zeros((words.offsets[shard + 1] - words.offsets[shard] + 1) * width, "i8"))
 
     spectrum = np.sum([r.spectrum for r in own.values()] or [[0] * (4 * order - 3)], axis=0)
-    files = [own[s].files if s in own else [empty, empty, empty, blank(s, 4)] + [empty] * 4 * (order - 2) for s in range(shards)]
-    for i in range(0, 4 * (order - 1), 4):
-        model.runs.append(Runs(*([f[i + j] for f in files] for j in range(4)), _discounts(spectrum[i : i + 4])))
-    model.continuations = [ends[s].file if s in ends else blank(s, 1) for s in range(shards)]
+    model.files = [own[s].file if s in own else None for s in range(shards)]
+    model.runs = [Runs(_discounts(spectrum[i : i + 4])) for i in range(0, 4 * (order - 1), 4)]
+    model.continuations = [ends[s].file if s in ends else None for s in range(shards)]
     word_spectrum = np.sum([r.spectrum for r in ends.values()] or [[0] * 5], axis=0)
     model.distinct_pairs, model.word_discounts = int(spectrum[-1]), _discounts(word_spectrum[:4])
     if model.distinct_pairs:
@@ -356,28 +393,89 @@ def fit(training: DataFrame, shards: int | None = None, order: int = 2) -> Ngram
 
 
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
-    """Append to ``docs`` (``text`` binary) the columns n_tokens, n_known, base_score and score.
+    """The columns of ``docs`` but its ``text`` (binary), with n_tokens, n_known, base_score and score.
 
     ``base_score`` is the log10 probability under unigrams with 0.1 added to every count,
     ``score`` that under the n-gram model. Perplexity is 10 ** (-score / n_tokens). A null text
     counts as empty: it has one token, its end.
+
+    Each block of texts sends its tokens to the shards that know them. These send back one sum for each text.
     """
+    shards = len(model.files)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"), "text")
+    totals = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType()}
+    sent = T.StructType([T.StructField("doc", rows.schema["doc"].dataType), *(T.StructField(k, v) for k, v in totals.items())])
+    sent = sent.add("block", "long").add("shard", "integer").add("place", "integer").add("packed", "binary")
+    result = T.StructType([*sent.fields[:4], T.StructField("score", T.DoubleType())])
+
+    def table(like: pa.DataType, size: int, **columns: object) -> pa.RecordBatch:
+        """``size`` rows; columns that aren't given are null."""
+        kinds = {"doc": like, "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(),
+                 "block": pa.int64(), "shard": pa.int32(), "place": pa.int32(), "packed": pa.binary()}
+        return pa.RecordBatch.from_arrays(
+            [c if isinstance(c := columns.get(k), pa.Array) else pa.array(c, t) if c is not None else pa.nulls(size, t) for k, t in kinds.items()], [*kinds]
+        )
 
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        parts = [np.empty((0, 4))]
-        for _, hashes, starts in _blocks(texts):
-            numbers = model.words.numbers(hashes)
-            distinct, back = np.unique(numbers, return_inverse=True)
-            counts = np.zeros(len(distinct))
-            counts[distinct >= 0] = model.words.take(model.words.counts, "i8", distinct[distinct >= 0])[:, 0]
-            base = np.log10((counts + 0.1) / (model.words.tokens + 0.1 * (model.words.size + 1)))[back]
-            tokens = [np.ones(len(numbers)), numbers >= 0, base, model.log10_probability(numbers, starts)]
-            parts.append(np.stack([np.add.reduceat(x.astype(float), starts) for x in tokens], axis=1))
-        out = pd.DataFrame(np.concatenate(parts), columns=["n_tokens", "n_known", "base_score", "score"])
-        return out.astype({"n_tokens": "int64", "n_known": "int64"})
-
-    return docs.withColumn("scored", of("text")).select(*docs.columns, "scored.*")
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            like = batch["doc"].type
+            for part, hashes, tokens, starts in _blocks(batch["text"].to_pylist()):
+                distinct = model.words.numbers(hashes)
+                counts = np.zeros(len(distinct))
+                counts[distinct >= 0] = model.words.take(model.words.counts, distinct[distinct >= 0])
+                base = np.log10((counts + 0.1) / (model.words.tokens + 0.1 * (model.words.size + 1)))[tokens]
+                numbers = distinct[tokens]
+                size, lengths = len(starts), np.diff(starts, append=len(numbers))
+                yield table(
+                    like, size, doc=batch["doc"].slice(part.start, size), n_tokens=lengths, n_known=np.add.reduceat((numbers >= 0).astype("i8"), starts),
+                    base_score=np.add.reduceat(base, starts), block=np.full(size, block), shard=np.full(size, block % shards), place=np.arange(size),
+                )
+                owners, pairs, older = model.tokens(numbers, starts)
+                order = np.argsort(pairs)
+                texts = np.repeat(np.arange(size, dtype="u4"), lengths)
+                packets = _packed(owners[order], shards, pairs[order], *older[:, order], texts[order])
+                yield table(like, len(packets), block=np.full(len(packets), block), shard=packets["shard"], packed=packets["packed"])
+                block += 1
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put in place of each packet of tokens the log10 probability that they add to each text."""
+        current, scores, like, waiting, size = None, None, None, [], 0
+
+        def answered() -> pa.RecordBatch:
+            blocks, parts = zip(*waiting, strict=True)
+            pairs, older, _ = (np.concatenate(c, axis=-1) for c in zip(*parts, strict=True))
+            logs = np.log10(model.shard_probability(scores, pairs, older))
+            ends = np.cumsum([len(texts) for *_, texts in parts])
+            sums = [np.bincount(texts, logs[end - len(texts) : end]).tobytes() for (*_, texts), end in zip(parts, ends, strict=True)]
+            return table(like, len(sums), block=blocks, shard=[current] * len(sums), packed=sums)
+
+        for batch in batches:
+            like, heads = batch["doc"].type, batch["packed"].is_null()
+            yield batch.filter(heads)
+            packets = batch.filter(pc.invert(heads))
+            for block, shard, packed in zip(*(packets[c] for c in ("block", "shard", "packed")), strict=True):
+                if waiting and (shard.as_py() != current or size >= SCORED_TOKENS):
+                    yield answered()
+                    waiting, size = [], 0
+                if shard.as_py() != current:
+                    scores = None  # makes room for the next
+                    current, scores = shard.as_py(), model.scores(shard.as_py())
+                waiting.append((block.as_py(), _unpack_runs([packed.as_py()], model.order, "u4")))
+                size += len(waiting[-1][1][0])
+        if waiting:
+            yield answered()
+
+    def gather(block: pa.Table) -> pa.Table:
+        heads = block.filter(block["packed"].is_null()).sort_by("place")
+        total = np.zeros(len(heads))
+        for packed in block.filter(block["packed"].is_valid()).sort_by("shard")["packed"].to_pylist():
+            sums = np.frombuffer(packed)
+            total[: len(sums)] += sums
+        return heads.select(["doc", *totals]).append_column("score", pa.array(total))
+
+    answers = rows.mapInArrow(send, sent).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(answer, sent)
+    return answers.groupBy("block").applyInArrow(gather, result).select("doc.*", *totals, "score")
 
 
 def score_corpus(docs: DataFrame, held_out_tenth: int = 0, order: int = 3) -> DataFrame:

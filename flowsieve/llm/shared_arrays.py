@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -45,14 +46,27 @@ def map_array(location: str, dtype: str) -> np.ndarray:
         return np.memmap(local.name, dtype, mode="r")
 
 
-def to_planes(values: np.ndarray) -> bytes:
-    """``values`` byte plane by byte plane, which Spark's shuffle compresses far better when sorted."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def from_planes(data: bytes, dtype: str) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(dtype)
+def compressed(columns: list[np.ndarray]) -> bytes:
+    """Columns of one length, each byte plane compressed by itself. Keys in order compress far better as their differences."""
+    size = len(columns[0])
+    planes = [np.ascontiguousarray(p) for c in columns for p in np.ascontiguousarray(c).view("u1").reshape(size, -1).T]
+    parts = [pa.compress(p, "zstd", asbytes=True) if p.any() else b"" for p in planes]
+    return np.array([size, *map(len, parts)], "u4").tobytes() + b"".join(parts)
+
+
+def decompressed(data: bytes | np.ndarray, dtypes: list[str]) -> list[np.ndarray]:
+    """The columns that ``compressed`` was given."""
+    widths = [np.dtype(t).itemsize for t in dtypes]
+    size, *lengths = np.frombuffer(data, "u4", 1 + sum(widths)).tolist()
+    at, view, columns = 4 + 4 * len(lengths), memoryview(data), []
+    for dtype, width in zip(dtypes, widths, strict=True):
+        planes = np.zeros((size, width), "u1")
+        for i in range(width):
+            if length := lengths.pop(0):
+                planes[:, i] = np.frombuffer(pa.decompress(view[at : at + length], size, "zstd"), "u1")
+                at += length
+        columns.append(planes.reshape(-1).view(dtype))
+    return columns
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -238,6 +238,30 @@ def test_language_model_equals_brute_force_for_longer_contexts(spark, order):
         assert 10 ** model.log10_probability(numbers, np.array([0])) == pytest.approx(expected)
 
 
+def test_language_model_takes_few_bytes_for_each_run_of_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "run_dir", lambda *_: str(tmp_path))
+    pick = random.Random(5)
+    texts = [[str(int(pick.paretovariate(0.7))) for _ in range(400)] for _ in range(150)]
+    language_model.fit(spark.createDataFrame([(" ".join(t).encode(),) for t in texts], "text binary").coalesce(1), 2, 3)
+    runs = {run for t in texts for run in zip(["<", "<", *t], ["<", *t, ">"], [*t, ">"], strict=False)}
+    assert sum(f.stat().st_size for f in tmp_path.iterdir()) < 12 * len(runs)
+
+
+def test_language_model_scores_tables_as_it_scores_single_texts(spark):
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices("abcdefgh", range(1, 9), k=pick.randint(0, 30))) for _ in range(80)]
+    rows = [(None if i % 9 == 0 else i // 2, i, None if i == 7 else t.encode()) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, place int, text binary").repartition(4)
+    model = language_model.fit(docs.where("place < 40").select("text"), 3, 3)
+    scored = {r.place: r for r in language_model.score(docs, model).collect()}
+    assert sorted(scored) == [*range(80)]
+    for doc_id, place, text in rows:
+        words = [*(text or b"").split(), language_model.END]
+        numbers = model.words.numbers(np.array([xxh64_intdigest(w) for w in words], np.uint64))
+        assert (scored[place].doc_id, scored[place].n_tokens, scored[place].n_known) == (doc_id, len(words), (numbers >= 0).sum())
+        assert scored[place].score == pytest.approx(model.log10_probability(numbers, np.array([0])).sum())
+
+
 def test_leaks_are_found_exact_and_edited_and_clean_texts_are_not(spark):
     pick = random.Random(4)
     words = [f"word{i}" for i in range(400)]
