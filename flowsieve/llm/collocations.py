@@ -1,28 +1,28 @@
 """Phrases whose words keep company more than chance would have it, mined by Toivonen's method.
 
-A sample of the texts proposes the frequent phrases. One pass over all texts then counts these exactly,
-and with them their negative border: phrases that weren't proposed although all their parts were. A frequent
-phrase on the border shows that the sample missed some. The next pass, which fetches the frequent phrases' words,
-therefore also counts all phrases that build on one that was missed, whatever their length, and so closes the set.
-
-A phrase belongs to the proposed set or its border exactly when it is a single word, or when the phrases without
-its last and without its first word were proposed. Sets of phrases are sorted arrays of hashes in the
-shared folder. Hashes only choose what is counted: final counts go by the phrases' text.
+All words are counted first, and the frequent ones numbered. A sample of the texts then proposes frequent phrases.
+One pass over all texts counts these exactly, and with them their negative border: phrases that weren't proposed although
+all their parts were. A frequent phrase on the border shows that the sample missed some. Only then another pass
+counts all phrases that build on one that was missed, whatever their length, and so closes the set.
+
+A phrase's key is the number of the phrase without its last word, followed by the number of that word. Proposed phrases
+are numbered by their place among the sorted keys in the shared folder. So a key stands for one phrase only, counts by
+key are exact, and the text of a phrase is put together from its key once, when its count is known.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from flowsieve.llm.shared_arrays import contained, save_sorted
+from flowsieve.llm.shared_arrays import contained, located, map_array, save_array, save_sorted
 from flowsieve.llm.storage import stored
 from flowsieve.workspace import run_dir
 
@@ -30,6 +30,8 @@ from flowsieve.workspace import run_dir
 BLOCK_BYTES = 4_000_000
 #: Counts that a task gathers before it sums them up.
 GATHERED_ROWS = 1_000_000
+#: Bits of a key that number its last word; the other 35 number what comes before.
+WORD_BITS = 28
 #: Language of texts that name none.
 UNDETERMINED = "und"
 #: These end a piece of text; no phrase goes on past them.
@@ -38,31 +40,14 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 _CUT = b"\xff"
 _CUTS = bytes.maketrans(PIECE_ENDS, _CUT * len(PIECE_ENDS))
 
-_Files = list[tuple[int, int, str]]
-
-
-def _joined(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of phrases with one word more."""
-    mixed = (phrases ^ (phrases >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def _hashed(lang: str, texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """All words of ``texts`` in a row, their hashes (0 at ends of pieces), places of real words, and their keys."""
-    words = pa.array(b" \xff ".join(texts).lower().translate(_CUTS).replace(_CUT, b" \xff ").split(), pa.binary())
-    numbered = words.dictionary_encode()
-    hashes = np.array([0 if w == _CUT else xxh64_intdigest(w) | 1 for w in numbered.dictionary.to_pylist()], "u8")
-    hashes = hashes[numbered.indices.to_numpy()]
-    places = np.flatnonzero(hashes)
-    return words, hashes, places, _joined(np.full(len(places), xxh64_intdigest(lang.encode()), "u8"), hashes[places])
-
-
-def _pairs(held: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Where two phrases that are ``held`` start a word apart, and so make a longer one."""
-    return np.flatnonzero(held[:-1] & held[1:] & (np.diff(places) == 1))
+_Files = list[tuple[int, int, str, int]]
+_Work = Callable[[str, list[bytes]], Iterator[pa.RecordBatch]]
+_PHRASES = "lang string, phrase string, words int, n long"
 
 
-_Work = Callable[[str, list[bytes]], Iterator[pa.RecordBatch]]
+def _split(texts: list[bytes]) -> pa.DictionaryArray:
+    """All words of ``texts`` in a row, with ``_CUT`` at ends of pieces."""
+    return pa.array(b" \xff ".join(texts).lower().translate(_CUTS).replace(_CUT, b" \xff ").split(), pa.binary()).dictionary_encode()
 
 
 def _summed(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,66 +88,171 @@ def _by_blocks(texts: DataFrame, work: _Work, schema: str, gather: Callable[[Ite
     return texts.mapInArrow(lambda batches: gather(run(batches)), schema)
 
 
-def _frequent_keys(texts: DataFrame, min_count: int, lengths: range, proposed: _Files) -> DataFrame:
-    """Keys of phrases of some ``lengths`` whose parts were ``proposed`` and that occur ``min_count`` times."""
+def _rows(lang: str | pa.Array, phrases: pa.Array, words: int, n: np.ndarray) -> pa.RecordBatch:
+    langs = pa.repeat(lang, len(n)) if isinstance(lang, str) else lang
+    columns = [langs, phrases.cast(pa.string(), safe=False), pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+
+
+def _frequent_texts(counts: DataFrame, min_count: int) -> DataFrame:
+    """Sum counts by text and keep those of ``min_count`` or more, and those without phrase."""
+    total = counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return stored(total.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrases")
+
+
+def _frequent_words(texts: DataFrame, min_count: int) -> DataFrame:
+    """Words that occur ``min_count`` times, and for each language a row without phrase that has the number of all its words."""
 
     def count(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
-        _, hashes, places, keys = _hashed(lang, block)
-        for length in range(1, lengths.stop):
-            if length > 1:
-                at = _pairs(contained(keys.view("i8"), proposed), places)
-                places = places[at]
-                keys = _joined(keys[at], hashes[places + length - 1])
+        words = _split(block)
+        n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        real = pc.not_equal(words.dictionary, _CUT)
+        n = n[real.to_numpy(zero_copy_only=False)]
+        yield _rows(lang, pa.nulls(1, pa.binary()), 0, np.array([n.sum()], "i8"))
+        yield _rows(lang, words.dictionary.filter(real), 1, n)
+
+    return _frequent_texts(_by_blocks(texts, count, _PHRASES), min_count)
+
+
+def _save_words(words: DataFrame, folder: str) -> tuple[str, ...]:
+    """Save words and their languages as files that tasks memory-map. A word's number is its place in them."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [b for b in batches if len(b)]:
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, parts[0].schema) as stream:
+                stream.write_table(pa.Table.from_batches(parts))
+            file = save_array(folder, np.frombuffer(out.getvalue(), "u1"))
+            yield pa.RecordBatch.from_pydict({"file": [file], "size": [sum(map(len, parts))]})
+
+    real = words.where("phrase is not null").select("lang", F.col("phrase").cast("binary").alias("word"))
+    saved = real.mapInArrow(save, "file string, size long").collect()
+    if sum(r["size"] for r in saved) >= 1 << WORD_BITS:
+        raise ValueError(f"more than {1 << WORD_BITS:,} words are frequent; raise min_count")
+    return tuple(r["file"] for r in saved)
+
+
+@lru_cache(maxsize=4)
+def _vocabulary(files: tuple[str, ...]) -> pa.Table:
+    """The words of ``_save_words`` by number."""
+    tables = [pa.ipc.open_stream(pa.py_buffer(map_array(f, "u1"))).read_all() for f in files]
+    empty = pa.table({"lang": pa.array([], pa.string()), "word": pa.array([], pa.binary())})
+    return pa.concat_tables([t.cast(empty.schema) for t in tables] or [empty]).combine_chunks()
+
+
+@lru_cache(maxsize=64)
+def _words_of(files: tuple[str, ...], lang: str) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """A language's words, and their numbers followed by -1."""
+    words = _vocabulary(files)
+    chosen = pc.equal(words["lang"], lang)
+    return words["word"].filter(chosen), np.append(np.flatnonzero(chosen.to_numpy()), -1)
+
+
+def _followed(
+    lang: str, words: pa.DictionaryArray, vocabulary: tuple[str, ...], proposed: _Files, most_words: int, missed: _Files
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from two words on: the places of phrases whose parts may both be frequent, and which of these build on
+    one that was ``missed``; and the distinct keys of the phrases, with their counts."""
+    known, numbers = _words_of(vocabulary, lang)
+    ids = numbers[pc.index_in(words.dictionary, known).fill_null(-1).to_numpy()][words.indices.to_numpy()]
+    places = np.flatnonzero(ids >= 0)
+    before, late = ids[places], np.zeros(len(places), bool)
+    for length in range(2, most_words + 1):
+        at = np.flatnonzero(np.diff(places) == 1)
+        places, late = places[at], late[at] | late[at + 1]
+        keys, back, n = np.unique((before[at] << WORD_BITS) | ids[places + length - 1], return_inverse=True, return_counts=True)
+        yield length, places, late, keys, n
+        if length < most_words:
+            before = located(keys, proposed)
+            before = np.where(before < 0, -1, before + len(_vocabulary(vocabulary)))[back]
+            late = late | (located(keys, missed) >= 0)[back]
+            held = (before >= 0) | late
+            places, before, late = places[held], before[held], late[held]
+
+
+def _frequent_keys(texts: DataFrame, min_count: int, lengths: range, vocabulary: tuple[str, ...], proposed: _Files) -> DataFrame:
+    """Keys and counts of phrases of some ``lengths`` whose parts were ``proposed`` and that occur ``min_count`` times."""
+
+    def count(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for length, _, _, keys, n in _followed(lang, _split(block), vocabulary, proposed, lengths.stop - 1, []):
             if length in lengths:
-                distinct, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view("i8")), pa.array(n)], ["key", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
 
-    return _by_blocks(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key")
+    counts = _by_blocks(texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return stored(counts.where(F.col("n") >= min_count), "phrases")
+
+
+def _number(texts: DataFrame, min_count: int, most_words: int, vocabulary: tuple[str, ...], folder: str) -> tuple[_Files, list[DataFrame]]:
+    """Find phrases that occur ``min_count`` times length by length, each numbered before longer ones build on it."""
+    files, found = [], []
+    for length in range(2, most_words + 1):
+        found.append(_frequent_keys(texts, min_count, range(length, length + 1), vocabulary, files))
+        files = files + save_sorted(found[-1].select("key"), folder)
+    return files, found
+
+
+def _spelled(counts: DataFrame, vocabulary: tuple[str, ...], proposed: _Files) -> DataFrame:
+    """Put the text of phrases together from their keys; ``known`` tells whether they were ``proposed``."""
+    first = np.cumsum([0, *(size for *_, size in proposed)])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _vocabulary(vocabulary)
+        for batch in batches:
+            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
+            rest, parts = keys, []
+            while len(keys):
+                parts.insert(0, rest & ((1 << WORD_BITS) - 1))
+                before = rest >> WORD_BITS
+                whole = before < len(words)
+                spelled = [words["word"].take(pa.array(p[whole])).combine_chunks() for p in (before, *parts)]
+                rows = _rows(words["lang"].take(pa.array(before[whole])).combine_chunks(), pc.binary_join_element_wise(*spelled, b" "), len(spelled), n[whole])
+                yield rows.append_column("key", pa.array(keys[whole])).append_column("known", pa.array(contained(keys[whole], proposed)))
+                keys, n, parts, numbers = keys[~whole], n[~whole], [p[~whole] for p in parts], before[~whole] - len(words)
+                rest, file = np.empty(len(keys), "i8"), np.searchsorted(first, numbers, "right") - 1
+                for f in np.unique(file):
+                    rest[file == f] = map_array(proposed[f][2], "i8")[numbers[file == f] - first[f]]
+
+    return counts.mapInArrow(spell, _PHRASES + ", key long, known boolean")
 
 
 def propose(texts: DataFrame, min_count: int, most_words: int) -> DataFrame:
-    """Keys of all phrases of up to ``most_words`` words that occur ``min_count`` times in a sample, found length by length."""
+    """All phrases (lang, phrase) of up to ``most_words`` words that occur ``min_count`` times in a sample."""
     folder = run_dir(texts.sparkSession, "phrases")
-    found = stored(_frequent_keys(texts, min_count, range(1, 2), []), "phrases")
-    for length in range(2, most_words + 1):
-        longer = stored(_frequent_keys(texts, min_count, range(length, length + 1), save_sorted(found, folder)), "phrases")
-        found = found.unionByName(longer)
-    return found
+    words = _frequent_words(texts, min_count)
+    vocabulary = _save_words(words, folder)
+    files, found = _number(texts, min_count, most_words, vocabulary, folder)
+    phrases = words.where("phrase is not null").select("lang", "phrase")
+    for longer in found:
+        phrases = phrases.unionByName(_spelled(longer, vocabulary, files).select("lang", "phrase"))
+    return phrases
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, most_words: int, proposals: DataFrame) -> DataFrame:
     """Exact counts of all phrases that occur at least ``min_count`` times: lang, phrase, words, n.
 
-    ``texts`` has lang and text (binary), neither null. ``proposals`` holds the ``key`` of phrases thought frequent. Bad ones cost
-    time but change no count. For each language a row without phrase has the number of its words.
+    ``texts`` has lang and text (binary), neither null. ``proposals`` holds the ``lang`` and ``phrase`` of phrases thought frequent.
+    Bad ones cost time but change no count. For each language a row without phrase has the number of its words.
     """
     folder = run_dir(texts.sparkSession, "phrases")
-    proposed = save_sorted(proposals, folder)
-    frequent = save_sorted(_frequent_keys(texts, min_count, range(1, most_words + 1), proposed), folder)
-
-    def fetch(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
-        words, hashes, places, keys = _hashed(lang, block)
-        yield _rows(lang, pa.nulls(1, pa.string()), 0, np.array([len(places)]))
-        held = contained(keys.view("i8"), frequent)
-        for length in range(1, most_words + 1):
-            if length > 1:
-                at, known = _pairs(held, places), contained(keys.view("i8"), proposed)
-                places = places[at]
-                keys = _joined(keys[at], hashes[places + length - 1])
-                # What the first pass didn't count, for want of a part, may be frequent.
-                held = contained(keys.view("i8"), frequent) | ~(known[at] & known[at + 1])
-            _, first, n = np.unique(keys[held], return_index=True, return_counts=True)
-            starts = places[held][first]
-            phrases = pc.binary_join_element_wise(*(words.take(pa.array(starts + k)) for k in range(length)), b" ")
-            yield _rows(lang, phrases.cast(pa.string(), safe=False), length, n)
-
-    counts = _by_blocks(texts, fetch, "lang string, phrase string, words int, n long", _summed).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-    return stored(counts.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrases")
-
-
-def _rows(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> pa.RecordBatch:
-    columns = [pa.repeat(lang, len(n)), phrases, pa.repeat(pa.scalar(words, pa.int32()), len(n)), pa.array(n)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+    words = _frequent_words(texts, min_count)
+    vocabulary = _save_words(words, folder)
+    likely = stored(proposals.select("lang", F.col("phrase").cast("binary").alias("text")), "phrases")
+    proposed, _ = _number(likely, 1, most_words - 1, vocabulary, folder)
+    counted = stored(_spelled(_frequent_keys(texts, min_count, range(2, most_words + 1), vocabulary, proposed), vocabulary, proposed), "phrases")
+    found = words.unionByName(counted.select(words.columns))
+
+    missed = save_sorted(counted.where(~F.col("known") & (F.col("words") < most_words)).select("key"), folder)
+    if not missed:
+        return found
+
+    def count_late(lang: str, block: list[bytes]) -> Iterator[pa.RecordBatch]:
+        split = _split(block)
+        for length, places, late, _, _ in _followed(lang, split, vocabulary, proposed, most_words, missed):
+            starts = places[late]
+            parts = (split.dictionary.take(split.indices.take(pa.array(starts + k))) for k in range(length))
+            yield _rows(lang, pc.binary_join_element_wise(*parts, b" "), length, np.ones(len(starts), "i8"))
+
+    return found.unionByName(_frequent_texts(_by_blocks(texts, count_late, _PHRASES, _summed), min_count))
 
 
 def _part(first: Column | int, length: Column | int) -> Column:

@@ -77,26 +77,33 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def save_sorted(keys: DataFrame, folder: str) -> list[tuple[int, int, str]]:
-    """Save the one bigint column of ``keys`` as sorted files: smallest key, largest key, location."""
+def save_sorted(keys: DataFrame, folder: str) -> list[tuple[int, int, str, int]]:
+    """Save the one bigint column of ``keys`` as sorted files: smallest key, largest key, location, number of keys."""
     (name,) = keys.columns
 
     def save(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [batch[name].to_numpy() for batch in batches]
         if parts and len(values := np.concatenate(parts)):
-            yield pd.DataFrame([(values[0], values[-1], save_array(folder, values))])
+            yield pd.DataFrame([(values[0], values[-1], save_array(folder, values), len(values))])
 
     ranged = keys.repartitionByRange(name).sortWithinPartitions(name)
-    return [tuple(r) for r in ranged.mapInPandas(save, "low long, high long, file string").collect()]
+    return [tuple(r) for r in ranged.mapInPandas(save, "low long, high long, file string, size long").collect()]
 
 
-def contained(keys: np.ndarray, files: list[tuple[int, int, str]]) -> np.ndarray:
-    """Which of ``keys`` (int64) the files of ``save_sorted`` hold."""
-    distinct, back = np.unique(keys, return_inverse=True)
-    found = np.zeros(len(distinct), bool)
-    for low, high, file in files:
+def located(distinct: np.ndarray, files: list[tuple[int, int, str, int]]) -> np.ndarray:
+    """Where the files of ``save_sorted``, one after another, hold each of ``distinct`` (int64, in order); -1 if nowhere."""
+    found, first = np.full(len(distinct), -1, "i8"), 0
+    for low, high, file, size in files:
         a, b = np.searchsorted(distinct, low), np.searchsorted(distinct, high, "right")
         if a < b:
             known = map_array(file, "i8")
-            found[a:b] |= known[np.searchsorted(known, distinct[a:b])] == distinct[a:b]
-    return found[back]
+            at = np.searchsorted(known, distinct[a:b])
+            found[a:b] = np.where(known[at] == distinct[a:b], first + at, found[a:b])
+        first += size
+    return found
+
+
+def contained(keys: np.ndarray, files: list[tuple[int, int, str, int]]) -> np.ndarray:
+    """Which of ``keys`` (int64) the files of ``save_sorted`` hold."""
+    distinct, back = np.unique(keys, return_inverse=True)
+    return (located(distinct, files) >= 0)[back]

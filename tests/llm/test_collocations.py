@@ -63,5 +63,22 @@ def test_wrong_guesses_change_no_count(spark, texts):
         assert {r.phrase: r for r in guessed.collect()} == words
 
 
+def test_tasks_do_not_each_send_all_phrases(spark, texts, monkeypatch):
+    rows = spark.createDataFrame([("en", bytearray((t or "").encode())) for _, _, t, *_ in texts], "lang string, text binary")
+    rows = rows.unionByName(rows).unionByName(rows).repartition(12)
+    good, sent, by_blocks = collocations.propose(rows, 30, 3), [], collocations._by_blocks
+
+    def watched(*args):
+        made = by_blocks(*args)
+        if "phrase" in made.columns:
+            sent.append(made.where("words > 1").count())
+        return made
+
+    monkeypatch.setattr(collocations, "_by_blocks", watched)
+    found = collocations.frequent_phrases(rows, 30, 4, good).where("words > 1").count()
+    assert found > 100
+    assert sum(sent) <= found
+
+
 def test_no_texts(spark):
     assert collocations.mine(spark.createDataFrame([], SCHEMA)).collect() == []
